@@ -201,3 +201,68 @@ def dim_users_from_activity_fact(
     path = f"{warehouse_dir or new_workspace(spark, 'warehouse')}/dim_users"
     write_table(dim, path)
     return read_back(spark, path, schemas.DIM_USERS)
+
+
+# DuckDB statements of the first loads, over the source tables, used to check
+# the jobs above. The load stamp is the default one.
+
+_WS = r"'^[\s\p{Z}]+|[\s\p{Z}]+$'"
+_STAMP = "TIMESTAMPTZ '2024-08-01 03:00:00+00'"
+
+
+def _status_sql(col: str) -> str:
+    return f"upper(regexp_replace({col}, {_WS}, '', 'g'))"
+
+
+FCT_ACTIVE_USERS_FIRST_LOAD_SQL = f"""
+SELECT md5(CAST(id AS VARCHAR)) AS rec_code, user_id, id AS tx_id, event_timestamp AS event_tstamp,
+       'DEPOSIT' AS event_type, {_status_sql('tx_status')} AS event_status, currency, amount,
+       {_STAMP} AS created_at FROM deposits
+UNION ALL
+SELECT md5(CAST(id AS VARCHAR)), user_id, id, event_timestamp, 'WITHDRAWAL', {_status_sql('tx_status')},
+       currency, amount, {_STAMP} FROM withdrawals
+"""
+
+FCT_SYSTEM_ACTIVITY_FIRST_LOAD_SQL = f"""
+SELECT md5(CAST(id AS VARCHAR) || 'LOGIN') AS rec_code, user_id, id AS event_id,
+       event_timestamp AS event_tstamp, 'LOGIN' AS event_type, 'COMPLETED' AS event_status,
+       {_STAMP} AS created_at
+FROM user_events WHERE event_name = 'login'
+UNION ALL
+SELECT md5(CAST(id AS VARCHAR) || 'DEPOSIT'), user_id, id, event_timestamp, 'DEPOSIT',
+       {_status_sql('tx_status')}, {_STAMP} FROM deposits
+UNION ALL
+SELECT md5(CAST(id AS VARCHAR) || 'WITHDRAWAL'), user_id, id, event_timestamp, 'WITHDRAWAL',
+       {_status_sql('tx_status')}, {_STAMP} FROM withdrawals
+"""
+
+
+def _dimension_sql(activity_sql: str) -> str:
+    return f"""
+WITH a AS ({activity_sql}),
+u AS (SELECT user_id FROM a UNION SELECT user_id FROM user_ids)
+SELECT u.user_id, md5(u.user_id) AS rec_code,
+       MIN(CASE WHEN a.t = 'LOGIN' THEN a.ts END) AS first_login_tstamp,
+       MAX(CASE WHEN a.t = 'LOGIN' THEN a.ts END) AS last_login_tstamp,
+       MIN(CASE WHEN a.t = 'DEPOSIT' THEN a.ts END) AS first_deposit_tstamp,
+       MAX(CASE WHEN a.t = 'DEPOSIT' THEN a.ts END) AS last_deposit_tstamp,
+       MIN(CASE WHEN a.t = 'WITHDRAWAL' THEN a.ts END) AS first_withdrawal_tstamp,
+       MAX(CASE WHEN a.t = 'WITHDRAWAL' THEN a.ts END) AS last_withdrawal_tstamp,
+       {_STAMP} AS created_at
+FROM u LEFT JOIN a ON a.user_id = u.user_id
+WHERE u.user_id IS NOT NULL
+GROUP BY u.user_id
+"""
+
+
+DIM_USERS_FIRST_LOAD_SQL = _dimension_sql(
+    """
+SELECT user_id, 'LOGIN' AS t, event_timestamp AS ts FROM user_events WHERE event_name = 'login'
+UNION ALL SELECT user_id, 'DEPOSIT', event_timestamp FROM deposits
+UNION ALL SELECT user_id, 'WITHDRAWAL', event_timestamp FROM withdrawals
+"""
+)
+
+DIM_USERS_FROM_ACTIVITY_FACT_SQL = _dimension_sql(
+    "SELECT user_id, event_type AS t, event_tstamp AS ts FROM stored_system_activity"
+)
