@@ -27,7 +27,10 @@ LOGIN_COMPLETED = "COMPLETED"
 LOGIN_EVENT = "login"
 
 
-def stamp_column(loaded_at: str | datetime | None) -> Column:
+def stamp_column(loaded_at: str | datetime | Column | None) -> Column:
+    """The load stamp as a literal; a Column (e.g. the write time of a stream) is used as is."""
+    if isinstance(loaded_at, Column):
+        return loaded_at
     return F.lit(load_stamp(loaded_at))
 
 

@@ -87,6 +87,31 @@ def compact_lake(spark: SparkSession, root: str, fmt: str = "csv", parts: list[t
     remove_own_folder(spark, work)
 
 
+def merge_latest(spark: SparkSession, incoming: DataFrame, state_path: str, parts: list[tuple], work: str) -> None:
+    """Merge one-row-per-second observations into a ``(book, date)``-partitioned state.
+
+    Per book and second the latest write wins (``staged_at``, then bid, ask,
+    spread), so merging the same rows again changes nothing. Only the listed
+    partitions are read and replaced.
+    """
+    state = spark.read.parquet(state_path) if data_files(spark, state_path) else None
+    merged = incoming if state is None else state.where(partition_predicate(parts)).unionByName(incoming)
+    latest_per_key(merged, ["book", "orderbook_timestamp"], STATE_ORDER).write.mode("overwrite").parquet(work)
+    (
+        spark.read.parquet(work)
+        .repartition(*PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITIONS)
+        .parquet(state_path)
+    )
+
+
+def latest_with_date(staged: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Monitored staged rows reduced to one per book and second, with their day."""
+    return latest_per_second(only_monitored(staged, catalog)).withColumn("date", utc_day("orderbook_timestamp"))
+
+
 class LakeLoader:
     """Loads staged observation files into a lake, once per file and restart-safe."""
 
@@ -105,9 +130,7 @@ class LakeLoader:
         """Load a batch of ``staged_spreads`` rows; returns the ``(book, date)`` partitions touched."""
         spark = self.spark
         work = new_workspace(spark, "lake-load")
-        incoming = latest_per_second(only_monitored(staged, catalog)).withColumn(
-            "date", utc_day("orderbook_timestamp")
-        )
+        incoming = latest_with_date(staged, catalog)
         incoming.write.mode("overwrite").parquet(f"{work}/incoming")
         incoming = spark.read.parquet(f"{work}/incoming")
         parts = sorted({(r[0], r[1]) for r in incoming.select(*PARTITIONS).distinct().collect()})
@@ -117,18 +140,7 @@ class LakeLoader:
         where = partition_predicate(parts)
 
         # 1. Latest write per staged file, merged into the loader state.
-        state = self._parquet_or_none(self.latest)
-        merged = incoming if state is None else state.where(where).unionByName(incoming)
-        merged = latest_per_key(merged, ["book", "orderbook_timestamp"], STATE_ORDER)
-        merged.write.mode("overwrite").parquet(f"{work}/latest")
-        (
-            spark.read.parquet(f"{work}/latest")
-            .repartition(*PARTITIONS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS)
-            .parquet(self.latest)
-        )
+        merge_latest(spark, incoming, self.latest, parts, f"{work}/latest")
 
         # 2. Keep each partition's rows from before its first load.
         done = self._parquet_or_none(self.captured)

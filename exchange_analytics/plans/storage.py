@@ -42,11 +42,12 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return []
+    root = str(fs.makeQualified(p).toString()).rstrip("/")
     found = []
     it = fs.listFiles(p, True)
     while it.hasNext():
         status = it.next()
-        rel = str(status.getPath().toString())[len(str(p.toString())) :]
+        rel = str(status.getPath().toString())[len(root) :]
         if any(part.startswith(("_", ".")) for part in rel.split("/") if part):
             continue
         found.append(str(status.getPath().toString()))
