@@ -78,16 +78,17 @@ def with_day_partition(df: DataFrame, ts_col: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, day_from: str | None = None, mode: str = "overwrite") -> None:
     """Write a table, partitioned by the UTC day of ``day_from`` when given.
 
-    Rows are range-partitioned on the day (then the first column) so that a
-    large day is written by several tasks and a small one by few, instead of
-    one file per task and day.
+    Rows are rebalanced on the day: adaptive execution keeps a day's rows
+    together, splits a day larger than the advisory partition size across
+    several tasks and packs small days together, so files stay few and
+    bounded in size without a sampling pass.
     """
     if day_from is None:
         df.write.mode(mode).parquet(path)
         return
     parted = with_day_partition(df, day_from)
     (
-        parted.repartitionByRange(F.col(DAY_PARTITION), F.col(df.columns[0]))
+        parted.hint("rebalance", DAY_PARTITION)
         .write.mode(mode)
         .partitionBy(DAY_PARTITION)
         .parquet(path)
@@ -136,7 +137,7 @@ def replace_days(
     days = list(days)
     schema_cols = [c for c in content.columns if c != DAY_PARTITION]
     (
-        content.repartitionByRange(F.col(DAY_PARTITION), F.col(schema_cols[0]))
+        content.hint("rebalance", DAY_PARTITION)
         .write.mode("overwrite")
         .partitionBy(DAY_PARTITION)
         .parquet(staging)
