@@ -17,7 +17,14 @@ from exchange_analytics.session import new_workspace
 from exchange_analytics.sources import TIMESTAMP_TEXT, read_csv_table, read_table
 
 PART_BYTES = 100 * 1024 * 1024
-CSV_OPTIONS = {"timestampFormat": TIMESTAMP_TEXT, "escape": '"'}
+# The writer would trim surrounding white space by default; values must
+# round-trip exactly.
+CSV_OPTIONS = {
+    "timestampFormat": TIMESTAMP_TEXT,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 EXPORTED_TABLES = ("stored_active_users", "stored_system_activity", "stored_dim_users")
 
 
