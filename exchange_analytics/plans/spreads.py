@@ -441,7 +441,7 @@ SELECT date_trunc('second', captured_at) AS orderbook_timestamp, book, bid, ask,
 FROM v WHERE ask <> 0
 """
 
-SPREAD_REJECTS_SQL = f"""
+REJECTED_SNAPSHOTS_SQL = f"""
 SELECT book, captured_at FROM ({_CHECKED_SQL}) c
 WHERE NOT COALESCE(valid, FALSE)
    OR list_min(list_transform(asks, lambda x: TRY_CAST(x AS DOUBLE))) = 0

@@ -120,6 +120,15 @@ def partition_folder(path: str, day: date | None) -> str:
     return f"{path}/{DAY_PARTITION}={NULL_PARTITION if day is None else day.isoformat()}"
 
 
+def _day_of(file_path: str) -> date | None:
+    """The day partition a data file lies in, from its folder name."""
+    for part in file_path.split("/"):
+        if part.startswith(f"{DAY_PARTITION}="):
+            value = part.split("=", 1)[1]
+            return None if value == NULL_PARTITION else date.fromisoformat(value)
+    raise ValueError(f"not in a day partition: {file_path}")
+
+
 def replace_days(
     spark: SparkSession,
     content: DataFrame,
@@ -142,10 +151,10 @@ def replace_days(
         .partitionBy(DAY_PARTITION)
         .parquet(staging)
     )
-    staged = spark.read.parquet(staging) if data_files(spark, staging) else None
-    filled: set = set()
-    if staged is not None:
-        filled = {r[0] for r in staged.select(DAY_PARTITION).distinct().collect()}
+    staged_files = data_files(spark, staging)
+    filled = {_day_of(f) for f in staged_files}
+    if staged_files:
+        staged = spark.read.schema(content.schema).parquet(staging)
         (
             staged.select(*schema_cols, DAY_PARTITION)
             .write.mode("overwrite")

@@ -341,7 +341,7 @@ def warehouse_backfill(
     spark: SparkSession,
     tables_dir: str,
     warehouse_dir: str | None = None,
-    first_pivot="2024-07-16",
+    first_pivot="2024-07-30",
     last_pivot=defaults.PIVOT_DATE,
     offset_days: int = defaults.OFFSET_DAYS,
     stamp_time: str = "03:00:00",

@@ -93,3 +93,36 @@ def test_csv_lake_binds_columns_by_name(spark):
         fh.write("spread,book,ask,bid,orderbook_timestamp\n1.0,b,100.0,99.0,2024-07-01 10:00:00\n")
     row = read_lake(spark, root, "csv").first()
     assert (row["bid"], row["ask"], row["spread"], row["book"]) == (99.0, 100.0, 1.0, "b")
+
+
+def test_load_appends_to_existing_partition_once_per_file(spark):
+    from datetime import datetime
+
+    from exchange_analytics import schemas
+
+    root = f"{new_workspace(spark, 'test-lake-append')}/spreads"
+    t = datetime(2024, 7, 1, 12, 0, 0)
+    lake_rows = [(t, "b1", 99.0, 100.0, 1.0, t.date()), (t, "b1", 99.0, 100.0, 1.0, t.date())]
+    lake.write_lake(spark.createDataFrame(lake_rows, schemas.LAKE_SPREADS), root, "csv", mode="overwrite")
+    staged = spark.createDataFrame(
+        [
+            ("b1-20240701_120000.json", t, "b1", 99.0, 100.0, 1.0, t),  # equal to a lake row: added again
+            ("b1-20240701_120001.json", t.replace(second=1), "b1", 98.0, 100.0, 2.0, t),
+            ("b1-20240701_120001.json", t.replace(second=1), "b1", 97.0, 100.0, 3.0, t.replace(minute=5)),
+            ("b1-20240702_000000.json", datetime(2024, 7, 2), "b1", 1.0, 2.0, 50.0, t),
+            ("b9-20240701_120000.json", t, "b9", 1.0, 2.0, 50.0, t),  # not monitored
+        ],
+        schemas.STAGED_SPREADS,
+    )
+    catalog = spark.createDataFrame([("b1", "b", "q", True, 2), ("b9", "b", "q", False, 2)], schemas.BOOK_CATALOG)
+    loader = lake.LakeLoader(spark, root, "csv")
+    for _ in range(2):  # the second load must add nothing
+        loader.load(staged, catalog)
+    got = [tuple(r) for r in read_lake(spark, root, "csv").collect()]
+    expected = lake_rows + [
+        (t, "b1", 99.0, 100.0, 1.0, t.date()),
+        (t.replace(second=1), "b1", 97.0, 100.0, 3.0, t.date()),
+        (datetime(2024, 7, 2), "b1", 1.0, 2.0, 50.0, datetime(2024, 7, 2).date()),
+    ]
+    assert_same_rows(got, expected, "appended lake")
+    assert all(len(v) == 1 for v in _files_by_partition(spark, root).values())

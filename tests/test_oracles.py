@@ -7,6 +7,8 @@ with NULLs, repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from conftest import compare_with_sql, tables_dir
@@ -23,7 +25,7 @@ def _pairs():
                 continue
             name = attr[: -len("_SQL")].lower()
             job = getattr(module, name, None)
-            if callable(job):
+            if callable(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]:
                 found.append(pytest.param(job, getattr(module, attr), id=name))
     return found
 

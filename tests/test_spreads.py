@@ -126,3 +126,13 @@ def test_trailing_window_matches_brute_force(spark):
         avg, n = got[s]
         assert n == len(window)
         assert abs(avg - sum(window) / len(window)) < 1e-9
+
+
+def test_rejected_rows_match_statement(spark):
+    from conftest import compare_with_sql
+
+    for scale in ("sf0.001", "odd"):
+        folder = tables_dir(scale)
+        rejects = spreads.spread_rejects(spark, folder)
+        compare_with_sql(rejects.select("book", "captured_at"), spreads.REJECTED_SNAPSHOTS_SQL, folder, scale)
+        assert rejects.where("reason IS NULL").count() == 0
