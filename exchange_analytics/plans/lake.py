@@ -53,7 +53,7 @@ def write_lake(df: DataFrame, root: str, fmt: str = "csv", mode: str = "append",
 
 
 def read_lake_or_empty(spark: SparkSession, root: str, fmt: str) -> DataFrame:
-    if not data_files(spark, root):
+    if not data_files(spark, root, first_only=True):
         return spark.createDataFrame([], schemas.LAKE_SPREADS)
     return read_lake(spark, root, fmt)
 
@@ -77,7 +77,7 @@ def replace_lake_partitions(spark: SparkSession, content: DataFrame, root: str,
 def compact_lake(spark: SparkSession, root: str, fmt: str = "csv", parts: list[tuple] | None = None) -> None:
     """Rewrite lake partitions (all, or the listed ones) as one file each, rows unchanged."""
     check_format(fmt)
-    if not data_files(spark, root):
+    if not data_files(spark, root, first_only=True):
         return
     rows = read_lake(spark, root, fmt)
     if parts is not None:
@@ -94,7 +94,7 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, state_path: str, part
     spread), so merging the same rows again changes nothing. Only the listed
     partitions are read and replaced.
     """
-    state = spark.read.parquet(state_path) if data_files(spark, state_path) else None
+    state = spark.read.parquet(state_path) if data_files(spark, state_path, first_only=True) else None
     merged = incoming if state is None else state.where(partition_predicate(parts)).unionByName(incoming)
     latest_per_key(merged, ["book", "orderbook_timestamp"], STATE_ORDER).write.mode("overwrite").parquet(work)
     (
@@ -124,7 +124,7 @@ class LakeLoader:
         self.captured = f"{self.root}/_loader/captured"
 
     def _parquet_or_none(self, path: str) -> DataFrame | None:
-        return self.spark.read.parquet(path) if data_files(self.spark, path) else None
+        return self.spark.read.parquet(path) if data_files(self.spark, path, first_only=True) else None
 
     def load(self, staged: DataFrame, catalog: DataFrame) -> DataFrame:
         """Load a batch of ``staged_spreads`` rows; returns the ``(book, date)`` partitions touched."""
@@ -211,7 +211,7 @@ def load_spread_lake(spark: SparkSession, tables_dir: str, lake_dir: str | None
     """Load the staged observations into a lake that starts as ``lake_spreads``; read it back."""
     check_format(fmt)
     root = lake_dir or f"{new_workspace(spark, 'lake')}/spreads"
-    if not data_files(spark, root):
+    if not data_files(spark, root, first_only=True):
         seed_lake(spark, tables_dir, root, fmt)
     LakeLoader(spark, root, fmt).load(
         read_table(spark, tables_dir, "staged_spreads"), read_table(spark, tables_dir, "book_catalog")
@@ -222,7 +222,7 @@ def load_spread_lake(spark: SparkSession, tables_dir: str, lake_dir: str | None
 def compact_lake_partitions(spark: SparkSession, tables_dir: str, lake_dir: str | None = None, fmt: str = "csv") -> DataFrame:
     """Compact every partition of the lake holding ``lake_spreads`` to one file; read it back."""
     root = lake_dir or f"{new_workspace(spark, 'lake')}/spreads"
-    if not data_files(spark, root):
+    if not data_files(spark, root, first_only=True):
         seed_lake(spark, tables_dir, root, fmt)
     compact_lake(spark, root, fmt)
     return read_lake(spark, root, fmt)
@@ -238,7 +238,7 @@ def read_lake_partition(
 ) -> DataFrame:
     """One book's observations for one day, read from that partition only."""
     root = lake_dir or f"{new_workspace(spark, 'lake')}/spreads"
-    if not data_files(spark, root):
+    if not data_files(spark, root, first_only=True):
         seed_lake(spark, tables_dir, root, fmt)
     return read_lake(spark, root, fmt, book=book, day=day).select("orderbook_timestamp", "book", "bid", "ask", "spread")
 

@@ -161,6 +161,29 @@ def episodes(observations: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def collector_run_rows(observations: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive observed seconds per book (the collector's uptime)."""
+    runs = consecutive_runs(
+        observations.select("book", "orderbook_timestamp"), ["book"], "orderbook_timestamp", 1, 86_400
+    )
+    return runs.select("book", "run_start", "run_end", F.col("n_rows").alias("n_seconds"))
+
+
+def alert_shares(observations: DataFrame, thresholds: Sequence[float] = defaults.ALERT_THRESHOLDS) -> DataFrame:
+    """Per book, UTC day and threshold: observed seconds, alerts and their share.
+
+    Each observation is paired with every threshold by a generator (no
+    join), then counted in one partial aggregation.
+    """
+    levels = F.array(*[F.lit(float(t)) for t in thresholds])
+    rows = observations.select("book", "orderbook_timestamp", "spread", F.explode(levels).alias("threshold"))
+    counted = rows.groupBy("book", utc_day("orderbook_timestamp").alias("date"), "threshold").agg(
+        F.count(F.lit(1)).alias("n_observations"),
+        F.count(F.when(F.col("spread") > F.col("threshold"), 1)).alias("n_alerts"),
+    )
+    return counted.withColumn("alert_share", F.col("n_alerts").cast("double") / F.col("n_observations").cast("double"))
+
+
 def coverage(staged: DataFrame) -> DataFrame:
     """Distinct observed seconds per book and UTC day, and their share of the day."""
     return (
@@ -317,6 +340,16 @@ def ten_minute_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ten_minute_spans(_per_second(spark, tables_dir))
 
 
+def collector_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of consecutive observed seconds per book, with their length."""
+    return collector_run_rows(_per_second(spark, tables_dir))
+
+
+def alert_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each alert level is exceeded, as a share of each book's observed seconds per day."""
+    return alert_shares(_per_second(spark, tables_dir))
+
+
 def staged_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake partitions a staged batch will touch."""
     return touched_partitions(_staged(spark, tables_dir), read_table(spark, tables_dir, "book_catalog"))
@@ -446,3 +479,17 @@ SELECT book, captured_at FROM ({_CHECKED_SQL}) c
 WHERE NOT COALESCE(valid, FALSE)
    OR list_min(list_transform(asks, lambda x: TRY_CAST(x AS DOUBLE))) = 0
 """
+
+COLLECTOR_RUNS_SQL = f"""
+WITH o AS (SELECT book, orderbook_timestamp AS t FROM ({LATEST_SPREAD_PER_SECOND_SQL}) x),
+g AS (SELECT *, epoch(t) - ROW_NUMBER() OVER (PARTITION BY book ORDER BY t) AS grp FROM o)
+SELECT book, MIN(t) AS run_start, MAX(t) AS run_end, COUNT(*) AS n_seconds FROM g GROUP BY book, grp
+"""
+
+ALERT_SHARE_BY_DAY_SQL = f"""
+SELECT o.book, CAST(timezone('UTC', o.orderbook_timestamp) AS DATE) AS date, t.threshold,
+       COUNT(*) AS n_observations, COUNT(*) FILTER (WHERE o.spread > t.threshold) AS n_alerts,
+       CAST(COUNT(*) FILTER (WHERE o.spread > t.threshold) AS DOUBLE) / COUNT(*) AS alert_share
+FROM ({LATEST_SPREAD_PER_SECOND_SQL}) o, (VALUES (0.1::DOUBLE), (0.5::DOUBLE), (1.0::DOUBLE)) t(threshold)
+GROUP BY 1, 2, 3
+"""

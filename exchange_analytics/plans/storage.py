@@ -37,8 +37,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files under ``path``, recursively, skipping ``_``/``.`` entries."""
+def data_files(spark: SparkSession, path: str, first_only: bool = False) -> list[str]:
+    """Data files under ``path``, recursively, skipping ``_``/``.`` entries.
+
+    With ``first_only`` the listing stops at the first data file, which is
+    all an existence check needs on a large table.
+    """
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return []
@@ -51,6 +55,8 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
         if any(part.startswith(("_", ".")) for part in rel.split("/") if part):
             continue
         found.append(str(status.getPath().toString()))
+        if first_only:
+            break
     return found
 
 
@@ -63,7 +69,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 def has_rows(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """True when ``path`` holds a table with at least one row."""
-    if not data_files(spark, path):
+    if not data_files(spark, path, first_only=True):
         return False
     return not spark.read.schema(schema).parquet(path).isEmpty()
 

@@ -117,11 +117,15 @@ def refresh_fact(
 
 
 def write_dimension(df: DataFrame, path: str, buckets: int = DIM_BUCKETS) -> None:
-    """Write ``dim_users`` into hash buckets of ``user_id`` (dynamic overwrite)."""
+    """Write ``dim_users`` into hash buckets of ``user_id`` (dynamic overwrite).
+
+    Rebalancing on the bucket lets adaptive execution split a large bucket
+    over several tasks and files.
+    """
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
     (
         df.withColumn(DIM_BUCKET, bucket)
-        .repartition(buckets, DIM_BUCKET)
+        .hint("rebalance", DIM_BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DIM_BUCKET)
@@ -256,7 +260,7 @@ class Refresh:
 
 
 def _prepared(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> str:
-    if warehouse_dir is not None and data_files(spark, warehouse_dir):
+    if warehouse_dir is not None and data_files(spark, warehouse_dir, first_only=True):
         return warehouse_dir
     root = warehouse_dir or new_workspace(spark, "warehouse")
     seed_warehouse(spark, tables_dir, root)

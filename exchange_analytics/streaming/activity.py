@@ -9,6 +9,8 @@ watermark is needed and late rows count in their own hour.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,11 +62,18 @@ def start_system_activity(
 
 def read_streamed_activity(spark: SparkSession, fact_dir: str) -> DataFrame:
     """The activity fact as committed by :func:`start_system_activity`."""
-    if not data_files(spark, fact_dir):
+    if not data_files(spark, fact_dir, first_only=True):
         return spark.createDataFrame([], schemas.FCT_SYSTEM_ACTIVITY)
     return spark.read.parquet(fact_dir).select(*[f.name for f in schemas.FCT_SYSTEM_ACTIVITY.fields])
 
 
+def _date_folder(file_path: str) -> date:
+    for part in file_path.split("/"):
+        if part.startswith("date="):
+            return date.fromisoformat(part.split("=", 1)[1])
+    raise ValueError(f"not in a date partition: {file_path}")
+
+
 def start_logins_per_hour(
     spark: SparkSession,
     events_dir: str,
@@ -89,9 +98,8 @@ def start_logins_per_hour(
         ).agg(F.count(F.lit(1)).alias("n"))
         per_user = per_user.withColumn("date", utc_day("hour_start"))
         per_user.write.mode("overwrite").partitionBy("date").parquet(f"{partials}/batch_id={batch_id}")
-        if not data_files(spark, f"{partials}/batch_id={batch_id}"):
-            return
-        days = [r[0] for r in spark.read.parquet(f"{partials}/batch_id={batch_id}").select("date").distinct().collect()]
+        # The days this batch touched, from its partition folders.
+        days = sorted({_date_folder(f) for f in data_files(spark, f"{partials}/batch_id={batch_id}")})
         if not days:
             return
         work = new_workspace(spark, f"logins-{batch_id}")
@@ -120,6 +128,6 @@ def start_logins_per_hour(
 def read_logins_per_hour(spark: SparkSession, out_dir: str) -> DataFrame:
     """Hourly ``hour_start, n_logins, n_users`` as maintained so far."""
     path = f"{out_dir}/hourly"
-    if not data_files(spark, path):
+    if not data_files(spark, path, first_only=True):
         return spark.createDataFrame([], "hour_start timestamp, n_logins long, n_users long")
     return spark.read.parquet(path).select("hour_start", F.col("n_logins").cast("long"), "n_users")

@@ -88,7 +88,7 @@ def start_spread_observations(
 
 def read_stream_observations(spark: SparkSession, out_dir: str) -> DataFrame:
     """Accepted observations written so far by :func:`start_spread_observations`."""
-    if not data_files(spark, f"{out_dir}/evaluated"):
+    if not data_files(spark, f"{out_dir}/evaluated", first_only=True):
         return spark.createDataFrame([], schemas.SPREAD_OBSERVATION)
     return spark.read.parquet(f"{out_dir}/evaluated").where(F.col("outcome") == "accepted").select(*OBSERVATION_COLUMNS)
 
@@ -160,7 +160,7 @@ def _all_books(df: DataFrame) -> DataFrame:
 def read_stream_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current alerts (book, orderbook_timestamp, spread, threshold)."""
     path = f"{out_dir}/alerts"
-    if not data_files(spark, path):
+    if not data_files(spark, path, first_only=True):
         return spark.createDataFrame([], "book string, orderbook_timestamp timestamp, spread double, threshold double")
     return (
         spark.read.parquet(path)
