@@ -9,7 +9,8 @@ staging folder and swapped in with dynamic partition overwrite, so:
 * a staged file counts once, and a rewrite replaces its earlier content;
 * rerunning a load (or replaying a stream batch) adds nothing;
 * partitions without staged rows keep their files untouched;
-* each touched partition ends with a single data file.
+* each touched partition ends with a single data file;
+* every load appends the partitions it touched to ``_loader/loads``.
 
 Folders starting with ``_`` are ignored by Spark's file listing, so readers
 of the lake never see the loader's state.
@@ -122,6 +123,8 @@ class LakeLoader:
         self.latest = f"{self.root}/_loader/latest"
         self.base = f"{self.root}/_loader/base"
         self.captured = f"{self.root}/_loader/captured"
+        # Append-only log of the partitions each load touched.
+        self.loads = f"{self.root}/_loader/loads"
 
     def _parquet_or_none(self, path: str) -> DataFrame | None:
         return self.spark.read.parquet(path) if data_files(self.spark, path, first_only=True) else None
@@ -165,7 +168,9 @@ class LakeLoader:
         content = latest if base is None else base.where(where).select(*LAKE_COLUMNS).unionByName(latest)
         replace_lake_partitions(spark, content, self.root, self.fmt, f"{work}/content")
         remove_own_folder(spark, work)
-        return spark.createDataFrame(parts, "book string, date date")
+        touched = spark.createDataFrame(parts, "book string, date date")
+        touched.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(self.loads)
+        return touched
 
 
 # Lake statistics -----------------------------------------------------------------

@@ -14,15 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exchange_analytics import schemas
-from exchange_analytics.functions import (
-    best_ask,
-    best_bid,
-    is_valid_price,
-    parse_order_book,
-    spread_pct,
-    utc_day,
-    utc_floor,
-)
+from exchange_analytics.functions import parse_order_book, price_to_double, spread_pct, utc_day, utc_floor
 from exchange_analytics.functions.prices import CORRUPT_FIELD
 from exchange_analytics.operators import consecutive_runs, latest_per_key, trailing_window
 from exchange_analytics.operators.joins import broadcast_if_small
@@ -59,12 +51,22 @@ def evaluate_snapshots(snapshots: DataFrame) -> DataFrame:
     either side rejects the whole snapshot.
     """
     parsed = snapshots.select("book", "captured_at", "body", parse_order_book("body").alias("_doc"))
-    bids, asks = F.col("_doc.payload.bids"), F.col("_doc.payload.asks")
+    # Each level's price is parsed once, in its own projection; a level that
+    # is not finite decimal text becomes NULL.
+    priced = parsed.select(
+        "book",
+        "captured_at",
+        "body",
+        "_doc",
+        F.transform("_doc.payload.bids", lambda lvl: price_to_double(lvl["price"])).alias("_bids"),
+        F.transform("_doc.payload.asks", lambda lvl: price_to_double(lvl["price"])).alias("_asks"),
+    )
+    bids, asks = F.col("_bids"), F.col("_asks")
 
-    def bad_level(levels: Column) -> Column:
-        return F.exists(levels, lambda lvl: ~is_valid_price(lvl["price"]))
+    def bad_level(prices: Column) -> Column:
+        return F.exists(prices, lambda p: p.isNull())
 
-    bid, ask = best_bid(bids), best_ask(asks)
+    bid, ask = F.array_max(bids), F.array_min(asks)
     reason = (
         F.when(F.col("body").isNull(), F.lit(NO_BODY))
         .when(F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT_FIELD}").isNotNull(), F.lit(BAD_JSON))
@@ -74,7 +76,7 @@ def evaluate_snapshots(snapshots: DataFrame) -> DataFrame:
         .when(bad_level(bids) | bad_level(asks), F.lit(BAD_PRICE))
         .when(ask == F.lit(0.0), F.lit(ZERO_ASK))
     )
-    return parsed.select(
+    return priced.select(
         "book",
         "captured_at",
         utc_floor("captured_at", 1).alias("orderbook_timestamp"),

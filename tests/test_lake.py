@@ -126,3 +126,14 @@ def test_load_appends_to_existing_partition_once_per_file(spark):
     ]
     assert_same_rows(got, expected, "appended lake")
     assert all(len(v) == 1 for v in _files_by_partition(spark, root).values())
+
+
+def test_load_reports_touched_partitions(spark):
+    folder = tables_dir("sf0.001")
+    root = f"{new_workspace(spark, 'test-lake-report')}/spreads"
+    lake.load_spread_lake(spark, folder, root, "parquet")
+    logged = {(r[0], r[1]) for r in spark.read.parquet(f"{root}/_loader/loads").select("book", "date").collect()}
+    staged = {(r[0], r[1]) for r in lake.latest_with_date(read_table(spark, folder, "staged_spreads"),
+                                                          read_table(spark, folder, "book_catalog"))
+              .select("book", "date").distinct().collect()}
+    assert logged == staged and logged

@@ -42,3 +42,20 @@ def test_pairs_cover_the_jobs():
 def test_job_matches_statement(spark, job, sql, scale):
     folder = tables_dir(scale)
     compare_with_sql(job(spark, folder), sql, folder, job.__name__)
+
+
+@pytest.mark.parametrize("name", ["daily_active_users", "monthly_active_users", "alert_counts_by_book_hour",
+                                  "frequent_depositor_counts_by_day", "login_to_deposit_conversion",
+                                  "status_counts_by_day", "spread_by_hour_of_day", "ten_minute_batches"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    job, sql = {p.id: p.values for p in PAIRS}[name]
+    folder = tables_dir("sf0.001")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = [tuple(r) for r in job(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    from conftest import assert_same_rows, duck
+
+    assert_same_rows(rows, duck(folder).execute(sql).fetchall(), name)
