@@ -8,6 +8,7 @@ from exchange_analytics.functions.keys import composite_key, surrogate_key
 from exchange_analytics.functions.prices import (
     best_ask,
     best_bid,
+    encode_observation,
     is_valid_price,
     parse_order_book,
     price_to_double,
@@ -33,6 +34,7 @@ __all__ = [
     "best_bid",
     "composite_key",
     "day_start",
+    "encode_observation",
     "format_timestamp",
     "is_valid_price",
     "load_stamp",

@@ -63,3 +63,22 @@ def spread_pct(bid: Column | str, ask: Column | str) -> Column:
     """
     b, a = _c(bid), _c(ask)
     return F.try_divide((a - b) * F.lit(100.0), a)
+
+
+def encode_observation(
+    ts: Column | str = "orderbook_timestamp",
+    book: Column | str = "book",
+    bid: Column | str = "bid",
+    ask: Column | str = "ask",
+    spread: Column | str = "spread",
+) -> Column:
+    """One observation as a JSON record (the staged file's content)."""
+    return F.to_json(
+        F.struct(
+            F.date_format(_c(ts), "yyyy-MM-dd HH:mm:ss").alias("orderbook_timestamp"),
+            _c(book).alias("book"),
+            _c(bid).alias("bid"),
+            _c(ask).alias("ask"),
+            _c(spread).alias("spread"),
+        )
+    )

@@ -63,6 +63,15 @@ def export_csv_parts(df: DataFrame, path: str, part_bytes: int = PART_BYTES) ->
     return n
 
 
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Replace a table at ``path`` with plain CSV parts carrying a header.
+
+    The same text conventions as the export: microseconds and offsets kept,
+    decimals as plain text, white space untouched.
+    """
+    _as_text(df).write.mode("overwrite").option("header", True).options(**CSV_OPTIONS).csv(path)
+
+
 def export_warehouse_archives(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, part_bytes: int = PART_BYTES
 ) -> DataFrame:

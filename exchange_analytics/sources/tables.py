@@ -73,10 +73,25 @@ def _widening(stored: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` and conform it to its declared schema."""
+    """Read table ``name`` from ``root`` and conform it to its declared schema.
+
+    ``<root>/<name>.parquet`` is preferred; a snapshot landed as
+    ``<root>/<name>.csv`` (a file or a folder of parts, with a header) is
+    read by header name instead.
+    """
     declared = schema or TABLES[name]
-    return conform(spark.read.parquet(table_path(root, name)), declared, name)
+    parquet = table_path(root, name)
+    csv_path = f"{root.rstrip('/')}/{name}.csv"
+    if not _exists(spark, parquet) and _exists(spark, csv_path):
+        return read_csv_table(spark, csv_path, declared)
+    return conform(spark.read.parquet(parquet), declared, name)
 
 
 def read_csv_table(
