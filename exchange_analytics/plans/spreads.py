@@ -374,7 +374,7 @@ JOIN (VALUES (0.1::DOUBLE), (0.5::DOUBLE), (1.0::DOUBLE)) t(threshold) ON o.spre
 """
 
 ALERT_COUNTS_BY_BOOK_HOUR_SQL = f"""
-SELECT book, date_trunc('hour', timezone('UTC', orderbook_timestamp)) AS hour_start, threshold,
+SELECT book, timezone('UTC', date_trunc('hour', timezone('UTC', orderbook_timestamp))) AS hour_start, threshold,
        COUNT(*) AS n_alerts
 FROM ({SPREAD_ALERTS_SQL}) a GROUP BY 1, 2, 3
 """
@@ -402,7 +402,7 @@ WHERE CAST(timezone('UTC', staged_at) AS DATE) > CAST(timezone('UTC', orderbook_
 """
 
 MID_PRICE_CANDLES_SQL = f"""
-SELECT book, date_trunc('minute', timezone('UTC', orderbook_timestamp)) AS minute_start,
+SELECT book, timezone('UTC', date_trunc('minute', timezone('UTC', orderbook_timestamp))) AS minute_start,
        arg_min((bid + ask) / 2.0, orderbook_timestamp) AS open_mid,
        MAX((bid + ask) / 2.0) AS high_mid, MIN((bid + ask) / 2.0) AS low_mid,
        arg_max((bid + ask) / 2.0, orderbook_timestamp) AS close_mid,
@@ -426,8 +426,8 @@ GROUP BY a.book, a.orderbook_timestamp, a.spread
 """
 
 TEN_MINUTE_BATCHES_SQL = f"""
-SELECT book, make_timestamp(CAST(floor(epoch_us(orderbook_timestamp) / 600000000.0) AS BIGINT) * 600000000) AS window_start,
-       make_timestamp(CAST(floor(epoch_us(orderbook_timestamp) / 600000000.0) AS BIGINT) * 600000000 + 600000000) AS window_end,
+SELECT book, timezone('UTC', make_timestamp(CAST(floor(epoch_us(orderbook_timestamp) / 600000000.0) AS BIGINT) * 600000000)) AS window_start,
+       timezone('UTC', make_timestamp(CAST(floor(epoch_us(orderbook_timestamp) / 600000000.0) AS BIGINT) * 600000000 + 600000000)) AS window_end,
        COUNT(DISTINCT orderbook_timestamp) AS n_observations,
        COUNT(DISTINCT orderbook_timestamp) = 600 AS complete
 FROM ({LATEST_SPREAD_PER_SECOND_SQL}) o GROUP BY 1, 2, 3

@@ -126,3 +126,17 @@ def test_fact_refresh_keeps_keys_unique_and_is_repeatable(spark):
     assert once.groupBy("rec_code").count().where("count > 1").count() == 0
     again = sorted(map(tuple, warehouse.fct_system_activity_incremental(spark, folder, root).collect()))
     assert first == again
+
+
+def test_backfill_replays_days_in_order_without_removing_rows(spark):
+    folder = tables_dir("sf0.001")
+    root = new_workspace(spark, "test-backfill")
+    report = warehouse.warehouse_backfill(spark, folder, root, "2024-07-30", "2024-08-01").collect()
+    by_table = {}
+    for r in sorted(report, key=lambda r: r["pivot_date"]):
+        by_table.setdefault(r["table_name"], []).append(r["row_count"])
+    assert set(by_table) == {"fct_active_users", "fct_system_activity", "dim_users"}
+    for counts in by_table.values():
+        assert len(counts) == 3 and counts == sorted(counts)
+    again = warehouse.warehouse_refresh(spark, folder, root, "2024-08-01", 30, "2024-08-01 03:00:00").collect()
+    assert {r["table_name"]: r["row_count"] for r in again} == {t: c[-1] for t, c in by_table.items()}
