@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exchange_analytics.functions import ts_literal, utc_day
+from exchange_analytics.functions import ts_literal
 from exchange_analytics.functions.times import to_date, to_utc_datetime
 from exchange_analytics.operators import current_transactions
 from exchange_analytics.plans import defaults
