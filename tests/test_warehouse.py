@@ -140,3 +140,44 @@ def test_backfill_replays_days_in_order_without_removing_rows(spark):
         assert len(counts) == 3 and counts == sorted(counts)
     again = warehouse.warehouse_refresh(spark, folder, root, "2024-08-01", 30, "2024-08-01 03:00:00").collect()
     assert {r["table_name"]: r["row_count"] for r in again} == {t: c[-1] for t, c in by_table.items()}
+
+
+def test_consecutive_windows_equal_a_full_load_on_append_only_input(spark):
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(5)
+    start = d(2024, 1, 1)
+    deposits = [(i, f"u{rng.randrange(6)}", start + timedelta(seconds=rng.randrange(36 * 86400)),
+                 rng.choice(["complete", " pending", "failed\t"]), rng.choice(["mxn", "btc"]), Decimal(rng.randrange(1, 500)))
+                for i in range(1, 300)]
+    withdrawals = [(i, f"u{rng.randrange(6)}", start + timedelta(seconds=rng.randrange(36 * 86400)), "complete", "mxn",
+                    Decimal(rng.randrange(1, 50))) for i in range(1, 120)]
+    events = [(i, f"u{rng.randrange(6)}", start + timedelta(seconds=rng.randrange(36 * 86400)),
+               rng.choice(["login", "logout", "Login"])) for i in range(1, 400)]
+    users = [f"u{k}" for k in range(8)]
+
+    def upto(rows, pivot):
+        return [r for r in rows if r[2] < pivot]
+
+    root = new_workspace(spark, "test-windows")
+    first_pivot = start + timedelta(days=12)
+    for k, pivot in enumerate([first_pivot + timedelta(days=6 * j) for j in range(5)]):
+        src = _sources(spark, upto(deposits, pivot), upto(withdrawals, pivot), upto(events, pivot), users)
+        run = warehouse.Refresh(spark, src, root, pivot.date(), 6, pivot)
+        run.transactions()
+        run.activity()
+        run.dimension_from_fact()
+        run.finish()
+    full_root = new_workspace(spark, "test-full")
+    src = _sources(spark, deposits, withdrawals, events, users)
+    run = warehouse.Refresh(spark, src, full_root, first_pivot.date() + timedelta(days=24), 6, "2024-03-01 00:00:00")
+    run.transactions()
+    run.activity()
+    run.dimension_from_fact()
+    run.finish()
+    for table, schema in (("fct_active_users", schemas.FCT_ACTIVE_USERS),
+                          ("fct_system_activity", schemas.FCT_SYSTEM_ACTIVITY), ("dim_users", schemas.DIM_USERS)):
+        a = read_back(spark, f"{root}/{table}", schema).drop("created_at")
+        b = read_back(spark, f"{full_root}/{table}", schema).drop("created_at")
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), table
