@@ -46,10 +46,8 @@ def _source(spark: SparkSession, landing_dir: str, schema, fmt: str, max_files:
     return reader.load(landing_dir)
 
 
-def _start(df: DataFrame, batch_fn, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def _start(df: DataFrame, batch_fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -83,7 +81,7 @@ def start_spread_observations(
         )
 
     src = _source(spark, landing_dir, schemas.ORDERBOOK_SNAPSHOTS, landing_format, max_files_per_trigger)
-    return _start(src, batch, checkpoint, trigger, None)
+    return _start(src, batch, checkpoint, trigger)
 
 
 def read_stream_observations(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -150,7 +148,7 @@ def start_spread_alerts(
         remove_own_folder(spark, work)
 
     src = _source(spark, landing_dir, schemas.STAGED_SPREADS, landing_format, max_files_per_trigger)
-    return _start(src, batch, checkpoint, trigger, None)
+    return _start(src, batch, checkpoint, trigger)
 
 
 def _all_books(df: DataFrame) -> DataFrame:
@@ -195,4 +193,4 @@ def start_spreads_to_lake(
         loader.load(df, catalog)
 
     src = _source(spark, landing_dir, schemas.STAGED_SPREADS, landing_format, max_files_per_trigger)
-    return _start(src, batch, checkpoint, trigger or {"processingTime": TEN_MINUTES}, None)
+    return _start(src, batch, checkpoint, trigger or {"processingTime": TEN_MINUTES})
