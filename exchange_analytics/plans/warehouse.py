@@ -92,9 +92,11 @@ def refresh_fact(
         write_table(source, target_path, "event_tstamp")
         return []
     incoming_path = f"{work_dir}/incoming"
-    latest_per_key(source.where(in_window("event_tstamp", start, pivot)), keys, order).write.mode(
-        "overwrite"
-    ).parquet(incoming_path)
+    # A row without a key (NULL id) cannot be matched, so merges leave it out.
+    keyed = source.where(in_window("event_tstamp", start, pivot))
+    for k in keys:
+        keyed = keyed.where(F.col(k).isNotNull())
+    latest_per_key(keyed, keys, order).write.mode("overwrite").parquet(incoming_path)
     incoming = spark.read.parquet(incoming_path)
     incoming_keys = incoming.select(*keys)
     stored = read_partitioned(spark, target_path, schema)
@@ -393,7 +395,7 @@ def _incremental_sql(source_sql: str, stored: str, keys: list[str], order: list[
     )
     plain = ", ".join(columns)
     return f"""
-WITH src AS (SELECT * FROM ({source_sql}) x WHERE {_IN_WINDOW}),
+WITH src AS (SELECT * FROM ({source_sql}) x WHERE {_IN_WINDOW} AND rec_code IS NOT NULL),
 inc AS (SELECT * EXCLUDE (rn) FROM (
           SELECT *, ROW_NUMBER() OVER (PARTITION BY {key_list} ORDER BY {order_list}) AS rn FROM src) r
         WHERE rn = 1)

@@ -194,3 +194,48 @@ def start_spreads_to_lake(
 
     src = _source(spark, landing_dir, schemas.STAGED_SPREADS, landing_format, max_files_per_trigger)
     return _start(src, batch, checkpoint, trigger or {"processingTime": TEN_MINUTES})
+
+
+# Ten-minute spans ----------------------------------------------------------------
+
+
+def start_ten_minute_batches(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    watermark: str = "1 hour",
+    full: int = 600,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    landing_format: str = "parquet",
+) -> StreamingQuery:
+    """Observed seconds per book and clock-aligned ten-minute span, as a stream.
+
+    State is bounded by the watermark: a span is written once the watermark
+    passes its end, and rows arriving later than ``watermark`` behind the
+    newest observation are not counted (the batch job counts every row).
+    Repeated writes of one second count once.
+    """
+    src = _source(spark, landing_dir, schemas.STAGED_SPREADS, landing_format, max_files_per_trigger)
+    seconds = src.withWatermark("orderbook_timestamp", watermark).dropDuplicatesWithinWatermark(
+        ["book", "orderbook_timestamp"]
+    )
+    spans = seconds.groupBy("book", F.window("orderbook_timestamp", TEN_MINUTES)).agg(
+        F.count(F.lit(1)).alias("n_observations")
+    )
+    rows = spans.select(
+        "book",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "n_observations",
+        (F.col("n_observations") == F.lit(full)).alias("complete"),
+    )
+    writer = (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start(out_dir)

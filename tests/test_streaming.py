@@ -67,3 +67,18 @@ def test_hourly_logins_count_late_rows(spark):
         stream_activity.start_logins_per_hour(spark, landing, out, ckpt, ONCE, 1).awaitTermination()
     got = sorted(tuple(r) for r in stream_activity.read_logins_per_hour(spark, out).collect())
     assert got == [(datetime(2024, 6, 30, 10), 1, 1), (datetime(2024, 7, 3, 10), 4, 2)]
+
+
+def test_ten_minute_spans_stream(spark):
+    work = new_workspace(spark, "test-stream-spans")
+    landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
+    t = datetime(2024, 7, 3, 10, 0, 0)
+    rows = [(f"b-{s}", t + timedelta(seconds=s), "b", 1.0, 2.0, 50.0, t) for s in range(600)]
+    rows += [("b-dup", t, "b", 1.0, 2.0, 50.0, t + timedelta(minutes=1))]  # a second written twice
+    rows += [(f"b-{s}", t + timedelta(minutes=10, seconds=s), "b", 1.0, 2.0, 50.0, t) for s in range(5)]
+    sentinel = [("b-late", t + timedelta(hours=3), "b", 1.0, 2.0, 50.0, t)]  # moves the watermark on
+    for batch in (rows, sentinel, sentinel):
+        spark.createDataFrame(batch, schemas.STAGED_SPREADS).coalesce(1).write.mode("append").parquet(landing)
+        stream_spreads.start_ten_minute_batches(spark, landing, out, ckpt, trigger=ONCE).awaitTermination()
+    got = sorted((r["window_start"], r["n_observations"], r["complete"]) for r in spark.read.parquet(out).collect())
+    assert got[:2] == [(t, 600, True), (t + timedelta(minutes=10), 5, False)]

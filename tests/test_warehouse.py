@@ -181,3 +181,31 @@ def test_consecutive_windows_equal_a_full_load_on_append_only_input(spark):
         a = read_back(spark, f"{root}/{table}", schema).drop("created_at")
         b = read_back(spark, f"{full_root}/{table}", schema).drop("created_at")
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), table
+
+
+def test_moved_time_empties_its_old_day_and_edge_rows(spark):
+    root = new_workspace(spark, "test-moves")
+    first = _sources(
+        spark,
+        [(7, "u1", d(2024, 5, 20, 10), "pending", "mxn", Decimal("1")),
+         (8, "u1", None, "complete", "mxn", Decimal("2"))],  # a stored row without a time
+        [], [], ["u1"],
+    )
+    _run(spark, root, first, "2024-06-01 00:00:00")
+    assert data_files(spark, f"{root}/fct_active_users/event_date=2024-05-20")
+    second = _sources(
+        spark,
+        [(7, "u1", d(2024, 6, 10, 10), "complete", "mxn", Decimal("1")),  # its time moved into the window
+         (7, "u1", d(2024, 6, 10, 9), "complete", "mxn", Decimal("1")),   # an older copy of the same id
+         (None, "u2", d(2024, 6, 11), "complete", "mxn", Decimal("3"))],  # no id: left out of merges
+        [], [], ["u1"],
+    )
+    t2 = _run(spark, root, second, "2024-07-01 03:00:00")
+    rows = sorted(map(tuple, t2["fct_active_users"].collect()), key=repr)
+    by_id = {r[2]: r for r in rows}
+    assert set(by_id) == {7, 8}
+    assert by_id[7][3] == d(2024, 6, 10, 10) and by_id[7][5] == "COMPLETE"
+    assert by_id[8][3] is None  # kept, whatever its time
+    emptied = spark.read.parquet(f"{root}/fct_active_users").where("event_date = DATE'2024-05-20'")
+    assert emptied.count() == 0  # the old day lost its only row
+    assert spark.read.parquet(f"{root}/fct_active_users").where("tx_id = 7").count() == 1
