@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exchange_analytics import schemas
@@ -171,6 +171,37 @@ def collector_run_rows(observations: DataFrame) -> DataFrame:
     return runs.select("book", "run_start", "run_end", F.col("n_rows").alias("n_seconds"))
 
 
+def collector_gap_rows(observations: DataFrame, min_missing: int = 1) -> DataFrame:
+    """Runs of at least ``min_missing`` missing seconds between two observations of a book.
+
+    Gaps inside a day come from ``lag`` within ``(book, day)`` partitions;
+    a gap across midnight from a per-book window over one summary row per
+    day (first and last observed second), so no partition holds more than
+    one day of one book. Seconds before a book's first observation are not
+    a gap.
+    """
+    obs = observations.select("book", "orderbook_timestamp").distinct().withColumn(
+        "date", utc_day("orderbook_timestamp")
+    )
+    secs = F.unix_seconds("orderbook_timestamp")
+    w = Window.partitionBy("book", "date").orderBy("orderbook_timestamp")
+    within = obs.select(
+        "book", F.lag(secs).over(w).alias("_prev"), secs.alias("_next")
+    ).where(F.col("_prev").isNotNull())
+    days = obs.groupBy("book", "date").agg(F.min("orderbook_timestamp").alias("_first"), F.max("orderbook_timestamp").alias("_last"))
+    dw = Window.partitionBy("book").orderBy("date")
+    across = days.select(
+        "book", F.lag(F.unix_seconds("_last")).over(dw).alias("_prev"), F.unix_seconds("_first").alias("_next")
+    ).where(F.col("_prev").isNotNull())
+    gaps = within.unionByName(across).where(F.col("_next") - F.col("_prev") - 1 >= F.lit(min_missing))
+    return gaps.select(
+        "book",
+        F.timestamp_seconds(F.col("_prev") + 1).alias("gap_start"),
+        F.timestamp_seconds(F.col("_next") - 1).alias("gap_end"),
+        (F.col("_next") - F.col("_prev") - 1).cast("long").alias("n_missing"),
+    )
+
+
 def alert_shares(observations: DataFrame, thresholds: Sequence[float] = defaults.ALERT_THRESHOLDS) -> DataFrame:
     """Per book, UTC day and threshold: observed seconds, alerts and their share.
 
@@ -347,6 +378,11 @@ def collector_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collector_run_rows(_per_second(spark, tables_dir))
 
 
+def collector_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of missing seconds per book, with their length."""
+    return collector_gap_rows(_per_second(spark, tables_dir))
+
+
 def alert_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each alert level is exceeded, as a share of each book's observed seconds per day."""
     return alert_shares(_per_second(spark, tables_dir))
@@ -495,3 +531,10 @@ SELECT o.book, CAST(timezone('UTC', o.orderbook_timestamp) AS DATE) AS date, t.t
 FROM ({LATEST_SPREAD_PER_SECOND_SQL}) o, (VALUES (0.1::DOUBLE), (0.5::DOUBLE), (1.0::DOUBLE)) t(threshold)
 GROUP BY 1, 2, 3
 """
+
+COLLECTOR_GAPS_SQL = f"""
+WITH o AS (SELECT DISTINCT book, epoch(orderbook_timestamp)::BIGINT AS s FROM ({LATEST_SPREAD_PER_SECOND_SQL}) x),
+l AS (SELECT book, LAG(s) OVER (PARTITION BY book ORDER BY s) AS prev, s FROM o)
+SELECT book, to_timestamp(prev + 1) AS gap_start, to_timestamp(s - 1) AS gap_end, s - prev - 1 AS n_missing
+FROM l WHERE prev IS NOT NULL AND s - prev - 1 >= 1
+"""

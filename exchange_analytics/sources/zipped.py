@@ -4,8 +4,8 @@ Archives are loaded with the ``binaryFile`` source (one archive per row, so
 archives spread across tasks) and opened on the executors with
 ``mapInPandas``. Each CSV member's records are emitted in bounded chunks as
 JSON objects of ``header name -> text``; they are decoded to maps, bound by
-name and cast on the JVM side. Non-CSV members are skipped, and an archive that cannot be opened
-is reported instead of failing the job.
+name and cast on the JVM side. Non-CSV members are skipped, and an archive
+that cannot be opened is reported instead of failing the job.
 """
 
 from __future__ import annotations

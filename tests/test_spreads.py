@@ -136,3 +136,17 @@ def test_rejected_rows_match_statement(spark):
         rejects = spreads.spread_rejects(spark, folder)
         compare_with_sql(rejects.select("book", "captured_at"), spreads.REJECTED_SNAPSHOTS_SQL, folder, scale)
         assert rejects.where("reason IS NULL").count() == 0
+
+
+def test_collector_gaps_across_midnight(spark):
+    base = datetime(2024, 7, 1, 23, 59, 50)
+    secs = [0, 1, 2, 5, 30, 31, 86400 * 2]  # a gap inside the day, one across midnight, one across days
+    rows = [("b", base + timedelta(seconds=s), 1.0, 2.0, 50.0, base) for s in secs]
+    df = spark.createDataFrame(rows, "book string, orderbook_timestamp timestamp, bid double, ask double, "
+                                     "spread double, staged_at timestamp")
+    got = sorted((r["gap_start"], r["gap_end"], r["n_missing"]) for r in spreads.collector_gap_rows(df).collect())
+
+    def t(s):
+        return base + timedelta(seconds=s)
+
+    assert got == [(t(3), t(4), 2), (t(6), t(29), 24), (t(32), t(86400 * 2 - 1), 86400 * 2 - 32)]
