@@ -202,6 +202,25 @@ def collector_gap_rows(observations: DataFrame, min_missing: int = 1) -> DataFra
     )
 
 
+def alert_delays(observations: DataFrame, thresholds: Sequence[float] = defaults.ALERT_THRESHOLDS) -> DataFrame:
+    """Per book and alert level: alerts, and the mean and largest delay from second to staging.
+
+    ``observations`` carry ``staged_at`` (one row per book and second); the
+    delay is in whole seconds, rounded down.
+    """
+    delay = F.floor((F.unix_micros("staged_at") - F.unix_micros("orderbook_timestamp")) / F.lit(1_000_000))
+    levels = F.array(*[F.lit(float(t)) for t in thresholds])
+    fired = observations.select(
+        "book", delay.cast("long").alias("_delay"),
+        F.explode(F.filter(levels, lambda t: F.col("spread") > t)).alias("threshold"),
+    )
+    return fired.groupBy("book", "threshold").agg(
+        F.count(F.lit(1)).alias("n_alerts"),
+        F.avg("_delay").alias("avg_delay_seconds"),
+        F.max("_delay").alias("max_delay_seconds"),
+    )
+
+
 def alert_shares(observations: DataFrame, thresholds: Sequence[float] = defaults.ALERT_THRESHOLDS) -> DataFrame:
     """Per book, UTC day and threshold: observed seconds, alerts and their share.
 
@@ -383,6 +402,11 @@ def collector_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collector_gap_rows(_per_second(spark, tables_dir))
 
 
+def alert_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after the observed second each alert level's observations were staged."""
+    return alert_delays(_per_second(spark, tables_dir))
+
+
 def alert_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each alert level is exceeded, as a share of each book's observed seconds per day."""
     return alert_shares(_per_second(spark, tables_dir))
@@ -538,3 +562,13 @@ l AS (SELECT book, LAG(s) OVER (PARTITION BY book ORDER BY s) AS prev, s FROM o)
 SELECT book, to_timestamp(prev + 1) AS gap_start, to_timestamp(s - 1) AS gap_end, s - prev - 1 AS n_missing
 FROM l WHERE prev IS NOT NULL AND s - prev - 1 >= 1
 """
+
+ALERT_LATENCY_SQL = f"""
+SELECT o.book, t.threshold, COUNT(*) AS n_alerts,
+       AVG(floor((epoch_us(o.staged_at) - epoch_us(o.orderbook_timestamp)) / 1000000.0)) AS avg_delay_seconds,
+       CAST(MAX(floor((epoch_us(o.staged_at) - epoch_us(o.orderbook_timestamp)) / 1000000.0)) AS BIGINT)
+         AS max_delay_seconds
+FROM ({LATEST_SPREAD_PER_SECOND_SQL}) o
+JOIN (VALUES (0.1::DOUBLE), (0.5::DOUBLE), (1.0::DOUBLE)) t(threshold) ON o.spread > t.threshold
+GROUP BY 1, 2
+"""
