@@ -3,8 +3,9 @@
 Loading staged observations keeps, next to the lake, the latest write of
 every staged file (``_loader/latest``) and a copy of each partition as it
 was before the loader first touched it (``_loader/base``). A touched
-partition is then rebuilt as base rows plus latest staged rows, written to a
-staging folder and swapped in with dynamic partition overwrite, so:
+partition is then rebuilt from that state alone (base rows plus latest
+staged rows, never a read of the lake partition being replaced) and swapped
+in with dynamic partition overwrite, which commits whole partitions, so:
 
 * a staged file counts once, and a rewrite replaces its earlier content;
 * rerunning a load (or replaying a stream batch) adds nothing;
@@ -151,10 +152,8 @@ class LakeLoader:
         fresh = [p for p in parts if p not in known]
         if fresh:
             before = read_lake_or_empty(spark, self.root, self.fmt).where(partition_predicate(fresh))
-            before.write.mode("overwrite").parquet(f"{work}/base")
             (
-                spark.read.parquet(f"{work}/base")
-                .repartition(*PARTITIONS)
+                before.repartition(*PARTITIONS)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*PARTITIONS)
@@ -166,7 +165,9 @@ class LakeLoader:
         base = self._parquet_or_none(self.base)
         latest = spark.read.parquet(self.latest).where(where).select(*LAKE_COLUMNS)
         content = latest if base is None else base.where(where).select(*LAKE_COLUMNS).unionByName(latest)
-        replace_lake_partitions(spark, content, self.root, self.fmt, f"{work}/content")
+        # The content is read from the loader's state, never from the lake
+        # itself, so it replaces the touched partitions directly.
+        write_lake(content, self.root, self.fmt, mode="overwrite", dynamic=True)
         remove_own_folder(spark, work)
         touched = spark.createDataFrame(parts, "book string, date date")
         touched.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(self.loads)

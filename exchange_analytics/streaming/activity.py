@@ -18,8 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from exchange_analytics import schemas
 from exchange_analytics.functions import utc_day, utc_floor
 from exchange_analytics.plans.facts import activity_fact, logins
-from exchange_analytics.plans.storage import DAY_PARTITION, data_files, remove_own_folder
-from exchange_analytics.session import new_workspace
+from exchange_analytics.plans.storage import DAY_PARTITION, data_files
 
 
 def _stream(spark: SparkSession, path: str, schema, fmt: str, max_files: int | None) -> DataFrame:
@@ -102,21 +101,19 @@ def start_logins_per_hour(
         days = sorted({_date_folder(f) for f in data_files(spark, f"{partials}/batch_id={batch_id}")})
         if not days:
             return
-        work = new_workspace(spark, f"logins-{batch_id}")
+        # The summary reads only the partials, never the hourly table it
+        # replaces, so it is written there directly (dynamic overwrite).
         touched = spark.read.parquet(partials).where(F.col("date").isin(days))
         summary = touched.groupBy("date", "hour_start").agg(
             F.sum("n").alias("n_logins"), F.count_distinct("user_id").alias("n_users")
         )
-        summary.write.mode("overwrite").parquet(work)
         (
-            spark.read.parquet(work)
-            .repartition("date")
+            summary.repartition("date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(hourly)
         )
-        remove_own_folder(spark, work)
 
     src = _stream(spark, events_dir, schemas.USER_EVENTS, landing_format, max_files_per_trigger)
     writer = src.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)

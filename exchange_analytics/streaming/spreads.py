@@ -136,10 +136,9 @@ def start_spread_alerts(
             # also clears alerts that a rewrite removed.
             fired = alerts(current, thresholds).withColumn("date", utc_day("orderbook_timestamp"))
             fired = current.select(*PARTITIONS).distinct().join(fired, PARTITIONS, "left")
-            fired.write.mode("overwrite").parquet(f"{work}/alerts")
+            # Derived from the state table only, so written to the alerts table directly.
             (
-                spark.read.parquet(f"{work}/alerts")
-                .repartition(*PARTITIONS)
+                fired.repartition(*PARTITIONS)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*PARTITIONS)
