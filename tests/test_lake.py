@@ -88,7 +88,8 @@ def test_csv_lake_binds_columns_by_name(spark):
     root = new_workspace(spark, "test-lake-order")
     path = os.path.join(root.replace("file:", ""), "book=b", "date=2024-07-01")
     os.makedirs(path, exist_ok=True)
-    # A partition file that also carries the book column, with columns in another order.
+    # Made up for the test: a partition file that also carries the book
+    # column, with its columns in another order.
     with open(os.path.join(path, "b.csv"), "w") as fh:
         fh.write("spread,book,ask,bid,orderbook_timestamp\n1.0,b,100.0,99.0,2024-07-01 10:00:00\n")
     row = read_lake(spark, root, "csv").first()

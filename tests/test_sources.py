@@ -38,6 +38,7 @@ def test_jobs_read_csv_snapshots_when_no_parquet(spark):
 def test_other_timestamp_text_and_missing_columns(spark):
     root = new_workspace(spark, "test-csv-ts").replace("file:", "")
     os.makedirs(root, exist_ok=True)
+    # Made up for the test: ISO text and a junk timestamp, columns out of order.
     with open(os.path.join(root, "events.csv"), "w") as fh:
         fh.write("event_name,id,event_timestamp,user_id\nlogin,1,2024-07-01T10:00:00,u1\nlogin,2,junk,u2\n")
     rows = read_csv_table(spark, os.path.join(root, "events.csv"), schemas.USER_EVENTS).orderBy("id").collect()

@@ -21,6 +21,7 @@ def _body(bids, asks):
 
 
 def test_snapshot_cases(spark):
+    # Order-book bodies made up for the test; several are deliberately broken.
     cases = [
         ("golden", _body(["2998000", "2999010"], ["3000000", "3001000"]), 0.033),
         ("text_order", _body(["9", "10"], ["100", "20"]), 50.0),

@@ -30,6 +30,7 @@ def d(*parts):
     return datetime(*parts)
 
 
+# Source rows of two loads, made up for the test.
 FIRST_DEPOSITS = [
     (1, "u1", d(2024, 5, 10, 9), "complete", "mxn", Decimal("100")),
     (2, "u1", d(2024, 6, 1), "\tpending\t", "mxn", Decimal("50")),
