@@ -218,9 +218,17 @@ class Refresh:
         self._dimension(activity, window)
 
     def dimension_from_fact(self) -> None:
-        """Dimension refresh whose window summary comes from the refreshed activity fact."""
-        fact = read_back(self.spark, self.path("fct_system_activity"), schemas.FCT_SYSTEM_ACTIVITY)
-        window = fact.where(in_window("event_tstamp", self.start, self.pivot))
+        """Dimension refresh whose window summary comes from the refreshed activity fact.
+
+        The window is also stated on the day partitions, so only the window's
+        days of the fact are listed and read.
+        """
+        path = self.path("fct_system_activity")
+        fact = read_back(self.spark, path, schemas.FCT_SYSTEM_ACTIVITY)
+        days = read_partitioned(self.spark, path, schemas.FCT_SYSTEM_ACTIVITY).where(
+            day_filter(_window_days(self.start, self.pivot))
+        )
+        window = days.where(in_window("event_tstamp", self.start, self.pivot)).drop(DAY_PARTITION)
         self._dimension(fact, window)
 
     def _dimension(self, full_activity: DataFrame, window_activity: DataFrame) -> None:

@@ -210,3 +210,16 @@ def test_moved_time_empties_its_old_day_and_edge_rows(spark):
     emptied = spark.read.parquet(f"{root}/fct_active_users").where("event_date = DATE'2024-05-20'")
     assert emptied.count() == 0  # the old day lost its only row
     assert spark.read.parquet(f"{root}/fct_active_users").where("tx_id = 7").count() == 1
+
+
+def test_dimension_window_reads_only_window_days(spark):
+    folder = tables_dir("sf0.001")
+    root = new_workspace(spark, "test-prune")
+    warehouse.seed_warehouse(spark, folder, root)
+    run = warehouse.Refresh(spark, {}, root, "2024-08-01", 30, "2024-08-01 03:00:00")
+    captured = {}
+    run._dimension = lambda full, window: captured.setdefault("window", window)
+    run.dimension_from_fact()
+    plan = captured["window"]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [event_date" in plan and "INSET 2024-07-02" in plan
+    run.finish()
