@@ -19,8 +19,6 @@ of the lake never see the loader's state.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +58,20 @@ def read_lake_or_empty(spark: SparkSession, root: str, fmt: str) -> DataFrame:
     return read_lake(spark, root, fmt)
 
 
+# Separator of the combined partition key; book names never contain it.
+_KEY_SEP = "\u0001"
+
+
 def partition_predicate(parts: list[tuple]) -> Column:
-    """``(book, date)`` in the given pairs, on the partition columns (prunes the listing)."""
-    conds = [(F.col("book") == F.lit(b)) & (F.col("date") == F.lit(d)) for b, d in parts]
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+    """``(book, date)`` in the given pairs, on the partition columns (prunes the listing).
+
+    One ``isin`` over a combined key, which the optimizer turns into a hash
+    set, instead of one OR term per partition.
+    """
+    if not parts:
+        return F.lit(False)
+    key = F.concat(F.col("book"), F.lit(_KEY_SEP), F.col("date").cast("string"))
+    return key.isin([f"{b}{_KEY_SEP}{d.isoformat() if hasattr(d, 'isoformat') else d}" for b, d in parts])
 
 
 def replace_lake_partitions(spark: SparkSession, content: DataFrame, root: str, fmt: str, staging: str) -> None:
