@@ -287,10 +287,18 @@ def fct_active_users_incremental(
     pivot_date=defaults.PIVOT_DATE,
     offset_days: int = defaults.OFFSET_DAYS,
     loaded_at=defaults.LOAD_STAMP,
+    match_history: bool = True,
 ) -> DataFrame:
-    """Daily upsert of the last 30 days of deposits and withdrawals into the stored fact."""
+    """Daily upsert of the last 30 days of deposits and withdrawals into the stored fact.
+
+    ``match_history=False`` looks incoming keys up only in the window's days,
+    skipping the scan of all stored keys, for sources whose event times
+    never move between days.
+    """
     root = _prepared(spark, tables_dir, warehouse_dir)
-    run = Refresh(spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at)
+    run = Refresh(
+        spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at, match_history
+    )
     run.transactions()
     run.finish()
     return read_back(spark, run.path("fct_active_users"), schemas.FCT_ACTIVE_USERS)
@@ -303,10 +311,13 @@ def fct_system_activity_incremental(
     pivot_date=defaults.PIVOT_DATE,
     offset_days: int = defaults.OFFSET_DAYS,
     loaded_at=defaults.LOAD_STAMP,
+    match_history: bool = True,
 ) -> DataFrame:
     """Daily upsert of the last 30 days of logins, deposits and withdrawals into the stored fact."""
     root = _prepared(spark, tables_dir, warehouse_dir)
-    run = Refresh(spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at)
+    run = Refresh(
+        spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at, match_history
+    )
     run.activity()
     run.finish()
     return read_back(spark, run.path("fct_system_activity"), schemas.FCT_SYSTEM_ACTIVITY)
@@ -335,6 +346,7 @@ def warehouse_refresh(
     pivot_date=defaults.PIVOT_DATE,
     offset_days: int = defaults.OFFSET_DAYS,
     loaded_at=defaults.LOAD_STAMP,
+    match_history: bool = True,
 ) -> DataFrame:
     """Refresh both facts, then the dimension from the refreshed activity fact.
 
@@ -342,7 +354,9 @@ def warehouse_refresh(
     as views and returns each written table's row count.
     """
     root = _prepared(spark, tables_dir, warehouse_dir)
-    run = Refresh(spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at)
+    run = Refresh(
+        spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at, match_history
+    )
     run.transactions()
     run.activity()
     run.dimension_from_fact()

@@ -223,3 +223,19 @@ def test_dimension_window_reads_only_window_days(spark):
     plan = captured["window"]._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [event_date" in plan and "INSET 2024-07-02" in plan
     run.finish()
+
+
+def test_window_only_matching_equals_full_matching_when_times_stay(spark, two_loads):
+    root = new_workspace(spark, "test-window-match")
+    for deposits, events, stamp in ((FIRST_DEPOSITS, FIRST_EVENTS, "2024-07-01 03:00:00"),
+                                    (SECOND_DEPOSITS, SECOND_EVENTS, "2024-07-02 03:00:00")):
+        run = warehouse.Refresh(spark, _sources(spark, deposits, WITHDRAWALS, events, ["u1", "u3"]), root,
+                                PIVOT, OFFSET, stamp, match_history=False)
+        run.transactions()
+        run.activity()
+        run.finish()
+    _, t2, _, _, _ = two_loads
+    got = sorted(map(tuple, read_back(spark, f"{root}/fct_active_users", schemas.FCT_ACTIVE_USERS).collect()))
+    assert got == t2["fct_active_users"]
+    got = sorted(map(tuple, read_back(spark, f"{root}/fct_system_activity", schemas.FCT_SYSTEM_ACTIVITY).collect()))
+    assert got == t2["fct_system_activity"]
