@@ -9,10 +9,11 @@ from pyspark.sql import types as T
 from exchange_analytics.schemas import ORDERBOOK_BODY
 
 CORRUPT_FIELD = "_corrupt_body"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Decimal text: optional sign, digits with an optional fraction (or a bare
 # fraction). Excludes NaN, Infinity, exponents, blanks and lone signs.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -20,13 +21,23 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_order_book(body: Column | str) -> Column:
-    """Decode a response body into ``struct<success, payload, _corrupt_body>``.
+    """Decode a response body into ``struct<payload, _corrupt_body>``.
 
     A body that is not valid JSON keeps its text in ``_corrupt_body``; a NULL
     body gives a NULL struct.
     """
     schema = T.StructType(ORDERBOOK_BODY.fields + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
-    return F.from_json(_c(body), schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+    return F.from_json(_c(body), schema, {**STRICT, "columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+
+
+def is_one_document(body: Column | str) -> Column:
+    """True when the text is exactly one valid JSON document, with nothing after it.
+
+    Inside brackets, text after the document breaks the list and a second
+    document makes it longer.
+    """
+    listed = F.from_json(F.concat(F.lit("["), _c(body), F.lit("]")), "array<string>", STRICT)
+    return F.coalesce(F.size(listed) == 1, F.lit(False))
 
 
 def price_to_double(price: Column | str) -> Column:

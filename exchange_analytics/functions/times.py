@@ -112,5 +112,5 @@ def parse_timestamp(col: Column | str, fmt: str | None = None) -> Column:
 
 
 def format_timestamp(col: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render a timestamp (in the session zone, UTC for these jobs)."""
-    return F.date_format(_c(col), pattern)
+    """Render a timestamp as UTC text, whatever the session zone."""
+    return F.date_format(F.to_utc_timestamp(_c(col), F.current_timezone()), pattern)

@@ -194,7 +194,8 @@ def login_conversion(events: DataFrame, deposits: DataFrame, days: int = 7) -> D
     )
     firsts = rows.groupBy("user_id").agg(F.min("login").alias("first_login"), F.min("deposit").alias("first_deposit"))
     converted = (F.col("first_deposit") >= F.col("first_login")) & (
-        F.col("first_deposit") <= F.col("first_login") + F.expr(f"INTERVAL {int(days)} DAYS")
+        # In microseconds: calendar days vary where the session's clock changes.
+        F.unix_micros("first_deposit") - F.unix_micros("first_login") <= int(days) * 86_400_000_000
     )
     cohorts = firsts.where(F.col("first_login").isNotNull()).select(
         week_start(utc_day("first_login")).alias("cohort_week"), F.coalesce(converted, F.lit(False)).alias("conv")
@@ -267,12 +268,12 @@ def amount_quantiles(deposits: DataFrame, accuracy: int = 10_000) -> DataFrame:
     q = rows.groupBy("currency").agg(
         F.count(F.lit(1)).alias("n_deposits"), F.percentile_approx("amount", [0.5, 0.99], accuracy).alias("_q")
     )
-    return q.select(
-        "currency",
-        "n_deposits",
-        F.col("_q")[0].cast("decimal(28,8)").alias("p50_amount"),
-        F.col("_q")[1].cast("decimal(28,8)").alias("p99_amount"),
-    )
+    def nearest(i: int, name: str):
+        apart = F.abs(F.col("amount").cast("double") - F.col("_q")[i].cast("double"))
+        return F.min_by("amount", F.struct(apart, "amount")).alias(name)
+
+    joined = rows.select("currency", "amount").join(q, "currency")
+    return joined.groupBy("currency", "n_deposits").agg(nearest(0, "p50_amount"), nearest(1, "p99_amount"))
 
 
 def sessions_of_logins(events: DataFrame, gap_minutes: int = 30) -> DataFrame:

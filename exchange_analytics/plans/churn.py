@@ -54,7 +54,8 @@ def user_features(activity: DataFrame, users: DataFrame, cutoff_day, horizon_day
     is_tx = kind.isin(DEPOSIT, WITHDRAWAL)
     before = ts < F.lit(cutoff)
     age = _days_before(cutoff, ts)
-    rows = activity.where(F.col("user_id").isNotNull() & ts.isNotNull() & (ts < F.lit(end))).select(
+    # A row without a time still makes its user known.
+    rows = activity.where(F.col("user_id").isNotNull() & (ts.isNull() | (ts < F.lit(end)))).select(
         "user_id", "event_type", "event_tstamp"
     )
     listed = users.select("user_id", F.lit(None).cast("string").alias("event_type"),
@@ -69,7 +70,7 @@ def user_features(activity: DataFrame, users: DataFrame, cutoff_day, horizon_day
         F.count(F.when((kind == F.lit(LOGIN)) & before & (age <= 90), 1)).alias("n_logins_90d"),
         F.count(F.when(is_tx & ~before, 1)).alias("_tx_after"),
         F.count(F.when(before, 1)).alias("_n_before"),
-        F.max(F.when(kind.isNull(), F.lit(1))).alias("_listed"),
+        F.max(F.when(ts.isNull(), F.lit(1))).alias("_listed"),
     )
     return agg.where((F.col("_n_before") > 0) | F.col("_listed").isNotNull()).select(
         "user_id",

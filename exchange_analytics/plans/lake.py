@@ -25,10 +25,16 @@ from pyspark.sql import functions as F
 from exchange_analytics import schemas
 from exchange_analytics.functions import utc_day, utc_hour_of_day
 from exchange_analytics.operators import latest_per_key
-from exchange_analytics.plans.spreads import latest_per_second, only_monitored
+from exchange_analytics.plans.spreads import (
+    OBSERVATION_COLUMNS,
+    evaluate_into,
+    latest_per_second,
+    only_monitored,
+    stage_observations,
+)
 from exchange_analytics.plans.storage import data_files, remove_own_folder
 from exchange_analytics.session import new_workspace
-from exchange_analytics.sources import TIMESTAMP_TEXT, check_format, read_lake, read_table
+from exchange_analytics.sources import TIMESTAMP_TEXT, check_format, read_lake, read_staged_json, read_table
 
 PARTITIONS = ["book", "date"]
 LAKE_COLUMNS = [f.name for f in schemas.LAKE_SPREADS.fields]
@@ -130,13 +136,21 @@ class LakeLoader:
         self.root = root.rstrip("/")
         self.fmt = check_format(fmt)
         self.latest = f"{self.root}/_loader/latest"
-        self.base = f"{self.root}/_loader/base"
-        self.captured = f"{self.root}/_loader/captured"
+        # The loader's own rows as they stand in the lake.
+        self.written = f"{self.root}/_loader/written"
         # Append-only log of the partitions each load touched.
         self.loads = f"{self.root}/_loader/loads"
 
-    def _parquet_or_none(self, path: str) -> DataFrame | None:
-        return self.spark.read.parquet(path) if data_files(self.spark, path, first_only=True) else None
+    def _own_rows(self, where: Column) -> DataFrame:
+        """Rows this loader may have left in the touched partitions.
+
+        A load that stopped halfway leaves either its old or its new rows there.
+        """
+        rows = self.spark.createDataFrame([], schemas.LAKE_SPREADS)
+        for path in (self.latest, self.written):
+            if data_files(self.spark, path, first_only=True):
+                rows = rows.unionByName(self.spark.read.parquet(path).where(where).select(*LAKE_COLUMNS))
+        return rows.distinct()
 
     def load(self, staged: DataFrame, catalog: DataFrame) -> DataFrame:
         """Load a batch of ``staged_spreads`` rows; returns the ``(book, date)`` partitions touched."""
@@ -151,31 +165,18 @@ class LakeLoader:
             return spark.createDataFrame([], "book string, date date")
         where = partition_predicate(parts)
 
-        # 1. Latest write per staged file, merged into the loader state.
+        # 1. What others wrote to these partitions, before or between loads.
+        lake = read_lake_or_empty(spark, self.root, self.fmt).where(where).select(*LAKE_COLUMNS)
+        lake.exceptAll(self._own_rows(where)).write.parquet(f"{work}/others")
+
+        # 2. Latest write per staged file, merged into the loader state.
         merge_latest(spark, incoming, self.latest, parts, f"{work}/latest")
 
-        # 2. Keep each partition's rows from before its first load.
-        done = self._parquet_or_none(self.captured)
-        known = set() if done is None else {(r[0], r[1]) for r in done.where(where).distinct().collect()}
-        fresh = [p for p in parts if p not in known]
-        if fresh:
-            before = read_lake_or_empty(spark, self.root, self.fmt).where(partition_predicate(fresh))
-            (
-                before.repartition(*PARTITIONS)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*PARTITIONS)
-                .parquet(self.base)
-            )
-            spark.createDataFrame(fresh, "book string, date date").write.mode("append").parquet(self.captured)
-
-        # 3. Rebuild the touched partitions: base rows plus the latest staged rows.
-        base = self._parquet_or_none(self.base)
+        # 3. Rebuild the touched partitions from both.
         latest = spark.read.parquet(self.latest).where(where).select(*LAKE_COLUMNS)
-        content = latest if base is None else base.where(where).select(*LAKE_COLUMNS).unionByName(latest)
-        # The content is read from the loader's state, never from the lake
-        # itself, so it replaces the touched partitions directly.
-        write_lake(content, self.root, self.fmt, mode="overwrite", dynamic=True)
+        others = spark.read.schema(schemas.LAKE_SPREADS).parquet(f"{work}/others")
+        write_lake(others.unionByName(latest), self.root, self.fmt, mode="overwrite", dynamic=True)
+        write_lake(latest, self.written, "parquet", mode="overwrite", dynamic=True)
         remove_own_folder(spark, work)
         touched = spark.createDataFrame(parts, "book string, date date")
         touched.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(self.loads)
@@ -233,6 +234,29 @@ def load_spread_lake(spark: SparkSession, tables_dir: str, lake_dir: str | None
     return read_lake(spark, root, fmt)
 
 
+def order_books_to_lake(spark: SparkSession, tables_dir: str, lake_dir: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Take landed order-book responses into the lake in one run; read it back.
+
+    Responses are reduced, rejects quarantined, and one observation per book
+    and second staged as JSON: that of the latest accepted response. The lake
+    loads what was staged. It starts as ``lake_spreads``.
+    """
+    check_format(fmt)
+    root = lake_dir or f"{new_workspace(spark, 'lake')}/spreads"
+    if not data_files(spark, root, first_only=True):
+        seed_lake(spark, tables_dir, root, fmt)
+    work = new_workspace(spark, "order-books")
+    catalog = read_table(spark, tables_dir, "book_catalog")
+    done = evaluate_into(read_table(spark, tables_dir, "orderbook_snapshots"), catalog, work)
+    latest = latest_per_key(
+        done.where("outcome = 'accepted'"), ["book", "orderbook_timestamp"], ["captured_at", "landed_at", "bid", "ask"]
+    )
+    # Stamped by the capture, so that a later run stages equal files.
+    stage_observations(latest.select(*OBSERVATION_COLUMNS, F.col("captured_at").alias("staged_at")), f"{work}/staged")
+    LakeLoader(spark, root, fmt).load(read_staged_json(spark, f"{work}/staged", schemas.STAGED_SPREADS), catalog)
+    return read_lake(spark, root, fmt)
+
+
 def compact_lake_partitions(spark: SparkSession, tables_dir: str, lake_dir: str | None = None, fmt: str = "csv") -> DataFrame:
     """Compact every partition of the lake holding ``lake_spreads`` to one file; read it back."""
     root = lake_dir or f"{new_workspace(spark, 'lake')}/spreads"

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exchange_analytics import schemas
-from exchange_analytics.functions import parse_order_book, price_to_double, spread_pct, utc_day, utc_floor
-from exchange_analytics.functions.prices import CORRUPT_FIELD
+from exchange_analytics.functions import format_timestamp, parse_order_book, price_to_double, spread_pct, utc_day, utc_floor
+from exchange_analytics.functions.prices import CORRUPT_FIELD, is_one_document
 from exchange_analytics.operators import consecutive_runs, latest_per_key, trailing_window
 from exchange_analytics.operators.joins import broadcast_if_small
 from exchange_analytics.plans import defaults
@@ -46,16 +46,18 @@ def only_monitored(df: DataFrame, catalog: DataFrame) -> DataFrame:
 def evaluate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Reduce each landed response to an observation or a rejection reason.
 
-    Returns ``book, captured_at, orderbook_timestamp, bid, ask, spread,
+    Returns ``book, captured_at, landed_at, orderbook_timestamp, bid, ask, spread,
     reason``; ``reason`` is NULL for an accepted snapshot. One bad level on
     either side rejects the whole snapshot.
     """
-    parsed = snapshots.select("book", "captured_at", "body", parse_order_book("body").alias("_doc"))
+    landed = "landed_at" if "landed_at" in snapshots.columns else F.lit(None).cast("timestamp").alias("landed_at")
+    parsed = snapshots.select("book", "captured_at", landed, "body", parse_order_book("body").alias("_doc"))
     # Each level's price is parsed once, in its own projection; a level that
     # is not finite decimal text becomes NULL.
     priced = parsed.select(
         "book",
         "captured_at",
+        "landed_at",
         "body",
         "_doc",
         F.transform("_doc.payload.bids", lambda lvl: price_to_double(lvl["price"])).alias("_bids"),
@@ -70,6 +72,7 @@ def evaluate_snapshots(snapshots: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("body").isNull(), F.lit(NO_BODY))
         .when(F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT_FIELD}").isNotNull(), F.lit(BAD_JSON))
+        .when(~is_one_document("body"), F.lit(BAD_JSON))
         .when(F.col("_doc.payload").isNull(), F.lit(NO_PAYLOAD))
         .when(F.coalesce(F.size(bids), F.lit(0)) <= 0, F.lit(EMPTY_SIDE))
         .when(F.coalesce(F.size(asks), F.lit(0)) <= 0, F.lit(EMPTY_SIDE))
@@ -79,6 +82,7 @@ def evaluate_snapshots(snapshots: DataFrame) -> DataFrame:
     return priced.select(
         "book",
         "captured_at",
+        "landed_at",
         utc_floor("captured_at", 1).alias("orderbook_timestamp"),
         bid.alias("bid"),
         ask.alias("ask"),
@@ -95,27 +99,38 @@ def rejected(evaluated: DataFrame) -> DataFrame:
     return evaluated.where(F.col("reason").isNotNull()).select("book", "captured_at", "reason")
 
 
-def stage_observations(observations: DataFrame, staging_dir: str) -> None:
-    """Append observations to the JSON staging folder, many records per file."""
-    observations.write.mode("append").option("timestampFormat", TIMESTAMP_TEXT).json(staging_dir)
+def stage_observations(observations: DataFrame, staging_dir: str, mode: str = "append") -> None:
+    """Write observations to the JSON staging folder, many records per file.
 
+    Each carries the name of its staged file, ``<book>-<time>.json``, and when
+    it was written, which the lake loader needs.
+    """
+    name = F.concat("book", F.lit("-"), format_timestamp("orderbook_timestamp", "yyyyMMdd_HHmmss"), F.lit(".json"))
+    written = F.col("staged_at") if "staged_at" in observations.columns else F.current_timestamp()
+    staged = observations.withColumn("file_name", name).withColumn("staged_at", written)
+    staged.write.mode(mode).option("timestampFormat", TIMESTAMP_TEXT).json(staging_dir)
 
-def process_snapshots(snapshots: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Evaluate monitored snapshots once, quarantine rejects, stage accepted rows.
 
-    The evaluation is written once, split by outcome (``outcome=rejected`` is
-    the quarantine table); accepted rows are then staged as JSON. Returns the
-    staging and quarantine paths.
-    """
+def evaluate_into(snapshots: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
+    """Evaluate monitored snapshots once into ``<out_dir>/evaluated``, split by outcome."""
     evaluated = evaluate_snapshots(only_monitored(snapshots, catalog))
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    evaluated.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-        f"{out_dir}/evaluated"
-    )
-    spark = snapshots.sparkSession
-    done = spark.read.parquet(f"{out_dir}/evaluated")
-    stage_observations(accepted(done.where(F.col("outcome") == "accepted")), f"{out_dir}/staged")
-    return f"{out_dir}/staged", f"{out_dir}/evaluated/outcome=rejected"
+    evaluated = evaluated.withColumn("outcome", outcome)
+    path = f"{out_dir}/evaluated"
+    evaluated.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(path)
+    # With its schema declared, a run without any rows reads back as empty.
+    return snapshots.sparkSession.read.schema(evaluated.schema).parquet(path)
+
+
+def process_snapshots(snapshots: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str, DataFrame]:
+    """Evaluate monitored snapshots, quarantine rejects, stage accepted rows as JSON.
+
+    A rerun into the same folder replaces what the earlier run left there.
+    Returns the staging path and the rejected rows.
+    """
+    done = evaluate_into(snapshots, catalog, out_dir)
+    stage_observations(accepted(done.where(F.col("outcome") == "accepted")), f"{out_dir}/staged", mode="overwrite")
+    return f"{out_dir}/staged", rejected(done.where(F.col("outcome") == "rejected"))
 
 
 def latest_per_second(staged: DataFrame) -> DataFrame:
@@ -334,10 +349,8 @@ def spread_observations(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def spread_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rejected snapshots of monitored books with their reason, from the quarantine table."""
     out = out_dir or new_workspace(spark, "spreads")
-    _, quarantine = process_snapshots(
-        read_table(spark, tables_dir, "orderbook_snapshots"), read_table(spark, tables_dir, "book_catalog"), out
-    )
-    return spark.read.parquet(quarantine).select("book", "captured_at", "reason")
+    snapshots = read_table(spark, tables_dir, "orderbook_snapshots")
+    return rejected(evaluate_into(snapshots, read_table(spark, tables_dir, "book_catalog"), out))
 
 
 def latest_spread_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Writing warehouse tables: day-partitioned Parquet, replaced partition by partition.
 
 Facts are stored as ``<path>/event_date=<yyyy-MM-dd>/part-*.parquet``. A
-refresh writes the new content of the days it touches to a staging folder of
-its own first, then swaps those days in with Spark's dynamic partition
-overwrite, so a plan never overwrites a path it is reading and a failed run
-leaves the previous files in place.
+refresh writes the new content of the days it touches beside the table first,
+notes in the table's journal that it is complete, and then swaps those days in
+with Spark's dynamic partition overwrite. A run that fails before the note
+leaves the previous table; one that fails during the swap is finished by the
+next read or refresh, from the complete copy.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,18 @@ from exchange_analytics.sources import conform
 DAY_PARTITION = "event_date"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Replacements of partitions, one folder each; readers of the table skip it.
+JOURNAL = "_replacements"
+NOTE = "partition string, emptied array<string>"
+
+# Entries written by this process, whose copies it may remove once they are in place.
+_own_entries: set[str] = set()
+
+
+class _Folder(NamedTuple):
+    name: str
+    path: str
+
 
 # File-system helpers (Hadoop FileSystem, so any cluster store works) --------
 
@@ -69,6 +84,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 def has_rows(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """True when ``path`` holds a table with at least one row."""
+    finish_replacements(spark, path)
     if not data_files(spark, path, first_only=True):
         return False
     return not spark.read.schema(schema).parquet(path).isEmpty()
@@ -96,6 +112,7 @@ def write_table(df: DataFrame, path: str, day_from: str | None = None, mode: str
     (
         parted.hint("rebalance", DAY_PARTITION)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy(DAY_PARTITION)
         .parquet(path)
     )
@@ -103,11 +120,13 @@ def write_table(df: DataFrame, path: str, day_from: str | None = None, mode: str
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with its declared columns (partition column dropped)."""
+    finish_replacements(spark, path)
     return conform(spark.read.parquet(path), schema, path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A day-partitioned table with its partition column, typed."""
+    finish_replacements(spark, path)
     full = T.StructType(schema.fields + [T.StructField(DAY_PARTITION, T.DateType(), True)])
     return spark.read.schema(full).parquet(path)
 
@@ -126,49 +145,57 @@ def partition_folder(path: str, day: date | None) -> str:
     return f"{path}/{DAY_PARTITION}={NULL_PARTITION if day is None else day.isoformat()}"
 
 
-def _day_of(file_path: str) -> date | None:
-    """The day partition a data file lies in, from its folder name."""
-    for part in file_path.split("/"):
-        if part.startswith(f"{DAY_PARTITION}="):
-            value = part.split("=", 1)[1]
-            return None if value == NULL_PARTITION else date.fromisoformat(value)
-    raise ValueError(f"not in a day partition: {file_path}")
-
-
-def replace_days(
-    spark: SparkSession,
-    content: DataFrame,
-    path: str,
-    days: Iterable[date | None],
-    staging: str,
-) -> None:
+def replace_days(spark: SparkSession, content: DataFrame, path: str, days: Iterable[date | None]) -> None:
     """Make the listed day partitions of ``path`` hold exactly ``content``.
 
-    ``content`` carries the partition column and only rows of the listed
-    days. It is written to ``staging`` first; the staged days then replace the
-    target's with dynamic partition overwrite. A listed day left with no rows
-    is overwritten with an empty file set. Other days are not touched.
+    ``content`` carries the partition column and only rows of the listed days.
+    A listed day left with no rows is emptied; other days are not touched.
     """
-    days = list(days)
-    schema_cols = [c for c in content.columns if c != DAY_PARTITION]
-    (
-        content.hint("rebalance", DAY_PARTITION)
-        .write.mode("overwrite")
-        .partitionBy(DAY_PARTITION)
-        .parquet(staging)
-    )
-    staged_files = data_files(spark, staging)
-    filled = {_day_of(f) for f in staged_files}
-    if staged_files:
-        staged = spark.read.schema(content.schema).parquet(staging)
-        (
-            staged.select(*schema_cols, DAY_PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY_PARTITION)
-            .parquet(path)
-        )
-    empty_schema = T.StructType([f for f in content.schema.fields if f.name != DAY_PARTITION])
-    for day in days:
-        if day not in filled and path_exists(spark, partition_folder(path, day)):
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(partition_folder(path, day))
+    replace_partitions(spark, content, path, DAY_PARTITION, [partition_folder(path, day) for day in days])
+
+
+def replace_partitions(spark: SparkSession, content: DataFrame, path: str, partition: str, folders: Iterable[str] = ()) -> None:
+    """Swap in the partitions that ``content`` holds, and empty the listed ``folders`` it does not."""
+    name = uuid.uuid4().hex
+    _own_entries.add(name)
+    entry = f"{path}/{JOURNAL}/{name}"
+    content.hint("rebalance", partition).write.partitionBy(partition).parquet(f"{entry}/rows")
+    names = [folder.rsplit("/", 1)[-1] for folder in folders]
+    filled = {f.name for f in _folders(spark, f"{entry}/rows")}
+    # The note is written in one step, once the copy above is complete.
+    note = spark.createDataFrame([(partition, [n for n in names if n not in filled])], NOTE)
+    note.coalesce(1).write.json(f"{entry}/complete")
+    finish_replacements(spark, path)
+
+
+def _folders(spark: SparkSession, path: str) -> list:
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [_Folder(str(f.getPath().getName()), str(f.getPath())) for f in fs.listStatus(p) if f.isDirectory()]
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Swap in every replacement that is noted as complete and not yet as done."""
+    for entry in _folders(spark, f"{path}/{JOURNAL}"):
+        if not path_exists(spark, f"{entry.path}/complete/_SUCCESS") or path_exists(spark, f"{entry.path}/done"):
+            continue
+        partition, emptied = spark.read.schema(NOTE).json(f"{entry.path}/complete").first()
+        staged_path = f"{entry.path}/rows"
+        if _folders(spark, staged_path):
+            staged = spark.read.parquet(staged_path)
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(partition)
+                .parquet(path)
+            )
+        for name in emptied:
+            folder = f"{path}/{name}"
+            if path_exists(spark, folder):
+                fields = [f for f in spark.read.parquet(folder).schema.fields if f.name != partition]
+                spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(folder)
+        fs, done = _fs_path(spark, f"{entry.path}/done")
+        fs.create(done).close()
+        if entry.path.rsplit("/", 1)[-1] in _own_entries:
+            remove_own_folder(spark, staged_path)

@@ -14,6 +14,7 @@ last times only later.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,12 @@ from exchange_analytics.plans.storage import (
     data_files,
     day_filter,
     has_rows,
+    path_exists,
     read_back,
     read_partitioned,
     remove_own_folder,
     replace_days,
+    replace_partitions,
     with_day_partition,
     write_table,
 )
@@ -79,14 +82,13 @@ def refresh_fact(
     pivot: datetime,
     stamp: datetime,
     work_dir: str,
-    match_history: bool = True,
 ) -> list[date | None]:
     """Upsert the windowed ``source`` (fact-shaped, stamped) into the fact at ``target_path``.
 
-    An empty or missing target is a first load of every source row. With
-    ``match_history`` (the default) incoming keys are looked up across all
-    stored days, which scans the stored key columns; turn it off when event
-    times never move between days. Returns the day partitions rewritten.
+    An empty or missing target is a first load of every source row. Incoming
+    keys are looked up across all stored days, since an event's time may move.
+    Where the target repeats a key, its latest row is merged and the others go.
+    Returns the day partitions rewritten.
     """
     if not has_rows(spark, target_path, T.StructType(schema.fields + [T.StructField(DAY_PARTITION, T.DateType())])):
         write_table(source, target_path, "event_tstamp")
@@ -101,35 +103,36 @@ def refresh_fact(
     incoming_keys = incoming.select(*keys)
     stored = read_partitioned(spark, target_path, schema)
 
-    days = incoming.select(utc_day("event_tstamp").alias(DAY_PARTITION))
-    if match_history:
-        days = days.unionByName(stored.select(*keys, DAY_PARTITION).join(incoming_keys, keys, "left_semi").select(DAY_PARTITION))
+    held = stored.select(*keys, DAY_PARTITION).join(incoming_keys, keys, "left_semi").select(DAY_PARTITION)
+    days = incoming.select(utc_day("event_tstamp").alias(DAY_PARTITION)).unionByName(held)
     touched = sorted({r[0] for r in days.distinct().collect()}, key=lambda d: (d is None, d))
-    if not match_history:
-        touched = sorted(set(touched) | set(_window_days(start, pivot)))
     if not touched:
         return []
 
     affected = stored.where(day_filter(touched))
-    merged = with_day_partition(upsert_coalesce(affected, incoming, keys, "created_at", F.lit(stamp)), "event_tstamp")
+    matched = latest_per_key(affected.join(incoming_keys, keys, "left_semi"), keys, order)
+    merged = with_day_partition(upsert_coalesce(matched, incoming, keys, "created_at", F.lit(stamp)), "event_tstamp")
     kept = affected.join(incoming_keys, keys, "left_anti")
     content = kept.unionByName(merged.select(*kept.columns))
-    replace_days(spark, content, target_path, touched, f"{work_dir}/staged")
+    replace_days(spark, content, target_path, touched)
     return touched
 
 
-def write_dimension(df: DataFrame, path: str, buckets: int = DIM_BUCKETS) -> None:
-    """Write ``dim_users`` into hash buckets of ``user_id`` (dynamic overwrite).
+def in_buckets(df: DataFrame) -> DataFrame:
+    return df.withColumn(DIM_BUCKET, F.pmod(F.xxhash64("user_id"), F.lit(DIM_BUCKETS)).cast("int"))
+
+
+def write_dimension(df: DataFrame, path: str) -> None:
+    """Write ``dim_users`` into hash buckets of ``user_id``, replacing the whole table.
 
     Rebalancing on the bucket lets adaptive execution split a large bucket
     over several tasks and files.
     """
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
     (
-        df.withColumn(DIM_BUCKET, bucket)
+        in_buckets(df)
         .hint("rebalance", DIM_BUCKET)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(DIM_BUCKET)
         .parquet(path)
     )
@@ -141,7 +144,6 @@ def refresh_dimension(
     window_summary: DataFrame,
     target_path: str,
     stamp: datetime,
-    work_dir: str,
 ) -> None:
     """Widen the stored dimension with a window summary (or first-load ``full_summary``)."""
     if not has_rows(spark, target_path, schemas.DIM_USERS):
@@ -149,24 +151,33 @@ def refresh_dimension(
         return
     stored = read_back(spark, target_path, schemas.DIM_USERS)
     merged = upsert_extrema(stored, window_summary, ["user_id"], FIRST_COLUMNS, LAST_COLUMNS, "created_at", F.lit(stamp))
-    staged = f"{work_dir}/dim_staged"
-    merged.write.mode("overwrite").parquet(staged)
-    write_dimension(spark.read.parquet(staged), target_path)
+    replace_partitions(spark, in_buckets(merged), target_path, DIM_BUCKET)
 
 
 # Importing existing warehouse state --------------------------------------------
 
 
-def import_fact(df: DataFrame, path: str) -> None:
-    """Store an existing fact table in the day-partitioned layout."""
-    write_table(df, path, "event_tstamp")
+STORED = {
+    "fct_active_users": "stored_active_users",
+    "fct_system_activity": "stored_system_activity",
+    "dim_users": "stored_dim_users",
+}
 
 
-def seed_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
-    """Lay the stored warehouse tables out as this library's tables in ``warehouse_dir``."""
-    import_fact(read_table(spark, tables_dir, "stored_active_users"), f"{warehouse_dir}/fct_active_users")
-    import_fact(read_table(spark, tables_dir, "stored_system_activity"), f"{warehouse_dir}/fct_system_activity")
-    write_dimension(read_table(spark, tables_dir, "stored_dim_users"), f"{warehouse_dir}/dim_users")
+def seed_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str, tables: Iterable[str] = tuple(STORED)) -> None:
+    """Lay the stored warehouse tables out as this library's tables in ``warehouse_dir``.
+
+    A table that was never stored is left out: its next refresh is a first load.
+    """
+    for table in tables:
+        source = STORED[table]
+        if not any(path_exists(spark, f"{tables_dir}/{source}.{kind}") for kind in ("parquet", "csv")):
+            continue
+        stored = read_table(spark, tables_dir, source)
+        if table == "dim_users":
+            write_dimension(stored, f"{warehouse_dir}/{table}")
+        else:
+            write_table(stored, f"{warehouse_dir}/{table}", "event_tstamp")
 
 
 # The refresh -------------------------------------------------------------------
@@ -183,14 +194,12 @@ class Refresh:
         pivot_date=defaults.PIVOT_DATE,
         offset_days: int = defaults.OFFSET_DAYS,
         loaded_at=defaults.LOAD_STAMP,
-        match_history: bool = True,
-    ):
+        ):
         self.spark = spark
         self.src = sources
         self.root = warehouse_dir
         self.start, self.pivot = lookback_bounds(pivot_date, offset_days)
         self.stamp = load_stamp(loaded_at)
-        self.match_history = match_history
         self.work = new_workspace(spark, "refresh")
 
     def path(self, table: str) -> str:
@@ -200,7 +209,7 @@ class Refresh:
         src = transactions_fact(self.src["deposits"], self.src["withdrawals"], self.stamp)
         return refresh_fact(
             self.spark, src, self.path("fct_active_users"), schemas.FCT_ACTIVE_USERS, TX_KEYS, TX_ORDER,
-            self.start, self.pivot, self.stamp, f"{self.work}/fct_active_users", self.match_history,
+            self.start, self.pivot, self.stamp, f"{self.work}/fct_active_users",
         )
 
     def activity(self) -> list:
@@ -208,7 +217,6 @@ class Refresh:
         return refresh_fact(
             self.spark, src, self.path("fct_system_activity"), schemas.FCT_SYSTEM_ACTIVITY, ACTIVITY_KEYS,
             ACTIVITY_ORDER, self.start, self.pivot, self.stamp, f"{self.work}/fct_system_activity",
-            self.match_history,
         )
 
     def dimension_from_sources(self) -> None:
@@ -239,7 +247,6 @@ class Refresh:
             user_dimension(window_activity, users, self.stamp),
             self.path("dim_users"),
             self.stamp,
-            f"{self.work}/dim_users",
         )
 
     def finish(self) -> None:
@@ -269,11 +276,12 @@ class Refresh:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _prepared(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> str:
+def _prepared(spark: SparkSession, tables_dir: str, warehouse_dir: str | None, *tables: str) -> str:
+    """The warehouse to refresh; a new one starts from the named stored tables, or all of them."""
     if warehouse_dir is not None and data_files(spark, warehouse_dir, first_only=True):
         return warehouse_dir
     root = warehouse_dir or new_workspace(spark, "warehouse")
-    seed_warehouse(spark, tables_dir, root)
+    seed_warehouse(spark, tables_dir, root, tables or tuple(STORED))
     return root
 
 
@@ -287,17 +295,12 @@ def fct_active_users_incremental(
     pivot_date=defaults.PIVOT_DATE,
     offset_days: int = defaults.OFFSET_DAYS,
     loaded_at=defaults.LOAD_STAMP,
-    match_history: bool = True,
 ) -> DataFrame:
     """Daily upsert of the last 30 days of deposits and withdrawals into the stored fact.
-
-    ``match_history=False`` looks incoming keys up only in the window's days,
-    skipping the scan of all stored keys, for sources whose event times
-    never move between days.
     """
-    root = _prepared(spark, tables_dir, warehouse_dir)
+    root = _prepared(spark, tables_dir, warehouse_dir, "fct_active_users")
     run = Refresh(
-        spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at, match_history
+        spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at
     )
     run.transactions()
     run.finish()
@@ -311,12 +314,11 @@ def fct_system_activity_incremental(
     pivot_date=defaults.PIVOT_DATE,
     offset_days: int = defaults.OFFSET_DAYS,
     loaded_at=defaults.LOAD_STAMP,
-    match_history: bool = True,
 ) -> DataFrame:
     """Daily upsert of the last 30 days of logins, deposits and withdrawals into the stored fact."""
-    root = _prepared(spark, tables_dir, warehouse_dir)
+    root = _prepared(spark, tables_dir, warehouse_dir, "fct_system_activity")
     run = Refresh(
-        spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at, match_history
+        spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at
     )
     run.activity()
     run.finish()
@@ -332,7 +334,7 @@ def dim_users_incremental(
     loaded_at=defaults.LOAD_STAMP,
 ) -> DataFrame:
     """Daily widening of the stored user dimension with the last 30 days of activity."""
-    root = _prepared(spark, tables_dir, warehouse_dir)
+    root = _prepared(spark, tables_dir, warehouse_dir, "dim_users")
     run = Refresh(spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at)
     run.dimension_from_sources()
     run.finish()
@@ -346,7 +348,6 @@ def warehouse_refresh(
     pivot_date=defaults.PIVOT_DATE,
     offset_days: int = defaults.OFFSET_DAYS,
     loaded_at=defaults.LOAD_STAMP,
-    match_history: bool = True,
 ) -> DataFrame:
     """Refresh both facts, then the dimension from the refreshed activity fact.
 
@@ -355,7 +356,7 @@ def warehouse_refresh(
     """
     root = _prepared(spark, tables_dir, warehouse_dir)
     run = Refresh(
-        spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at, match_history
+        spark, load_sources(spark, tables_dir), root, pivot_date, offset_days, loaded_at
     )
     run.transactions()
     run.activity()
@@ -377,12 +378,13 @@ def warehouse_backfill(
     """Replay the daily refresh for each pivot day in order, from the stored state.
 
     Each day's run is stamped ``<pivot> <stamp_time>``. Returns the row count
-    of every table after each day: ``pivot_date, table_name, row_count``.
+    of every table after each day: ``pivot_date, table_name, row_count``; a
+    range without days changes nothing and has no rows.
     """
     root = _prepared(spark, tables_dir, warehouse_dir)
     sources = load_sources(spark, tables_dir)
     day, last = to_date(first_pivot), to_date(last_pivot)
-    reports = []
+    run, reports = None, []
     while day <= last:
         run = Refresh(spark, sources, root, day, offset_days, f"{day.isoformat()} {stamp_time}")
         run.transactions()
@@ -392,7 +394,8 @@ def warehouse_backfill(
         counts = [(day, r["table_name"], r["row_count"]) for r in run.row_counts().collect()]
         reports.extend(counts)
         day += timedelta(days=1)
-    run.register_views()
+    if run is not None:
+        run.register_views()
     return spark.createDataFrame(reports, "pivot_date date, table_name string, row_count long")
 
 

@@ -37,7 +37,6 @@ ORDERBOOK_SNAPSHOTS = _struct(
 # that bad levels can be told apart from missing ones.
 PRICE_LEVEL = _struct(("book", T.StringType()), ("price", T.StringType()), ("amount", T.StringType()))
 ORDERBOOK_BODY = _struct(
-    ("success", T.BooleanType()),
     (
         "payload",
         _struct(

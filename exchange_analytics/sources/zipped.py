@@ -13,8 +13,11 @@ from __future__ import annotations
 import csv
 import io
 import json
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +51,27 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
     )
 
 
+DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, ValueError, RuntimeError, NotImplementedError, csv.Error)
+
+
+def _records(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[dict[str, str]]:
+    """Records by header name; fields beyond the header are named by their position."""
+    with archive.open(info) as raw:
+        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
+        header = next(reader, None) or []
+        for record in reader:
+            names = header + [f"_{i}" for i in range(len(header), len(record))]
+            yield dict(zip(names, record))
+
+
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2**31 - 1)
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 archive = zipfile.ZipFile(io.BytesIO(content))
                 members = archive.infolist()
-            except (zipfile.BadZipFile, OSError, ValueError) as err:
+            except DAMAGED as err:
                 yield _frame([{"archive": path, "status": CORRUPT, "detail": str(err)}])
                 continue
             for info in members:
@@ -64,21 +81,20 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield _frame([{"archive": path, "member": info.filename, "status": SKIPPED, "detail": "not CSV"}])
                     continue
                 try:
-                    with archive.open(info) as raw:
-                        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                        header = next(reader, None) or []
-                        rows, n = [], 0
-                        for record in reader:
-                            n += 1
-                            rows.append({"archive": path, "member": info.filename, "record_no": n,
-                                         "fields": json.dumps(dict(zip(header, record))), "status": OK})
-                            if len(rows) >= CHUNK_ROWS:
-                                yield _frame(rows)
-                                rows = []
-                        if rows:
-                            yield _frame(rows)
-                except (zipfile.BadZipFile, OSError, ValueError, UnicodeDecodeError, csv.Error) as err:
+                    # Read to its end first, so that a damaged member gives no records.
+                    for _ in _records(archive, info):
+                        pass
+                except DAMAGED as err:
                     yield _frame([{"archive": path, "member": info.filename, "status": CORRUPT, "detail": str(err)}])
+                    continue
+                numbered = enumerate(_records(archive, info), start=1)
+                while chunk := list(islice(numbered, CHUNK_ROWS)):
+                    yield _frame(
+                        [
+                            {"archive": path, "member": info.filename, "record_no": n, "fields": json.dumps(record), "status": OK}
+                            for n, record in chunk
+                        ]
+                    )
 
 
 def scan_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
@@ -94,10 +110,8 @@ def scan_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> Data
         .load(path)
         .select("path", "content")
     )
-    # As many partitions as archives spreads them across tasks, so a task
-    # holds about one archive's bytes (listing the paths reads no content).
-    n = max(1, archives.select("path").count())
-    scanned = archives.repartition(n, "path").mapInPandas(_scan, SCAN_SCHEMA)
+    # Each task reads its archives where it runs; their bytes are not shuffled.
+    scanned = archives.mapInPandas(_scan, SCAN_SCHEMA)
     return scanned.withColumn("fields", F.from_json("fields", T.MapType(T.StringType(), T.StringType())))
 
 

@@ -32,6 +32,7 @@ from exchange_analytics.plans.spreads import (
     evaluate_snapshots,
     latest_per_second,
     only_monitored,
+    ten_minute_spans,
 )
 from exchange_analytics.plans.storage import data_files, remove_own_folder
 from exchange_analytics.session import new_workspace
@@ -203,7 +204,6 @@ def start_ten_minute_batches(
     landing_dir: str,
     out_dir: str,
     checkpoint: str,
-    watermark: str = "1 hour",
     full: int = 600,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
@@ -211,30 +211,38 @@ def start_ten_minute_batches(
 ) -> StreamingQuery:
     """Observed seconds per book and clock-aligned ten-minute span, as a stream.
 
-    State is bounded by the watermark: a span is written once the watermark
-    passes its end, and rows arriving later than ``watermark`` behind the
-    newest observation are not counted (the batch job counts every row).
-    Repeated writes of one second count once.
+    Each batch merges its seconds into ``<out_dir>/latest`` and counts the
+    touched days again into ``<out_dir>/spans``, so a late row counts in its
+    own span however late it is. Repeated writes of one second count once.
     """
+    latest_path, spans_path = f"{out_dir}/latest", f"{out_dir}/spans"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        work = new_workspace(spark, f"spans-{batch_id}")
+        _all_books(df).write.mode("overwrite").parquet(f"{work}/incoming")
+        incoming = spark.read.parquet(f"{work}/incoming")
+        parts = sorted({(r[0], r[1]) for r in incoming.select(*PARTITIONS).distinct().collect()})
+        if parts:
+            merge_latest(spark, incoming, latest_path, parts, f"{work}/latest")
+            current = spark.read.parquet(latest_path).where(partition_predicate(parts))
+            (
+                ten_minute_spans(current, full)
+                .withColumn("date", utc_day("window_start"))
+                .repartition(*PARTITIONS)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*PARTITIONS)
+                .parquet(spans_path)
+            )
+        remove_own_folder(spark, work)
+
     src = _source(spark, landing_dir, schemas.STAGED_SPREADS, landing_format, max_files_per_trigger)
-    seconds = src.withWatermark("orderbook_timestamp", watermark).dropDuplicatesWithinWatermark(
-        ["book", "orderbook_timestamp"]
-    )
-    spans = seconds.groupBy("book", F.window("orderbook_timestamp", TEN_MINUTES)).agg(
-        F.count(F.lit(1)).alias("n_observations")
-    )
-    rows = spans.select(
-        "book",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "n_observations",
-        (F.col("n_observations") == F.lit(full)).alias("complete"),
-    )
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start(out_dir)
+    return _start(src, batch, checkpoint, trigger or {"processingTime": TEN_MINUTES})
+
+
+def read_stream_spans(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Spans counted so far by :func:`start_ten_minute_batches`."""
+    columns = "book string, window_start timestamp, window_end timestamp, n_observations long, complete boolean"
+    if not data_files(spark, f"{out_dir}/spans", first_only=True):
+        return spark.createDataFrame([], columns)
+    return spark.read.parquet(f"{out_dir}/spans").select("book", "window_start", "window_end", "n_observations", "complete")

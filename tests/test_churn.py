@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from exchange_analytics.plans import churn
 from exchange_analytics.plans.facts import activity_rows, load_sources
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, tables_dir
+from table_checks import assert_same_rows, tables_dir
 from exchange_analytics.plans import lake
 from exchange_analytics.plans.storage import data_files
 from exchange_analytics.session import new_workspace

@@ -11,7 +11,7 @@ import inspect
 
 import pytest
 
-from conftest import compare_with_sql, tables_dir
+from table_checks import compare_with_sql, tables_dir
 from exchange_analytics.plans import activity, facts, lake, quality, questions, spreads, warehouse
 
 MODULES = (questions, activity, facts, spreads, lake, quality, warehouse)
@@ -56,6 +56,6 @@ def test_results_do_not_depend_on_session_time_zone(spark, name):
         rows = [tuple(r) for r in job(spark, folder).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
 
     assert_same_rows(rows, duck(folder).execute(sql).fetchall(), name)

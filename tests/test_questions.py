@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck, tables_dir
+from table_checks import duck, tables_dir
 from exchange_analytics.plans import questions
 
 

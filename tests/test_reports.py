@@ -6,7 +6,7 @@ import gzip
 import math
 import os
 
-from conftest import duck, tables_dir
+from table_checks import duck, tables_dir
 from exchange_analytics.plans import activity, export, lake, questions, spreads
 from exchange_analytics.plans.storage import data_files
 from exchange_analytics.session import new_workspace

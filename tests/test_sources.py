@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from exchange_analytics import schemas
 from exchange_analytics.functions import encode_observation
 from exchange_analytics.plans import questions

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from conftest import duck, tables_dir
+from table_checks import duck, tables_dir
 from exchange_analytics.operators import consecutive_runs, gap_sessions, trailing_window
 from exchange_analytics.plans import spreads
 from exchange_analytics.plans.spreads import alerts, evaluate_snapshots
@@ -130,7 +130,7 @@ def test_trailing_window_matches_brute_force(spark):
 
 
 def test_rejected_rows_match_statement(spark):
-    from conftest import compare_with_sql
+    from table_checks import compare_with_sql
 
     for scale in ("sf0.001", "odd"):
         folder = tables_dir(scale)

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, tables_dir
+from table_checks import assert_same_rows, tables_dir
 from exchange_analytics import schemas
 from exchange_analytics.plans import spreads
 from exchange_analytics.session import new_workspace
@@ -76,9 +76,10 @@ def test_ten_minute_spans_stream(spark):
     rows = [(f"b-{s}", t + timedelta(seconds=s), "b", 1.0, 2.0, 50.0, t) for s in range(600)]
     rows += [("b-dup", t, "b", 1.0, 2.0, 50.0, t + timedelta(minutes=1))]  # a second written twice
     rows += [(f"b-{s}", t + timedelta(minutes=10, seconds=s), "b", 1.0, 2.0, 50.0, t) for s in range(5)]
-    sentinel = [("b-late", t + timedelta(hours=3), "b", 1.0, 2.0, 50.0, t)]  # moves the watermark on
-    for batch in (rows, sentinel, sentinel):
+    newer = [("b-new", t + timedelta(hours=3), "b", 1.0, 2.0, 50.0, t)]
+    late = [("b-late", t + timedelta(minutes=10, seconds=9), "b", 1.0, 2.0, 50.0, t + timedelta(hours=4))]
+    for batch in (rows, newer, late):
         spark.createDataFrame(batch, schemas.STAGED_SPREADS).coalesce(1).write.mode("append").parquet(landing)
         stream_spreads.start_ten_minute_batches(spark, landing, out, ckpt, trigger=ONCE).awaitTermination()
-    got = sorted((r["window_start"], r["n_observations"], r["complete"]) for r in spark.read.parquet(out).collect())
-    assert got[:2] == [(t, 600, True), (t + timedelta(minutes=10), 5, False)]
+    got = sorted((r["window_start"], r["n_observations"], r["complete"]) for r in stream_spreads.read_stream_spans(spark, out).collect())
+    assert got == [(t, 600, True), (t + timedelta(minutes=10), 6, False), (t + timedelta(hours=3), 1, False)]

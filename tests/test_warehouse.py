@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from exchange_analytics import schemas
-from exchange_analytics.plans import warehouse
+from exchange_analytics.plans import storage, warehouse
 from exchange_analytics.plans.storage import data_files, read_back
 from exchange_analytics.session import new_workspace
 
@@ -225,17 +226,32 @@ def test_dimension_window_reads_only_window_days(spark):
     run.finish()
 
 
-def test_window_only_matching_equals_full_matching_when_times_stay(spark, two_loads):
-    root = new_workspace(spark, "test-window-match")
-    for deposits, events, stamp in ((FIRST_DEPOSITS, FIRST_EVENTS, "2024-07-01 03:00:00"),
-                                    (SECOND_DEPOSITS, SECOND_EVENTS, "2024-07-02 03:00:00")):
-        run = warehouse.Refresh(spark, _sources(spark, deposits, WITHDRAWALS, events, ["u1", "u3"]), root,
-                                PIVOT, OFFSET, stamp, match_history=False)
+def test_repeated_keys_of_a_first_load_become_one_row(spark):
+    """Made up for the test: three equal source rows."""
+    root = new_workspace(spark, "test-repeated-keys")
+    deposits = [(77, "u1", d(2024, 6, 20), "complete", "mxn", Decimal("1"))] * 3
+    for stamp in ("2024-07-01 03:00:00", "2024-07-02 03:00:00", "2024-07-03 03:00:00"):
+        run = warehouse.Refresh(spark, _sources(spark, deposits, [], FIRST_EVENTS, ["u1"]), root, PIVOT, OFFSET, stamp)
         run.transactions()
-        run.activity()
         run.finish()
-    _, t2, _, _, _ = two_loads
-    got = sorted(map(tuple, read_back(spark, f"{root}/fct_active_users", schemas.FCT_ACTIVE_USERS).collect()))
-    assert got == t2["fct_active_users"]
-    got = sorted(map(tuple, read_back(spark, f"{root}/fct_system_activity", schemas.FCT_SYSTEM_ACTIVITY).collect()))
-    assert got == t2["fct_system_activity"]
+    assert read_back(spark, f"{root}/fct_active_users", schemas.FCT_ACTIVE_USERS).count() == 1
+
+
+def test_interrupted_replacement_is_finished_by_the_next_read(spark, monkeypatch):
+    path = f"{new_workspace(spark, 'test-interrupted')}/table"
+    schema = "id long, event_date date"
+    old = spark.createDataFrame([(1, date(2024, 7, 1)), (2, date(2024, 7, 2))], schema)
+    old.write.partitionBy("event_date").parquet(path)
+    new = spark.createDataFrame([(3, date(2024, 7, 1))], schema)
+    days = [date(2024, 7, 1), date(2024, 7, 2)]
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "finish_replacements", lambda *_: None)
+        storage.replace_days(spark, new, path, days)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
+    typed = storage.read_partitioned(spark, path, T.StructType([T.StructField("id", T.LongType())]))
+    assert [tuple(r) for r in typed.collect()] == [(3, date(2024, 7, 1))]
+
+
+def test_empty_backfill_range_changes_nothing(spark):
+    folder = tables_dir("sf0.001")
+    assert warehouse.warehouse_backfill(spark, folder, first_pivot="2024-08-02", last_pivot="2024-08-01").count() == 0
