@@ -104,7 +104,7 @@ def _unit_vectors(packed: list[bytes], dimensions: int) -> np.ndarray:
     for row, values in zip(vectors, packed):
         values = np.frombuffer(values, "<f8")
         row[: len(values)] = values
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True, initial=0)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
