@@ -123,7 +123,11 @@ class LineField:
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int = 120, rate: float = 0.1, decay: float = 1e-3) -> LineField:
     """Fit the field to texts whose lines all take their document's label."""
-    features, _, lines = line_features(texts)
+    # In slices, as the features of a line take far less room than the work on its bytes.
+    parts = [line_features(part.column(0)) for part in text_slices([pa.record_batch([texts], ["text"])], "text", 1_000_000)]
+    parts = parts or [line_features(texts)]
+    features = np.concatenate([own for own, _, _ in parts])
+    lines = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(own) for _, _, own in parts]))]).astype(np.int64)
     truth = np.repeat(labels.astype(float), np.diff(lines))
     model = LineField(np.zeros(features.shape[1]), np.zeros((2, 2)))
     pairs_seen = np.diff(lines) - 1.0
