@@ -9,8 +9,8 @@ Two families of jobs live here:
   facts and a user dimension, refreshed with a lookback upsert, plus the
   business questions and reports built on them.
 
-Everything is expressed with DataFrames so that Catalyst plans the work;
-the only Python that runs on executors is the ZIP source reader.
+These jobs are expressed with DataFrames so that Catalyst plans the work;
+the only Python that they run on executors is the ZIP source reader.
 """
 
 __version__ = "0.1.0"
