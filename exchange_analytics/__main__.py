@@ -14,9 +14,25 @@ import argparse
 import inspect
 import sys
 
-from exchange_analytics.plans import activity, churn, export, facts, lake, quality, questions, spreads, warehouse
+from exchange_analytics.plans import (
+    activity,
+    archive,
+    churn,
+    depth,
+    export,
+    facts,
+    integrity,
+    lake,
+    quality,
+    questions,
+    spreads,
+    valuation,
+    warehouse,
+)
 
-MODULES = (questions, activity, facts, warehouse, spreads, lake, quality, export, churn)
+MODULES = (
+    questions, activity, facts, warehouse, integrity, valuation, spreads, depth, lake, archive, quality, export, churn
+)
 
 
 def available_jobs() -> dict:

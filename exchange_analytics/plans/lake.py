@@ -269,8 +269,8 @@ def compact_lake_partitions(spark: SparkSession, tables_dir: str, lake_dir: str
 def read_lake_partition(
     spark: SparkSession,
     tables_dir: str,
-    book: str = "btc_mxn",
-    day: str = "2024-07-02",
+    book: str = "usd_mxn",
+    day: str = "2024-07-01",
     lake_dir: str | None = None,
     fmt: str = "csv",
 ) -> DataFrame:
@@ -317,7 +317,7 @@ COMPACT_LAKE_PARTITIONS_SQL = "SELECT orderbook_timestamp, book, bid, ask, sprea
 
 READ_LAKE_PARTITION_SQL = """
 SELECT orderbook_timestamp, book, bid, ask, spread FROM lake_spreads
-WHERE book = 'btc_mxn' AND date = DATE '2024-07-02'
+WHERE book = 'usd_mxn' AND date = DATE '2024-07-01'
 """
 
 SPREAD_STATS_BY_BOOK_DAY_SQL = """

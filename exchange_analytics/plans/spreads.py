@@ -43,12 +43,13 @@ def only_monitored(df: DataFrame, catalog: DataFrame) -> DataFrame:
     return df.join(broadcast_if_small(monitored_books(catalog)), "book", "left_semi")
 
 
-def evaluate_snapshots(snapshots: DataFrame) -> DataFrame:
+def evaluate_snapshots(snapshots: DataFrame, with_levels: bool = False) -> DataFrame:
     """Reduce each landed response to an observation or a rejection reason.
 
     Returns ``book, captured_at, landed_at, orderbook_timestamp, bid, ask, spread,
     reason``; ``reason`` is NULL for an accepted snapshot. One bad level on
-    either side rejects the whole snapshot.
+    either side rejects the whole snapshot. ``with_levels`` adds the levels of
+    both sides as they came, ``asks`` and ``bids``.
     """
     landed = "landed_at" if "landed_at" in snapshots.columns else F.lit(None).cast("timestamp").alias("landed_at")
     parsed = snapshots.select("book", "captured_at", landed, "body", parse_order_book("body").alias("_doc"))
@@ -88,6 +89,7 @@ def evaluate_snapshots(snapshots: DataFrame) -> DataFrame:
         ask.alias("ask"),
         spread_pct(bid, ask).alias("spread"),
         reason.alias("reason"),
+        *([F.col("_doc.payload.asks").alias("asks"), F.col("_doc.payload.bids").alias("bids")] if with_levels else []),
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from exchange_analytics.functions import utc_day
 from exchange_analytics.sources import conform
+from exchange_analytics.sources.tables import path_exists
 
 DAY_PARTITION = "event_date"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,11 +48,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def data_files(spark: SparkSession, path: str, first_only: bool = False) -> list[str]:
     """Data files under ``path``, recursively, skipping ``_``/``.`` entries.
 
@@ -82,6 +78,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files directly under ``source`` into ``target``, each in one step."""
+    fs, folder = _fs_path(spark, source)
+    for status in fs.listStatus(folder):
+        name = str(status.getPath().getName())
+        moved = _fs_path(spark, f"{target}/{name}")[1]
+        fs.mkdirs(moved.getParent())
+        if not fs.rename(status.getPath(), moved):
+            raise OSError(f"cannot move {status.getPath()} to {moved}")
+
+
 def has_rows(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """True when ``path`` holds a table with at least one row."""
     finish_replacements(spark, path)
@@ -161,14 +168,15 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, parti
     entry = f"{path}/{JOURNAL}/{name}"
     content.hint("rebalance", partition).write.partitionBy(partition).parquet(f"{entry}/rows")
     names = [folder.rsplit("/", 1)[-1] for folder in folders]
-    filled = {f.name for f in _folders(spark, f"{entry}/rows")}
+    filled = {f.name for f in subfolders(spark, f"{entry}/rows")}
     # The note is written in one step, once the copy above is complete.
     note = spark.createDataFrame([(partition, [n for n in names if n not in filled])], NOTE)
     note.coalesce(1).write.json(f"{entry}/complete")
     finish_replacements(spark, path)
 
 
-def _folders(spark: SparkSession, path: str) -> list:
+def subfolders(spark: SparkSession, path: str) -> list[_Folder]:
+    """Folders directly under ``path``; none if it does not exist."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return []
@@ -177,12 +185,12 @@ def _folders(spark: SparkSession, path: str) -> list:
 
 def finish_replacements(spark: SparkSession, path: str) -> None:
     """Swap in every replacement that is noted as complete and not yet as done."""
-    for entry in _folders(spark, f"{path}/{JOURNAL}"):
+    for entry in subfolders(spark, f"{path}/{JOURNAL}"):
         if not path_exists(spark, f"{entry.path}/complete/_SUCCESS") or path_exists(spark, f"{entry.path}/done"):
             continue
         partition, emptied = spark.read.schema(NOTE).json(f"{entry.path}/complete").first()
         staged_path = f"{entry.path}/rows"
-        if _folders(spark, staged_path):
+        if subfolders(spark, staged_path):
             staged = spark.read.parquet(staged_path)
             (
                 staged.write.mode("overwrite")

@@ -399,6 +399,39 @@ def warehouse_backfill(
     return spark.createDataFrame(reports, "pivot_date date, table_name string, row_count long")
 
 
+def dim_users_history(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse_dir: str | None = None,
+    history_dir: str | None = None,
+    first_pivot="2024-07-16",
+    last_pivot=defaults.PIVOT_DATE,
+    offset_days: int = defaults.OFFSET_DAYS,
+    stamp_time: str = "03:00:00",
+) -> DataFrame:
+    """The user dimension as each daily refresh left it, one row per refresh day and user.
+
+    Each day refreshes the activity fact and the dimension, then writes the
+    dimension to its own ``refresh_date`` partition; earlier days stay as they are.
+    """
+    root = _prepared(spark, tables_dir, warehouse_dir, "fct_system_activity", "dim_users")
+    history = history_dir or f"{new_workspace(spark, 'history')}/dim_users"
+    sources = load_sources(spark, tables_dir)
+    day, last = to_date(first_pivot), to_date(last_pivot)
+    while day <= last:
+        run = Refresh(spark, sources, root, day, offset_days, f"{day.isoformat()} {stamp_time}")
+        run.activity()
+        run.dimension_from_fact()
+        run.finish()
+        written = read_back(spark, run.path("dim_users"), schemas.DIM_USERS)
+        written.write.mode("overwrite").parquet(f"{history}/refresh_date={day.isoformat()}")
+        day += timedelta(days=1)
+    schema = T.StructType([T.StructField("refresh_date", T.DateType()), *schemas.DIM_USERS.fields])
+    if not data_files(spark, history, first_only=True):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(history).select(*schema.names)
+
+
 # DuckDB statements of the default refresh (pivot 2024-08-01, 30 days, stamp
 # 2024-08-01 03:00:00 UTC) over the source and stored tables, used to check
 # the jobs above.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from exchange_analytics.functions.times import to_date
 from exchange_analytics.schemas import LAKE_SPREADS
-from exchange_analytics.sources.tables import TIMESTAMP_TEXT, conform
+from exchange_analytics.sources.tables import TIMESTAMP_TEXT, conform, path_exists
 
 LAKE_FORMATS = ("csv", "parquet")
 
@@ -33,21 +33,25 @@ def read_lake(
 ) -> DataFrame:
     """All lake rows, or one book and/or day.
 
-    Filters on the partition columns are applied to the file listing, so only
-    the matching ``book=/date=`` folders are read. CSV is read by header and
+    One book's day is opened as its folder alone. Other filters on the partition
+    columns are applied to the file listing, so only matching folders are read. CSV is read by header and
     cast by name, which keeps a file that also carries ``book`` from shifting
     values into a neighbouring column.
     """
     check_format(fmt)
     reader = spark.read.option("basePath", root)
+    path = root
+    if book is not None and day is not None:
+        partition = f"{root}/book={book}/date={to_date(day).isoformat()}"
+        path = partition if path_exists(spark, partition) else root
     if fmt == "parquet":
-        raw = reader.parquet(root)
+        raw = reader.parquet(path)
     else:
         raw = (
             reader.option("header", True)
             .option("inferSchema", False)
             .option("timestampFormat", TIMESTAMP_TEXT)
-            .csv(root)
+            .csv(path)
         )
     df = conform(raw.withColumn("date", F.col("date").cast("string")), LAKE_SPREADS, root)
     if book is not None:

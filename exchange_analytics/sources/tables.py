@@ -73,7 +73,7 @@ def _widening(stored: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
@@ -89,7 +89,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     declared = schema or TABLES[name]
     parquet = table_path(root, name)
     csv_path = f"{root.rstrip('/')}/{name}.csv"
-    if not _exists(spark, parquet) and _exists(spark, csv_path):
+    if not path_exists(spark, parquet) and path_exists(spark, csv_path):
         return read_csv_table(spark, csv_path, declared)
     return conform(spark.read.parquet(parquet), declared, name)
 
@@ -101,18 +101,20 @@ def read_csv_table(
     *,
     delimiter: str = ",",
     timestamp_format: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV table with a header, binding its columns by header name.
 
     Columns may come in any order and extra ones are ignored; every value is
     read as text and then cast, because ``read.csv(schema=...)`` would bind by
-    position.
+    position. Without ``multi_line``, values may hold no line breaks, and large
+    files are split over tasks.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("delimiter", delimiter)
         .csv(path)
     )

@@ -12,9 +12,20 @@ import inspect
 import pytest
 
 from table_checks import compare_with_sql, tables_dir
-from exchange_analytics.plans import activity, facts, lake, quality, questions, spreads, warehouse
-
-MODULES = (questions, activity, facts, spreads, lake, quality, warehouse)
+from exchange_analytics.plans import (
+    activity,
+    archive,
+    facts,
+    integrity,
+    lake,
+    quality,
+    questions,
+    spreads,
+    valuation,
+    warehouse,
+)
+
+MODULES = (questions, activity, facts, spreads, lake, archive, quality, integrity, valuation, warehouse)
 
 
 def _pairs():
