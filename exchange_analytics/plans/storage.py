@@ -138,6 +138,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(full).parquet(path)
 
 
+def read_days(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[date]) -> DataFrame:
+    """The given days of a day-partitioned table, opening only their folders."""
+    finish_replacements(spark, path)
+    held = [folder for folder in (partition_folder(path, day) for day in days) if path_exists(spark, folder)]
+    return spark.read.schema(schema).parquet(*held) if held else spark.createDataFrame([], schema)
+
+
 def day_filter(days: Iterable[date | None]) -> F.Column:
     """Predicate on the partition column selecting the given days (None = NULL day)."""
     days = list(days)

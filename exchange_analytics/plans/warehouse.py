@@ -14,7 +14,7 @@ last times only later.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ from exchange_analytics.plans.storage import (
     has_rows,
     path_exists,
     read_back,
+    read_days,
     read_partitioned,
     remove_own_folder,
     replace_days,
@@ -90,7 +91,10 @@ def refresh_fact(
     Where the target repeats a key, its latest row is merged and the others go.
     Returns the day partitions rewritten.
     """
-    if not has_rows(spark, target_path, T.StructType(schema.fields + [T.StructField(DAY_PARTITION, T.DateType())])):
+    stored = None
+    if data_files(spark, target_path, first_only=True):
+        stored = read_partitioned(spark, target_path, schema)
+    if stored is None or stored.isEmpty():
         write_table(source, target_path, "event_tstamp")
         return []
     incoming_path = f"{work_dir}/incoming"
@@ -101,7 +105,6 @@ def refresh_fact(
     latest_per_key(keyed, keys, order).write.mode("overwrite").parquet(incoming_path)
     incoming = spark.read.parquet(incoming_path)
     incoming_keys = incoming.select(*keys)
-    stored = read_partitioned(spark, target_path, schema)
 
     held = stored.select(*keys, DAY_PARTITION).join(incoming_keys, keys, "left_semi").select(DAY_PARTITION)
     days = incoming.select(utc_day("event_tstamp").alias(DAY_PARTITION)).unionByName(held)
@@ -140,14 +143,14 @@ def write_dimension(df: DataFrame, path: str) -> None:
 
 def refresh_dimension(
     spark: SparkSession,
-    full_summary: DataFrame,
+    full_summary: Callable[[], DataFrame],
     window_summary: DataFrame,
     target_path: str,
     stamp: datetime,
 ) -> None:
-    """Widen the stored dimension with a window summary (or first-load ``full_summary``)."""
+    """Widen the stored dimension with a window summary (or load it first from ``full_summary``)."""
     if not has_rows(spark, target_path, schemas.DIM_USERS):
-        write_dimension(full_summary, target_path)
+        write_dimension(full_summary(), target_path)
         return
     stored = read_back(spark, target_path, schemas.DIM_USERS)
     merged = upsert_extrema(stored, window_summary, ["user_id"], FIRST_COLUMNS, LAST_COLUMNS, "created_at", F.lit(stamp))
@@ -223,27 +226,23 @@ class Refresh:
         """Dimension refresh whose window summary comes from the sources."""
         activity = activity_rows(self.src["user_events"], self.src["deposits"], self.src["withdrawals"])
         window = activity.where(in_window("event_tstamp", self.start, self.pivot))
-        self._dimension(activity, window)
+        self._dimension(lambda: activity, window)
 
     def dimension_from_fact(self) -> None:
         """Dimension refresh whose window summary comes from the refreshed activity fact.
 
-        The window is also stated on the day partitions, so only the window's
-        days of the fact are listed and read.
+        Only the window's days of the fact are listed and read.
         """
         path = self.path("fct_system_activity")
-        fact = read_back(self.spark, path, schemas.FCT_SYSTEM_ACTIVITY)
-        days = read_partitioned(self.spark, path, schemas.FCT_SYSTEM_ACTIVITY).where(
-            day_filter(_window_days(self.start, self.pivot))
-        )
-        window = days.where(in_window("event_tstamp", self.start, self.pivot)).drop(DAY_PARTITION)
-        self._dimension(fact, window)
+        days = read_days(self.spark, path, schemas.FCT_SYSTEM_ACTIVITY, _window_days(self.start, self.pivot))
+        window = days.where(in_window("event_tstamp", self.start, self.pivot))
+        self._dimension(lambda: read_back(self.spark, path, schemas.FCT_SYSTEM_ACTIVITY), window)
 
-    def _dimension(self, full_activity: DataFrame, window_activity: DataFrame) -> None:
+    def _dimension(self, full_activity: Callable[[], DataFrame], window_activity: DataFrame) -> None:
         users = self.src["user_ids"]
         refresh_dimension(
             self.spark,
-            user_dimension(full_activity, users, self.stamp),
+            lambda: user_dimension(full_activity(), users, self.stamp),
             user_dimension(window_activity, users, self.stamp),
             self.path("dim_users"),
             self.stamp,
