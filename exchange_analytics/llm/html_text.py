@@ -2,13 +2,15 @@
 
 A page is cut into blocks of text, each under its path of tags from the root.
 Text length and punctuation are added up per path, so that a paragraph counts
-with all the page's paragraphs; the ratios are smoothed along the page, fused
-and held against a threshold to tell content from what surrounds it.
+with all the page's paragraphs; the ratios are fused, smoothed along the page
+and held against a threshold to tell content from what surrounds it. Article
+elements and the names of surrounding elements weigh in the score.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -52,8 +54,12 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _SPACE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
 
-THRESHOLD = 0.25
+THRESHOLD = 0.4
 MOST_LINKS = 0.6
+# What a block's score counts for inside an element that surrounds the content,
+# and how much more it counts in an article that holds all of the page's text.
+AROUND_WEIGHT = 0.2
+ARTICLE_BONUS = 6
 
 
 @dataclass
@@ -61,14 +67,16 @@ class Block:
     """A run of text between block elements."""
 
     path: tuple[str, ...]
-    in_article: bool
+    around: bool
+    # Number of the innermost article or main element around the block, 0 outside all.
+    article: int
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
-def _surrounds(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in AROUND or tag == "header" and not in_article:
+def _surrounds(tag: str, attributes: str, article: int) -> bool:
+    if tag in AROUND or tag == "header" and not article:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
@@ -80,25 +88,26 @@ def _surrounds(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, without those that surround its content."""
+    """The blocks of a page in order."""
     blocks: list[Block] = []
-    # Open elements: tag, whether it or one above it surrounds the content, article or link.
-    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
-    block, at = None, 0
+    # Open elements: tag, whether it or one above it surrounds the content, innermost article, link.
+    stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+    # The block being read, and beside it one for inline elements that surround the content.
+    current: dict[bool, Block] = {}
+    articles, at = 0, 0
 
     def close(depth: int) -> None:
-        nonlocal block
         if any(entry[0] not in INLINE for entry in stack[depth:]):
-            block = None
+            current.clear()
         del stack[depth:]
 
     def add(raw: str) -> None:
-        nonlocal block
-        _, around, in_article, link = stack[-1]
-        if around or not raw:
+        if not raw:
             return
+        _, around, article, link = stack[-1]
+        block = current.get(around)
         if block is None:
-            block = Block(tuple(e[0] for e in stack if e[0] not in INLINE), in_article)
+            block = current[around] = Block(tuple(e[0] for e in stack if e[0] not in INLINE), around, article)
             blocks.append(block)
         block.pieces.append(raw)
         if link:
@@ -115,7 +124,7 @@ def text_blocks(page: str) -> list[Block]:
             if depth:
                 close(depth)
             elif tag not in INLINE:
-                block = None
+                current.clear()
             continue
         if tag == "br":
             add(" ")
@@ -127,11 +136,13 @@ def text_blocks(page: str) -> list[Block]:
                     break
                 if stack[i][0] not in INLINE:
                     break
-            block = None
+            current.clear()
         if tag not in VOID and not token[4].endswith("/"):
-            _, around, in_article, link = stack[-1]
-            in_article = in_article or tag in ("article", "main")
-            stack.append((tag, around or _surrounds(tag, token[4], in_article), in_article, link or tag == "a"))
+            _, around, article, link = stack[-1]
+            if tag in ("article", "main"):
+                articles += 1
+                article = articles
+            stack.append((tag, around or _surrounds(tag, token[4], article), article, link or tag == "a"))
     add(page[at:])
     for block in blocks:
         block.text = _SPACE.sub(" ", html.unescape("".join(block.pieces))).strip()
@@ -141,29 +152,34 @@ def text_blocks(page: str) -> list[Block]:
 def main_text(page: str | None) -> str:
     """The page's main text, one block per line; empty if there is none."""
     blocks = text_blocks(page or "")
-    if any(block.in_article for block in blocks):
-        blocks = [block for block in blocks if block.in_article]
     if not blocks:
         return ""
     totals = defaultdict(lambda: [0, 0, 0, 0])
+    in_article = defaultdict(int)
     for block in blocks:
-        total = totals[block.path]
+        total = totals[block.path, block.around]
         total[0] += 1
         total[1] += len(block.text)
         total[2] += len(_PUNCTUATION.findall(block.text))
         total[3] += min(block.linked, len(block.text))
-    fused = {path: (length / n) * (1 + marks / n) for path, (n, length, marks, _) in totals.items()}
-    scores = [fused[block.path] for block in blocks]
+        in_article[block.article] += len(block.text) * (not block.around)
+    # Logarithms keep a list's short items comparable with long paragraphs.
+    fused = {path: math.log1p(length / n) + math.log1p(marks / n) for path, (n, length, marks, _) in totals.items()}
+    scores = [fused[block.path, block.around] for block in blocks]
     smooth = [
         (scores[max(i - 1, 0)] + 2 * score + scores[min(i + 1, len(scores) - 1)]) / 4 for i, score in enumerate(scores)
     ]
-    weight = sum(len(block.text) for block in blocks)
-    typical = sum(score * len(block.text) for score, block in zip(scores, blocks)) / weight
+    typical = sum(score * len(block.text) for score, block in zip(scores, blocks)) / sum(len(b.text) for b in blocks)
+    content = max(sum(in_article.values()), 1)
     kept = []
     for block, score in zip(blocks, smooth):
-        _, length, _, linked = totals[block.path]
-        # An article names its own content; only its lists of links are left out.
-        if linked < MOST_LINKS * length and (block.in_article or score >= THRESHOLD * typical):
+        _, length, _, linked = totals[block.path, block.around]
+        if block.around:
+            score *= AROUND_WEIGHT
+        elif block.article:
+            # An article speaks for its text as far as it holds the page's text; a teaser hardly does.
+            score *= 1 + ARTICLE_BONUS * in_article[block.article] / content
+        if linked < MOST_LINKS * length and score >= THRESHOLD * typical:
             kept.append(block.text)
     return "\n".join(kept)
 

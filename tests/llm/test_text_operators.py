@@ -30,6 +30,15 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert text == f"A & B\n{PROSE}\n{PROSE.upper()} And more, with space."
 
 
+def test_main_text_outside_article_elements():
+    """Pages made up for the test: teasers are articles, the text is not; and an article with short cells."""
+    teasers = "".join(f"<article><h3><a href=x>Story {i}</a></h3><p><a href=x>Read on</a></article>" for i in range(5))
+    text = main_text(f"<body>{teasers}<div id=text><h1>Evening</h1><p>{PROSE}<p>{PROSE}</div>{teasers}</body>")
+    assert text == f"Evening\n{PROSE}\n{PROSE}"
+    text = main_text(f"<main><p>{PROSE * 9}<table><tr><td>1<td>22<td>3</table></main><div>Top</div><div>Up</div><div>x</div>")
+    assert text == f"{PROSE * 9}\n1\n22\n3"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- open", "<nav>only</nav>", "<script>x"])
 def test_pages_without_text(page):
     assert len(main_text(page)) <= 2
