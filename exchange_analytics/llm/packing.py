@@ -1,68 +1,101 @@
 """Packing documents into fixed windows beside their lexical neighbours.
 
-Documents are dealt over shards of bounded size. Each shard builds a BM25
-inverted index over its documents' tokens; a window starts with a seed
-document, which retrieves unused neighbours until the window is full. The last
-neighbour is cut where the window ends and seeds the next window.
+Terms are weighed by BM25 with the statistics of the whole corpus. Documents are
+ordered by their most telling terms, so that related ones lie together however
+large the corpus is, and this order is cut into shards of bounded size. In a
+shard, a window starts with a seed document, which retrieves unused neighbours
+until the window is full. The last neighbour is cut where
+the window ends and seeds the next window.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exchange_analytics.llm.batches import text_slices
+from exchange_analytics.llm.staging import materialize
 from exchange_analytics.llm.tokens import BatchEncoder, default_tokenizer, with_end_token
 
 WINDOW = 2048
-SHARD_BYTES = 4_000_000
+SHARD_TOKENS = 1_500_000
+MOST_PARTITIONS = 10_000
+KEY_TERMS = 4
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 
 
+def term_counts(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(item, term, frequency)`` of every distinct term of every item, by item and term."""
+    at = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    at += np.arange(len(at))
+    keys = (np.repeat(np.arange(len(starts)), lengths) << 32) + ids[at]
+    keys.sort()
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first] >> 32, keys[first] & 0xFFFFFFFF, np.diff(first, append=len(keys))
+
+
+@dataclass
+class Corpus:
+    """How many documents there are, how long they are on average, and how many hold each term."""
+
+    documents: int
+    mean_length: float
+    holders: np.ndarray
+
+    def weights(self, item: np.ndarray, term: np.ndarray, frequency: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """BM25 weight of each term in its item."""
+        holders = self.holders[term]
+        idf = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
+        long = 1 - B + B * lengths[item] / max(self.mean_length, 1)
+        return idf * frequency * (K1 + 1) / (frequency + K1 * long)
+
+
 class Neighbours:
-    """BM25 inverted index over the remainders of one shard's documents."""
-
-    def __init__(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        n = len(starts)
-        at = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-        at += np.arange(len(at))
-        keys = ids[at].astype(np.int64) * n + np.repeat(np.arange(n), lengths)
-        keys.sort()
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-        frequency = np.diff(np.concatenate([first, [len(keys)]]))
-        term, self._item = np.divmod(keys[first], max(n, 1))
-        new_term = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]])) if len(term) else np.empty(0, np.int64)
-        self._bounds = np.concatenate([new_term, [len(term)]])
-        holders = np.diff(self._bounds)
-        idf = np.log1p((n - holders + 0.5) / (holders + 0.5))
-        long = 1 - B + B * lengths[self._item] / max(lengths.mean(), 1) if n else np.empty(0)
-        number = np.repeat(np.arange(len(holders)), holders)
-        self._weight = idf[number] * frequency * (K1 + 1) / (frequency + K1 * long)
-        by_item = np.argsort(self._item, kind="stable")
-        self._own_terms, self._own_weight = number[by_item], self._weight[by_item]
-        self._own = np.searchsorted(self._item[by_item], np.arange(n + 1))
-        self._n = n
-
-    def ranked(self, item: int) -> np.ndarray:
-        """Items that share the item's most telling terms, best first."""
-        own = slice(self._own[item], self._own[item + 1])
-        terms, weight = self._own_terms[own], self._own_weight[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(weight, -QUERY_TERMS)[-QUERY_TERMS:]]
-        spans = [slice(self._bounds[t], self._bounds[t + 1]) for t in terms.tolist()]
-        if not spans:
-            return np.empty(0, np.int64)
-        items = np.concatenate([self._item[s] for s in spans])
-        scores = np.bincount(items, np.concatenate([self._weight[s] for s in spans]), self._n)
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
-
-
-def pack_shard(ids: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
+    """BM25 scores among the remainders of one shard's documents."""
+
+    def __init__(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, corpus: Corpus):
+        item, term, frequency = term_counts(ids, starts, lengths)
+        self._term, self._weight = term.astype(np.int32), corpus.weights(item, term, frequency, lengths).astype(np.float32)
+        self._bounds = np.searchsorted(item, np.arange(len(starts) + 1))
+        self._asked = np.zeros(len(corpus.holders), np.float32)
+        # Terms and weights of the items still in the running, end to end.
+        self._items = np.arange(len(starts))
+        self._live = self._term, self._weight, self._bounds[:-1]
+
+    def _keep(self, unused: np.ndarray) -> None:
+        self._items = self._items[unused[self._items]]
+        sizes = np.diff(self._bounds)
+        kept = np.repeat(unused, sizes)
+        sizes = sizes[self._items]
+        self._live = self._term[kept], self._weight[kept], np.cumsum(sizes) - sizes
+
+    def ranked(self, item: int, unused: np.ndarray) -> np.ndarray:
+        """Unused items that share the item's most telling terms, best first."""
+        if 4 * np.count_nonzero(unused) < 3 * len(self._items):
+            self._keep(unused)
+        if not len(self._items):
+            return self._items
+        own = slice(self._bounds[item], self._bounds[item + 1])
+        own = self._term[own][np.argsort(-self._weight[own], kind="stable")[:QUERY_TERMS]]
+        term, weight, starts = self._live
+        self._asked[own] = 1
+        scores = np.add.reduceat(self._asked[term] * weight, starts)
+        self._asked[own] = 0
+        found = np.flatnonzero((scores > 0) & unused[self._items])
+        return self._items[found[np.argsort(-scores[found], kind="stable")]]
+
+
+def pack_shard(
+    ids: np.ndarray, offsets: np.ndarray, corpus: Corpus, window: int = WINDOW
+) -> list[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` that hold every id once."""
     counts = np.diff(offsets)
     pieces, sequence = [], 0
@@ -73,7 +106,7 @@ def pack_shard(ids: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> li
     left = counts % window
     items = np.flatnonzero(left)
     rest = left[items].tolist()
-    index = Neighbours(ids, offsets[1:][items] - left[items], left[items])
+    index = Neighbours(ids, offsets[1:][items] - left[items], left[items], corpus)
     unused = np.ones(len(items), bool)
     filled, seed, next_seed = 0, None, 0
 
@@ -99,8 +132,8 @@ def pack_shard(ids: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> li
                 break
             seed = next_seed
             place(seed)
-        ranked, seed = index.ranked(seed), None
-        for item in ranked[unused[ranked]].tolist():
+        ranked, seed = index.ranked(seed, unused), None
+        for item in ranked.tolist():
             if place(item):
                 seed = item if filled else None
                 break
@@ -112,8 +145,99 @@ PIECES = (
 )
 
 
+def _read_ids(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all rows end to end, and the n + 1 offsets between them."""
+    raw = b"".join(rows.column("ids").to_pylist())
+    offsets = np.concatenate([[0], np.cumsum(rows.column("n_tokens").to_numpy())])
+    return np.frombuffer(raw, f"<u{len(raw) // int(offsets[-1])}"), offsets
+
+
+def _remainders(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids, and start and length of what full windows leave of each row."""
+    ids, offsets = _read_ids(batch)
+    left = np.diff(offsets) % WINDOW
+    return ids, offsets[1:] - left, left
+
+
+def _corpus(tokens: DataFrame) -> Corpus:
+    """Statistics over the remainders of all documents; as large as the vocabulary."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(0, np.int64)
+        for batch in text_slices(batches, "ids"):
+            found = np.bincount(term_counts(*_remainders(batch))[1], minlength=len(holders))
+            found[: len(holders)] += holders
+            holders = found
+        term = np.flatnonzero(holders)
+        yield pa.record_batch({"term": pa.array(term, pa.int64()), "n": pa.array(holders[term], pa.int64())})
+
+    left = F.col("n_tokens") % WINDOW
+    n, length = tokens.where(left > 0).agg(F.count("*"), F.avg(left)).first()
+    rows = tokens.select("ids", "n_tokens").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
+    holders = np.zeros(max((term for term, _ in rows), default=0) + 1, np.int64)
+    for term, held in rows:
+        holders[term] = held
+    return Corpus(n, length or 0.0, holders)
+
+
+def _by_telling_terms(tokens: DataFrame, corpus: Corpus, shards: int) -> tuple[DataFrame, list[str]]:
+    """Add the columns to order documents by, so that related ones come together.
+
+    ``terms`` are a document's heaviest terms that others hold too. Few documents
+    may share the first of them; such a group stands as a whole beside the
+    documents of the common term that most of it holds.
+    """
+    common = corpus.documents / shards
+
+    def heaviest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "ids"):
+            ids, starts, lengths = _remainders(batch)
+            item, term, frequency = term_counts(ids, starts, lengths)
+            weight = corpus.weights(item, term, frequency, lengths)
+            shared = corpus.holders[term] > 1
+            item, term, weight = item[shared], term[shared], weight[shared]
+            order = np.lexsort((term, -weight, item))
+            item, term = item[order], term[order]
+            bounds = np.searchsorted(item, np.arange(batch.num_rows + 1))
+            terms = [term[a : min(a + KEY_TERMS, b)] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            often = np.flatnonzero(corpus.holders[term] >= common)
+            holder, first = np.unique(item[often], return_index=True)
+            beside = np.full(batch.num_rows, -1)
+            beside[holder] = term[often[first]]
+            columns = [*batch.columns, pa.array(terms, pa.list_(pa.int64())), pa.array(beside, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "terms", "beside"])
+
+    def keyed(columns: list[str]) -> DataFrame:
+        schema = tokens.select(*columns, F.array(F.lit(0).cast("long")).alias("terms"), F.lit(0).cast("long").alias("beside")).schema
+        return tokens.select(*columns).mapInArrow(heaviest, schema).withColumn("first", F.coalesce(F.get("terms", F.lit(0)), F.lit(-1)))
+
+    groups = keyed(["ids", "n_tokens"]).groupBy("first").agg(F.mode("beside", True).alias("place"))
+    placed = keyed(tokens.columns).join(F.broadcast(groups), "first")
+    return placed, ["place", "first", "terms"]
+
+
+def _shards(batches: Iterator[pa.RecordBatch], most_tokens: int) -> Iterator[pa.Table]:
+    """Consecutive rows with about ``most_tokens`` tokens; a longer document is a shard of its own."""
+    held, tokens = [], 0
+    for batch in batches:
+        start = 0
+        for row, n in enumerate(batch.column("n_tokens").to_pylist()):
+            if tokens and tokens + n > most_tokens:
+                yield pa.Table.from_batches([*held, batch.slice(start, row - start)])
+                held, tokens, start = [], 0, row
+            tokens += n
+        held.append(batch.slice(start))
+    if tokens:
+        yield pa.Table.from_batches(held)
+
+
 def pack_documents(
-    documents: DataFrame, tokenizer: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    tokenizer: str,
+    end_id: int = 1,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """Pieces of documents, placed in sequences of at most ``WINDOW`` tokens.
 
@@ -123,33 +247,46 @@ def pack_documents(
     shard can be short. An empty table gives no pieces.
     """
 
-    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BatchEncoder.shared(tokenizer)
-        ids, offsets = with_end_token(*encoder.encode(rows.column("text").combine_chunks()), end_id)
-        pieces = np.array(pack_shard(ids, offsets), np.int64).reshape(-1, 5)
-        document, start, length, sequence, offset = pieces.T
-        begin = (offsets[document] + start).tolist()
-        raw = [ids[a : a + n].astype("<u4").tobytes() for a, n in zip(begin, length.tolist())]
-        doc_ids = rows.column("id").combine_chunks().take(pa.array(document))
-        columns = [
-            doc_ids,
-            start,
-            length,
-            pa.array([zlib.crc32(r) for r in raw], pa.int64()),
-            np.diff(offsets)[document],
-            (key[0].as_py() << 32) + sequence,
-            offset,
-            pa.array(raw, pa.binary()),
-        ]
-        names = [field.split()[0] for field in PIECES.split(", ")]
-        return pa.table([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns], names=names)
+        for batch in text_slices(batches, "text"):
+            ids, offsets = with_end_token(*encoder.encode(batch.column("text")), end_id)
+            raw = [ids[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            columns = [batch.column("id"), pa.array(raw, pa.binary()), pa.array(np.diff(offsets), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "n_tokens"])
 
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text") + 4)).first()[0] or 0
-    shards = -(-size // SHARD_BYTES) or 1
-    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack, PIECES)
+    tokens = materialize(docs.mapInArrow(encode, "id long, ids binary, n_tokens long"), "packing-tokens")
+    corpus = _corpus(tokens)
+    shards = -(-(tokens.agg(F.sum("n_tokens")).first()[0] or 0) // shard_tokens) or 1
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_sequence = TaskContext.get().partitionId() << 32
+        # Ranges differ in size; one of up to twice the mean stays whole.
+        for rows in _shards(batches, 2 * shard_tokens):
+            ids, offsets = _read_ids(rows)
+            document, start, length, sequence, offset = np.array(pack_shard(ids, offsets, corpus), np.int64).T
+            begin = (offsets[document] + start).tolist()
+            raw = [ids[a : a + n].astype("<u4").tobytes() for a, n in zip(begin, length.tolist())]
+            columns = [
+                rows.column("id").combine_chunks().take(pa.array(document)),
+                start,
+                length,
+                pa.array([zlib.crc32(r) for r in raw], pa.int64()),
+                np.diff(offsets)[document],
+                next_sequence + sequence,
+                offset,
+                pa.array(raw, pa.binary()),
+            ]
+            names = [field.split()[0] for field in PIECES.split(", ")]
+            yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns], names=names)
+            next_sequence += int(sequence.max()) + 1
+
+    placed, order = _by_telling_terms(tokens, corpus, shards)
+    # Equal keys are told apart by the ids, so that no group is too large for a range.
+    order = [*order, F.xxhash64("id", "ids"), "id"]
+    dealt = placed.repartitionByRange(min(shards, MOST_PARTITIONS), *order).sortWithinPartitions(*order)
+    return dealt.select("id", "ids", "n_tokens").mapInArrow(pack, PIECES)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

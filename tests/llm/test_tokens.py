@@ -85,6 +85,21 @@ def test_packing_puts_related_documents_together(spark, tokenizer):
     assert sum(len(set(t)) > 1 for t in topics.values()) <= 1
 
 
+def test_related_documents_meet_across_shards(spark, tokenizer):
+    """Invented texts on 12 topics, in many times more text than one shard holds."""
+    random.seed(6)
+    topics = [random.sample(range(1000, 9999), 12) for _ in range(12)]
+    rows = [(i, " ".join(f"the {random.choice(topics[i % 12])} of" for _ in range(100))) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = pack_documents(table, tokenizer, shard_tokens=8 * WINDOW).collect()
+    assert {p.doc_id for p in pieces} == set(range(600)) and len({p.sequence_id >> 32 for p in pieces}) > 5
+    found = {}
+    for piece in pieces:
+        found.setdefault(piece.sequence_id, []).append(piece.doc_id % 12)
+    same = sum(max(map(t.count, t)) for t in found.values())
+    assert same > 0.7 * len(pieces)
+
+
 def test_sequence_files_give_back_every_document(spark, tokenizer, encode):
     texts = made_up_texts()
     path = new_workspace(spark, "test-sequences")
