@@ -4,7 +4,7 @@ Terms are weighed by BM25 with the statistics of the whole corpus. Documents are
 ordered by their most telling terms, so that related ones lie together however
 large the corpus is, and this order is cut into shards of bounded size. In a
 shard, a window starts with a seed document, which retrieves unused neighbours
-until the window is full. The last neighbour is cut where
+by all of its terms until the window is full. The last neighbour is cut where
 the window ends and seeds the next window.
 """
 
@@ -28,7 +28,6 @@ WINDOW = 2048
 SHARD_TOKENS = 1_500_000
 MOST_PARTITIONS = 10_000
 KEY_TERMS = 4
-QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 
 
@@ -78,13 +77,12 @@ class Neighbours:
         self._live = self._term[kept], self._weight[kept], np.cumsum(sizes) - sizes
 
     def ranked(self, item: int, unused: np.ndarray) -> np.ndarray:
-        """Unused items that share the item's most telling terms, best first."""
+        """Unused items that share any of the item's terms, best first."""
         if 4 * np.count_nonzero(unused) < 3 * len(self._items):
             self._keep(unused)
         if not len(self._items):
             return self._items
-        own = slice(self._bounds[item], self._bounds[item + 1])
-        own = self._term[own][np.argsort(-self._weight[own], kind="stable")[:QUERY_TERMS]]
+        own = self._term[self._bounds[item] : self._bounds[item + 1]]
         term, weight, starts = self._live
         self._asked[own] = 1
         scores = np.add.reduceat(self._asked[term] * weight, starts)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from exchange_analytics.llm.packing import WINDOW, pack_documents
+from exchange_analytics.llm.packing import WINDOW, Corpus, pack_documents, pack_shard
 from exchange_analytics.llm.sequence_files import SEQUENCE_LENGTH, SequenceReader, read_documents, write_sequences
 from exchange_analytics.llm.token_counts import count_tokens, recount_tokens
 from exchange_analytics.llm.tokens import TOKENIZER_FILE, BatchEncoder
@@ -100,6 +100,16 @@ def test_related_documents_meet_across_shards(spark, tokenizer):
     assert same > 0.7 * len(pieces)
 
 
+def test_neighbours_are_found_by_any_term():
+    """The first document shares only one of its 41 terms, its lightest, with the last one."""
+    texts = [[*range(100, 140)] * 3 + [5], [*range(200, 240)], [*range(300, 340), 5]]
+    offsets = np.cumsum([0, *map(len, texts)])
+    holders = np.ones(400, np.int64)
+    holders[5] = 2
+    pieces = pack_shard(np.concatenate(texts), offsets, Corpus(3, offsets[-1] / 3, holders))
+    assert [p[0] for p in pieces] == [0, 2, 1]
+
+
 def test_sequence_files_give_back_every_document(spark, tokenizer, encode):
     texts = made_up_texts()
     path = new_workspace(spark, "test-sequences")
