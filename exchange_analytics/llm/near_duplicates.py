@@ -20,8 +20,9 @@ from exchange_analytics.llm.components import connected_components
 from exchange_analytics.llm.staging import materialize
 from exchange_analytics.llm.word_hashes import mix, shingle_hashes, word_hashes
 
-BANDS = 32
-ROWS_PER_BAND = 10
+MINIMA = 320
+# Share of the pairs just at the threshold that may have no band in common.
+MOST_MISSED = 0.001
 BITS = 2
 SHINGLE_WORDS = 5
 
@@ -37,10 +38,17 @@ LARGE_BLOCK = 4096
 LARGE_BLOCK_SHINGLES = 2_000_000
 
 
+def band_rows(threshold_percent: int) -> int:
+    """Most minima a band can have for pairs at the threshold to share one, but for ``MOST_MISSED``."""
+    for rows in range(MINIMA, 1, -1):
+        if (1 - (threshold_percent / 100) ** rows) ** (MINIMA // rows) <= MOST_MISSED:
+            return rows
+    return 1
+
+
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
     random = np.random.Generator(np.random.PCG64(7))
-    n = BANDS * ROWS_PER_BAND
-    return random.integers(0, 1 << 31, n, dtype=np.uint32) * np.uint32(2) + np.uint32(1), random.integers(0, 1 << 32, n, dtype=np.uint32)
+    return random.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1), random.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
 
 
 def _minima(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -56,12 +64,13 @@ def _minima(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def band_keys(minima: np.ndarray) -> np.ndarray:
-    """One 64-bit key per set and band, from the band's full minima."""
-    keys = np.empty((minima.shape[1], BANDS), np.int64)
-    for band in range(BANDS):
+def band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit key per set and band, from the band's ``rows`` full minima."""
+    bands = MINIMA // rows
+    keys = np.empty((minima.shape[1], bands), np.int64)
+    for band in range(bands):
         key = np.full(minima.shape[1], band + 1, np.uint64)
-        for row in minima[band * ROWS_PER_BAND : (band + 1) * ROWS_PER_BAND]:
+        for row in minima[band * rows : (band + 1) * rows]:
             key = mix(key * np.uint64(0x9E3779B97F4A7C15) + row)
         keys[:, band] = key.view(np.int64)
     return keys
@@ -78,7 +87,7 @@ def estimated_similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     """Similarity of one packed signature to many, corrected for chance agreement of the kept bits."""
     differing = (one ^ many).reshape(len(many), BITS, -1)
     differing = np.bitwise_or.reduce(differing, axis=1)
-    agreeing = 1 - np.bitwise_count(differing).sum(axis=1, dtype=np.int64) / (BANDS * ROWS_PER_BAND)
+    agreeing = 1 - np.bitwise_count(differing).sum(axis=1, dtype=np.int64) / MINIMA
     chance = 0.5**BITS
     return (agreeing - chance) / (1 - chance)
 
@@ -99,7 +108,7 @@ def _distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 SIGNATURE_SCHEMA = "id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         shingles, offsets = _distinct_shingles(batch.column("text"))
         sizes = np.diff(offsets)
@@ -113,7 +122,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(2):
                 sums[i, full] = np.add.reduceat(mix(shingles + np.uint64(i + 1)), starts)
             minima = _minima(shingles, starts)
-            for at, keys, packed in zip(full, band_keys(minima), packed_signatures(minima)):
+            for at, keys, packed in zip(full, band_keys(minima, rows), packed_signatures(minima)):
                 bands[at], signatures[at] = keys, packed.tobytes()
         yield pa.record_batch(
             {
@@ -178,7 +187,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     share a component. An empty table gives an empty result.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = materialize(docs.mapInArrow(_sign, SIGNATURE_SCHEMA), "signatures")
+    rows = band_rows(threshold_percent)
+    signed = materialize(docs.mapInArrow(lambda batches: _sign(batches, rows), SIGNATURE_SCHEMA), "signatures")
 
     # Documents with equal sets are one class, known by its smallest id.
     usable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)

@@ -8,7 +8,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from exchange_analytics.llm.near_duplicates import near_duplicates
+from exchange_analytics.llm.near_duplicates import MINIMA, band_rows, near_duplicates
 from exchange_analytics.llm.word_hashes import shingle_hashes, word_hashes
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -85,3 +85,19 @@ def test_word_hashes_follow_the_words():
     assert words[0] != words[1] != words[2]
     shingles, at = shingle_hashes(words, offsets, 2)
     assert at.tolist() == [0, 1, 1, 1, 3, 4, 5, 6] and shingles[0] == shingles[2] != shingles[3]
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95, 100])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    rows = band_rows(percent)
+    assert (1 - (percent / 100) ** rows) ** (MINIMA // rows) <= 0.001
+
+
+def test_pairs_just_above_the_threshold_are_linked(spark):
+    """Invented pairs of texts with 100 shingles in common of 124, a similarity of 0.806."""
+    rows = []
+    for pair in range(1500):
+        words = [f"p{pair}w{i}" for i in range(104)]
+        rows += [(2 * pair + side, " ".join([*words, *(f"p{pair}s{side}e{i}" for i in range(12))])) for side in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), threshold_percent=80)
+    assert found.where("not kept").count() >= 1490
