@@ -112,6 +112,14 @@ def test_licences_are_found_where_they_lie(spark):
     assert scan_licenses(documents.limit(0)).count() == 0
 
 
+def test_licences_with_shared_wording_are_told_apart(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "AGPL-3.0", "MIT", "ISC", "Apache-2.0"]
+    rows = [(name, f"{PROSE}\n{text}\n{PROSE}", len(text)) for name in names for text in TEMPLATES[name]]
+    documents = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(rows)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license, r.coverage, r.end_char - r.start_char) for r in scan_licenses(documents).collect())
+    assert found == [(i, name, 1.0, length) for i, (name, _, length) in enumerate(rows)]
+
+
 def test_fingerprints_follow_paragraphs(spark):
     one, two, three = PROSE, "Another short one.", "A third, with more words than that."
     texts = [f"{one}\n{two}\n{three}", f"{three}\n\n{one}\n{two}", f"{one}\n{two}", three, "", None, f"{one}\n{one}", one, "x " * 50_000]
