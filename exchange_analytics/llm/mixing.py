@@ -2,8 +2,9 @@
 
 The mix is a row of slots of equally many words. Golden-ratio points, spread
 evenly over [0, 1), pass through the sources' cumulative shares, so every
-stretch of the mix holds each source in close to its share. A source's slots
-take the blocks of its own documents in turn, shuffled and read round as often
+stretch of the mix holds each source in close to its share. Sources that the
+points give fewer slots than their target fills get the missing ones, spread
+over the mix. A source's slots take the blocks of its own documents in turn, shuffled and read round as often
 as its target asks.
 """
 
@@ -78,7 +79,8 @@ def _slots(spark: SparkSession, targets: DataFrame) -> DataFrame:
     point = _fraction(
         _fraction(F.floor(F.col("id") / (1 << 20)) * GOLDEN_STRIDE) + _fraction((F.col("id") % (1 << 20)) * GOLDEN + 0.5)
     )
-    points = spark.range(-int(-words // BLOCK_WORDS)).withColumn("point", point)
+    scheduled = -int(-words // BLOCK_WORDS)
+    points = spark.range(scheduled).withColumn("point", point)
     drawn = points.withColumn("cell", F.floor(F.col("point") * CELLS)).join(bounds, "cell")
     drawn = drawn.where("point >= low and point < high").select(
         F.col("id").alias("slot"), "number", F.floor(F.col("id") / SLOTS_PER_STRETCH).alias("stretch")
@@ -89,7 +91,26 @@ def _slots(spark: SparkSession, targets: DataFrame) -> DataFrame:
     counts = counts.select("number", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     rank = F.row_number().over(Window.partitionBy("number", "stretch").orderBy("slot"))
     ranked = drawn.withColumn("rank", rank).join(counts, ["number", "stretch"])
-    return ranked.select("slot", "number", (F.col("before") + F.col("rank") - 1).alias("block"))
+    ranked = ranked.select("slot", "number", (F.col("before") + F.col("rank") - 1).alias("block"), "stretch")
+    return _with_missing_slots(ranked, drawn.groupBy("number").agg(F.count("*").alias("n")), targets, scheduled)
+
+
+def _with_missing_slots(slots: DataFrame, counts: DataFrame, targets: DataFrame, scheduled: int) -> DataFrame:
+    """Add slots, at the ends of stretches, until every source has one for each block of its target."""
+    stretches = -(-scheduled // SLOTS_PER_STRETCH) or 1
+    had, needed = F.coalesce("n", F.lit(0)), F.ceil(F.ceil("target") / BLOCK_WORDS)
+    missing = targets.where("target > 0").join(counts, "number", "left").where(had < needed)
+    missing = missing.select("number", F.explode(F.sequence(had, needed - 1)).alias("block"))
+    missing = materialize(missing.withColumn("stretch", F.pmod(F.xxhash64("number", "block"), F.lit(stretches))), "mix-missing-slots")
+    # Later stretches move up by what is added before them.
+    added = slots.sparkSession.range(stretches).withColumnRenamed("id", "stretch")
+    added = added.join(missing.groupBy("stretch").agg(F.count("*").alias("n")), "stretch", "left")
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    moved = added.select("stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("moved"))
+    end = F.least((F.col("stretch") + 1) * SLOTS_PER_STRETCH, F.lit(scheduled))
+    rank = F.row_number().over(Window.partitionBy("stretch").orderBy("number", "block"))
+    every = slots.unionByName(missing.withColumn("slot", end + rank - 1)).join(F.broadcast(moved), "stretch")
+    return every.select((F.col("slot") + F.col("moved")).alias("slot"), "number", "block")
 
 
 def _shuffled(documents: DataFrame, targets: DataFrame) -> DataFrame:

@@ -50,6 +50,20 @@ def test_mix_meets_its_targets(spark):
     assert max(slots) < len(slots) + 12
 
 
+def test_small_sources_get_their_targets(spark):
+    """Invented documents: 200 sources of 20 to 400 words beside one of 3 million."""
+    rows = [(i, "w " * (20 + 2 * (i % 191)), f"small{i}") for i in range(200)]
+    rows += [(200 + i, "w " * 3000, "large") for i in range(1000)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    mix = mix_sources(documents)
+    taken = words_taken(mix).collect()
+    assert all(0 <= r.taken - r.target < 1 for r in taken if r.doc_id < 200)
+    assert abs(sum(r.taken for r in taken if r.doc_id >= 200) - next(r.target for r in taken if r.doc_id == 200)) < 1
+    slots = [r.slot for r in mix.where("slot is not null and words > 0").select("slot", "number").distinct().collect()]
+    assert len(slots) == len(set(slots))
+    assert {r.doc_id for r in apply_mix(documents).select("doc_id").collect()} >= set(range(200))
+
+
 def test_mixed_documents_repeat(spark):
     rows = [(i, "w " * 100, "a") for i in range(60)] + [(100 + i, "w " * 100, "b") for i in range(60)]
     mixed = apply_mix(spark.createDataFrame(rows, DOCUMENTS))
