@@ -36,3 +36,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = texts.buffers()[2]
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, np.uint8)
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def ended_text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`text_bytes`, with a line feed after every text, so that no word runs into the next text."""
+    kind = pa.large_string()
+    texts = pc.fill_null(texts.cast(kind), "")
+    return text_bytes(pc.binary_join_element_wise(texts, pa.scalar("\n", kind), pa.scalar("", kind)))
