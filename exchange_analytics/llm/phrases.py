@@ -6,9 +6,12 @@ both phrases that remain without its last and its first word have reached the
 least count, and is then counted in every shard once, whichever comes first. So
 lengths are counted side by side, and rare phrases never.
 
-Which phrases are active is told by a table of fixed size, sent to every task:
-for the hash of a frequent phrase, the scan from which it counts. Two phrases
-may share a cell; then more is counted than need be, and never less.
+Which phrases are active is told by tables of fixed size, one per length, sent to
+every task: for the hash of a frequent phrase, the scan from which it counts. Two
+phrases may share a cell; then more is counted than need be, and never less.
+
+Counts leave a task as arrays, dealt to buckets by the phrases' hashes. Buckets
+grow in number with the corpus, not in size.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,9 +31,12 @@ from exchange_analytics.llm.staging import materialize
 from exchange_analytics.llm.word_hashes import hash_spans, mix
 from exchange_analytics.session import new_workspace
 
-SHARDS = 3
-CELLS = 1 << 24
+SHARDS = 2
+CELLS = 1 << 23
 NEVER = 255
+# Bytes of text whose phrases are counted before they leave the task, and whose phrases make up a bucket.
+SLICE_BYTES = 16_000_000
+BUCKET_BYTES = 8_000_000
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -39,71 +46,111 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
-FOUND = "lang string, phrase string, words int, key long, n long"
+# Phrases of one language, length and bucket: the low half of their hashes, their frequencies, and
+# themselves, each before a line feed.
+COUNTED = "lang string, words int, bucket int, tags binary, counts binary, total long, phrases binary"
 
 
-def _language_hash(lang: str) -> int:
-    return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
+def _cells(tags: np.ndarray, cells: int) -> np.ndarray:
+    return tags.astype(np.uint32) & np.uint32(cells - 1)
 
 
-def _phrases(batch: pa.RecordBatch, active_from: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Phrases of one batch that count in this scan and did not in the shard's last one, with their frequency."""
-    raw, text_at = ended_text_bytes(batch.column("text"))
+def _phrases(lang: str, texts: pa.Array, active_from: np.ndarray, scan: int, shards: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Phrases of texts in one language that count in this scan and did not in the shard's last one."""
+    raw, _ = ended_text_bytes(texts)
     edges = np.flatnonzero(np.diff(~_BETWEEN[raw], prepend=False, append=False))
     start, end = edges[::2], edges[1::2]
-    if not len(start):
-        return
-    piece = np.cumsum(_ENDS[raw], dtype=np.int64)[start]
-    langs = batch.column("lang").dictionary_encode()
-    lang_of_word = np.repeat(langs.indices.to_numpy(), np.diff(np.searchsorted(start, text_at)))
-    seeds = np.array([_language_hash(lang) for lang in langs.dictionary.to_pylist()], np.uint64)
-    words = mix(hash_spans(raw, start, end) ^ seeds[lang_of_word])
+    piece = np.cumsum(_ENDS[raw], dtype=np.int32)[start]
+    seed = np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()))
+    words = mix(hash_spans(raw, start, end) ^ seed)
     # All words in small letters, each with one space behind it.
-    inside = ~_BETWEEN[raw]
-    inside[end] = True
     spelled = _LOWER[raw]
     spelled[end] = 32
+    inside = ~_BETWEEN[raw]
+    inside[end] = True
     spelled = spelled[inside]
     at = np.concatenate([[0], np.cumsum(end - start + 1)])
 
     keys, since = words, np.zeros(len(words), np.uint8)
-    for size in range(1, longest + 1):
+    for size in range(1, min(len(active_from) + 1, len(words)) + 1):
         if size > 1:
             # A phrase counts from when both of its shorter ones do.
-            shorter = np.where(since == NEVER, np.uint8(NEVER), active_from[(keys & np.uint64(len(active_from) - 1)).astype(np.int64)])
+            shorter = np.maximum(since, active_from[size - 2][_cells(keys, active_from.shape[1])])
             since = np.maximum(shorter[:-1], shorter[1:])
             keys = mix(keys[:-1] * _STEP + words[size - 1 :])
             since[piece[: len(since)] != piece[size - 1 :]] = NEVER
-        counting = np.flatnonzero((since <= scan) & (since.astype(np.int64) > scan - shards))
+        counting = np.flatnonzero((since <= scan) & (since.astype(np.int16) > scan - shards))
         found, first, n = np.unique(keys[counting], return_index=True, return_counts=True)
         first = counting[first]
-        lengths = at[first + size] - 1 - at[first]
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        taken = np.repeat(at[first] - offsets[:-1], lengths) + np.arange(offsets[-1])
-        text = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(spelled[taken]))
-        yield pa.record_batch(
-            {
-                "lang": langs.dictionary.take(pa.array(lang_of_word[first])),
-                "phrase": text.cast(pa.string()),
-                "words": pa.array(np.full(len(first), size, np.int32)),
-                "key": pa.array(found.view(np.int64)),
-                "n": pa.array(n, pa.int64()),
-            }
-        )
-        if len(keys) < 2:
-            return
-
-
-def _activate(active_from: np.ndarray, frequent: DataFrame, scan: int) -> None:
-    """Mark the cells of frequent phrases that have none yet; what comes to the driver is as large as the table at most."""
-    cell = F.col("key").bitwiseAND(F.lit(len(active_from) - 1))
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), cell.bitwiseAND(F.lit(63)).cast("int"))
-    rows = frequent.groupBy(F.shiftright(cell, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+        lengths = at[first + size] - at[first]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        text = spelled[np.repeat(at[first] - ends[:-1], lengths) + np.arange(ends[-1])]
+        text[ends[1:] - 1] = 10
+        # Hashes ascend, so a bucket is a run of them.
+        bounds = np.searchsorted(found, np.array([(b << 64) // buckets for b in range(buckets)], np.uint64))
+        runs = [(b, low, high) for b, (low, high) in enumerate(zip(bounds.tolist(), [*bounds[1:].tolist(), len(found)])) if low < high]
+        tags, n = found.astype("<u4"), n.astype("<u4")
+        rows = [
+            (lang, size, b, tags[i:j].tobytes(), n[i:j].tobytes(), int(n[i:j].sum(dtype=np.int64)), text[ends[i] : ends[j]].tobytes())
+            for b, i, j in runs
+        ]
+        if rows:
+            types = [pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
+            names = [field.split()[0] for field in COUNTED.split(", ")]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4")
+
+
+def _frequent_cells(least: int, cells: int):
+    """Cells of the phrases of one length and bucket that have reached the least count."""
+
+    def find(group: pa.Table) -> pa.Table:
+        tags, counts = _numbers(group["tags"]), _numbers(group["counts"])
+        order = np.argsort(tags)
+        tags = tags[order]
+        first = np.flatnonzero(np.diff(tags.astype(np.int64), prepend=-1))
+        often = np.add.reduceat(counts[order].astype(np.int64), first) >= least
+        found = np.unique(_cells(tags[first[often]], cells)).astype(np.int64)
+        return pa.table({"words": pa.array(np.full(len(found), group["words"][0].as_py(), np.int32)), "cell": found})
+
+    return find
+
+
+def _frequent_phrases(least: int, active_from: np.ndarray):
+    """Phrases of one length and bucket with their exact totals, if these reach the least count."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                phrases = pc.split_pattern(pa.array([row["phrases"][:-1].decode()], pa.large_string()), "\n").flatten()
+                counts = np.frombuffer(row["counts"], "<u4").astype(np.int64)
+                if row["words"] <= len(active_from):
+                    cells = _cells(np.frombuffer(row["tags"], "<u4"), active_from.shape[1])
+                    often = pa.array(active_from[row["words"] - 1][cells] != NEVER)
+                    phrases, counts = phrases.filter(often), pa.array(counts).filter(often)
+                n = len(phrases)
+                columns = [pa.array([row["lang"]] * n, pa.string()), phrases.cast(pa.string()), pa.array([row["words"]] * n, pa.int32())]
+                yield pa.record_batch([*columns, pa.array(counts, pa.int64())], names=["lang", "phrase", "words", "n"])
+
+    return keep
+
+
+def _activate(active_from: np.ndarray, frequent: DataFrame, scan: int) -> bool:
+    """Mark the cells of frequent phrases that have none yet; true if there are any.
+
+    What comes to the driver is at most a bit per cell.
+    """
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("cell").bitwiseAND(F.lit(63)).cast("int"))
+    rows = frequent.groupBy("words", F.shiftright("cell", 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
     bits = rows.column("bits").to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8)
-    found = np.unpackbits(bits, axis=1, bitorder="little").astype(bool)
-    cells = rows.column("at").to_numpy()[:, None] * 64 + np.arange(64)
-    cells = cells[found]
-    active_from[cells[active_from[cells] == NEVER]] = scan
+    row, bit = np.nonzero(np.unpackbits(bits, axis=1, bitorder="little"))
+    place = rows.column("words").to_numpy()[row] - 1, rows.column("at").to_numpy()[row] * 64 + bit
+    new = active_from[place] == NEVER
+    active_from[place[0][new], place[1][new]] = scan
+    return bool(new.any())
 
 
 def phrase_counts(
@@ -125,31 +172,39 @@ def phrase_counts(
     lang, text = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.col(text_col).cast("string")
     folder = new_workspace(spark, "phrase-shards")
     docs = documents.select(lang.alias("lang"), text.alias("text")).where("text <> ''")
-    docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")).write.partitionBy("shard").parquet(folder)
+    sharded = docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int"))
+    sharded.write.partitionBy("shard").option("compression", "zstd").parquet(folder)
     sharded = spark.read.schema("lang string, text string, shard int").parquet(folder)
+    buckets = (sharded.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
 
-    active_from = np.full(cells, NEVER, np.uint8)
-    counted = spark.createDataFrame([], FOUND)
+    active_from = np.full((longest - 1, cells), NEVER, np.uint8)
+    counted = spark.createDataFrame([], COUNTED)
     scan, last_change = 0, 0
     # Every phrase has counted in all shards once none became active for a full round.
     while scan < last_change + shards:
 
         def count(batches: Iterator[pa.RecordBatch], scan: int = scan) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, "text"):
-                yield from _phrases(batch, active_from, scan, shards, longest)
+            for batch in text_slices(batches, "text", SLICE_BYTES):
+                for lang in batch.column("lang").unique():
+                    texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
+                    yield from _phrases(lang.as_py(), texts, active_from, scan, shards, buckets)
 
         shard = sharded.where(F.col("shard") == scan % shards).select("lang", "text")
-        found = materialize(shard.mapInArrow(count, FOUND), "phrase-counts")
+        found = materialize(shard.mapInArrow(count, COUNTED), "phrase-counts")
         counted = counted.unionByName(found)
         scan += 1
-        if not found.where(F.col("words") < longest).isEmpty():
-            before = np.count_nonzero(active_from != NEVER)
-            shorter = counted.where(F.col("words") < longest).groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
-            _activate(active_from, shorter.where(F.col("n") >= least), scan)
-            if np.count_nonzero(active_from != NEVER) > before:
+        # Phrases of a length that all shards have counted cannot become frequent any more.
+        open_lengths = (F.col("words") < longest) & (F.col("words") * shards >= scan)
+        if not found.where(open_lengths).isEmpty():
+            arrays = counted.where(open_lengths).select("words", "bucket", "tags", "counts")
+            frequent = arrays.groupBy("words", "bucket").applyInArrow(_frequent_cells(least, cells), "words int, cell long")
+            if _activate(active_from, frequent, scan):
                 last_change = scan
-    totals = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return materialize(totals, "frequent-phrases"), counted.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = counted.select("lang", "words", "tags", "counts", "phrases").mapInArrow(
+        _frequent_phrases(least, active_from), "lang string, phrase string, words int, n long"
+    )
+    totals = totals.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return materialize(totals, "frequent-phrases"), counted.where("words = 1").groupBy("lang").agg(F.sum("total").alias("n"))
 
 
 def _part(first: Column | int, size: Column | int) -> Column:

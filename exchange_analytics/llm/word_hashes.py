@@ -62,12 +62,24 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return raw, offsets, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets)
 
 
-def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes between each start and end."""
-    power, inverse = _powers_up_to(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_VALUE[raw] * power[: len(raw)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start])
+def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray, piece: int = 1 << 20) -> np.ndarray:
+    """A 64-bit hash of the bytes between each start and end; the spans ascend and do not overlap.
+
+    The bytes are taken in pieces, so that a long text needs little more room than a short one.
+    """
+    hashes = np.empty(len(start), np.uint64)
+    first = 0
+    while first < len(start):
+        base = int(start[first])
+        last = max(first + 1, int(np.searchsorted(end, base + piece, side="right")))
+        part = raw[base : int(end[last - 1])]
+        power, inverse = _powers_up_to(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_VALUE[part] * power[: len(part)], out=sums[1:])
+        low = start[first:last] - base
+        hashes[first:last] = mix((sums[end[first:last] - base] - sums[low]) * inverse[low])
+        first = last
+    return hashes
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
