@@ -17,7 +17,9 @@ grow in number with the corpus, not in size.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from pyspark.sql.window import Window
 from exchange_analytics.llm.batches import ended_text_bytes, text_slices
 from exchange_analytics.llm.staging import materialize
 from exchange_analytics.llm.word_hashes import hash_spans, mix
+from exchange_analytics.plans.storage import remove_own_folder
 from exchange_analytics.session import new_workspace
 
 SHARDS = 2
@@ -119,25 +122,52 @@ def _frequent_cells(least: int, cells: int):
     return find
 
 
-def _frequent_phrases(least: int, active_from: np.ndarray):
-    """Phrases of one length and bucket with their exact totals, if these reach the least count."""
+def _packed(active_from: np.ndarray) -> bytes:
+    """The tables as they are sent to tasks: most cells are alike, so they take little room."""
+    return zlib.compress(active_from.tobytes(), 1)
+
+
+def _unpacked(packed: bytes, lengths: int) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(lengths, -1)
+
+
+def _without_rare(packed: bytes, longest: int):
+    """Arrays of counted phrases, less those whose cells tell that they are rare."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = _unpacked(packed, longest)
         for batch in batches:
-            for row in batch.to_pylist():
-                phrases = pc.split_pattern(pa.array([row["phrases"][:-1].decode()], pa.large_string()), "\n").flatten()
-                counts = np.frombuffer(row["counts"], "<u4").astype(np.int64)
-                if row["words"] <= len(active_from):
-                    cells = _cells(np.frombuffer(row["tags"], "<u4"), active_from.shape[1])
-                    often = pa.array(active_from[row["words"] - 1][cells] != NEVER)
-                    phrases, counts = phrases.filter(often), pa.array(counts).filter(often)
-                n = len(phrases)
-                columns = [pa.array([row["lang"]] * n, pa.string()), phrases.cast(pa.string()), pa.array([row["words"]] * n, pa.int32())]
-                yield pa.record_batch([*columns, pa.array(counts, pa.int64())], names=["lang", "phrase", "words", "n"])
+            phrases, counts = [], []
+            for words, tags, n, spelled in zip(*(batch.column(c).to_pylist() for c in ("words", "tags", "counts", "phrases"))):
+                often = frequent[words - 1][_cells(np.frombuffer(tags, "<u4"), frequent.shape[1])] != NEVER
+                spelled = np.frombuffer(spelled, np.uint8)
+                ends = np.flatnonzero(spelled == 10) + 1
+                phrases.append(spelled[np.repeat(often, np.diff(ends, prepend=0))].tobytes())
+                counts.append(np.frombuffer(n, "<u4")[often].tobytes())
+            columns = [batch.column(c) for c in ("lang", "words", "bucket")]
+            columns += [pa.array(counts, pa.binary()), pa.array(phrases, pa.binary())]
+            yield pa.record_batch(columns, names=["lang", "words", "bucket", "counts", "phrases"])
 
     return keep
 
 
+def _totals(least: int):
+    """Frequent phrases of one bucket with their exact totals."""
+
+    def add(group: pa.Table) -> pa.Table:
+        counts = _numbers(group["counts"]).astype(np.int64)
+        spelled = pa.array([b"".join(group["phrases"].to_pylist())[:-1]], pa.large_binary()).cast(pa.large_string())
+        phrases = pc.split_pattern(spelled, "\n").flatten()[: len(counts)]
+        sizes = pc.binary_length(group["counts"]).to_numpy() // 4
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        found = pa.table({"lang": group["lang"].take(rows), "phrase": phrases, "words": group["words"].take(rows), "n": counts})
+        found = found.group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
+        found = found.filter(pc.greater_equal(found["n_sum"], least)).rename_columns(["lang", "phrase", "words", "n"])
+        return found.cast(pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())]))
+
+    return add
+
+
 def _activate(active_from: np.ndarray, frequent: DataFrame, scan: int) -> bool:
     """Mark the cells of frequent phrases that have none yet; true if there are any.
 
@@ -177,33 +207,41 @@ def phrase_counts(
     sharded = spark.read.schema("lang string, text string, shard int").parquet(folder)
     buckets = (sharded.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
 
-    active_from = np.full((longest - 1, cells), NEVER, np.uint8)
-    counted = spark.createDataFrame([], COUNTED)
+    active_from = np.full((longest, cells), NEVER, np.uint8)
+    tables = [spark.createDataFrame([], COUNTED)]
+
+    def activate(lengths: Column) -> bool:
+        """Let phrases count that rest on phrases of these lengths; true if there are new ones."""
+        arrays = reduce(DataFrame.unionByName, tables).where(lengths).select("words", "bucket", "tags", "counts")
+        frequent = arrays.groupBy("words", "bucket").applyInArrow(_frequent_cells(least, cells), "words int, cell long")
+        return _activate(active_from, frequent, len(tables) - 1)
+
     scan, last_change = 0, 0
     # Every phrase has counted in all shards once none became active for a full round.
     while scan < last_change + shards:
 
-        def count(batches: Iterator[pa.RecordBatch], scan: int = scan) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], scan: int = scan, packed: bytes = _packed(active_from)) -> Iterator[pa.RecordBatch]:
+            known = _unpacked(packed, longest)[:-1]
             for batch in text_slices(batches, "text", SLICE_BYTES):
                 for lang in batch.column("lang").unique():
                     texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-                    yield from _phrases(lang.as_py(), texts, active_from, scan, shards, buckets)
+                    yield from _phrases(lang.as_py(), texts, known, scan, shards, buckets)
 
         shard = sharded.where(F.col("shard") == scan % shards).select("lang", "text")
-        found = materialize(shard.mapInArrow(count, COUNTED), "phrase-counts")
-        counted = counted.unionByName(found)
+        tables.append(materialize(shard.mapInArrow(count, COUNTED), "phrase-counts"))
         scan += 1
         # Phrases of a length that all shards have counted cannot become frequent any more.
         open_lengths = (F.col("words") < longest) & (F.col("words") * shards >= scan)
-        if not found.where(open_lengths).isEmpty():
-            arrays = counted.where(open_lengths).select("words", "bucket", "tags", "counts")
-            frequent = arrays.groupBy("words", "bucket").applyInArrow(_frequent_cells(least, cells), "words int, cell long")
-            if _activate(active_from, frequent, scan):
-                last_change = scan
-    totals = counted.select("lang", "words", "tags", "counts", "phrases").mapInArrow(
-        _frequent_phrases(least, active_from), "lang string, phrase string, words int, n long"
+        if not tables[-1].where(open_lengths).isEmpty() and activate(open_lengths):
+            last_change = scan
+    activate(F.col("words") == longest)
+    remove_own_folder(spark, folder)
+
+    counted = reduce(DataFrame.unionByName, tables)
+    arrays = counted.select("lang", "words", "bucket", "tags", "counts", "phrases").mapInArrow(
+        _without_rare(_packed(active_from), longest), "lang string, words int, bucket int, counts binary, phrases binary"
     )
-    totals = totals.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    totals = arrays.groupBy("words", "bucket").applyInArrow(_totals(least), "lang string, phrase string, words int, n long")
     return materialize(totals, "frequent-phrases"), counted.where("words = 1").groupBy("lang").agg(F.sum("total").alias("n"))
 
 
@@ -259,6 +297,10 @@ def collocations(
 def top_collocations(spark: SparkSession, tables_dir: str, most: int = 2000) -> DataFrame:
     """The best-scored collocations of each language in ``documents``."""
     found = collocations(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # The best of each part of a language first, so that no task sorts all its phrases.
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    best = found.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= most)
+    whole = Window.partitionBy("lang").orderBy(*order)
+    ranked = best.withColumn("rank", F.row_number().over(whole).cast("long")).where(F.col("rank") <= most)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
