@@ -1,17 +1,22 @@
-"""Writing warehouse tables: day-partitioned Parquet, replaced partition by partition.
-
-Facts are stored as ``<path>/event_date=<yyyy-MM-dd>/part-*.parquet``. A
-refresh writes the new content of the days it touches beside the table first,
-notes in the table's journal that it is complete, and then swaps those days in
-with Spark's dynamic partition overwrite. A run that fails before the note
-leaves the previous table; one that fails during the swap is finished by the
-next read or refresh, from the complete copy.
+"""Warehouse tables: partitioned Parquet whose versions replace each other in one step.
+
+A table's rows lie in ``<path>/run=<id>/<partition>/``, where each run of a job
+writes a folder of its own and nothing is written there twice. A small file in
+``<path>/_versions/`` lists the partition folders that make up the table, and the
+newest such file counts. A refresh writes the partitions it changes, then a list
+that names them beside the unchanged ones. Readers see the table before or after
+it, never between, and write nothing; a run that fails leaves the table as it was.
+
+Folders that no list names any more stay until :func:`superseded_runs` of them are
+removed by whoever keeps the store. One refresh at a time may write a table.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
 
@@ -25,13 +30,7 @@ from exchange_analytics.sources.tables import path_exists
 
 DAY_PARTITION = "event_date"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Replacements of partitions, one folder each; readers of the table skip it.
-JOURNAL = "_replacements"
-NOTE = "partition string, emptied array<string>"
-
-# Entries written by this process, whose copies it may remove once they are in place.
-_own_entries: set[str] = set()
+VERSIONS = "_versions"
 
 
 class _Folder(NamedTuple):
@@ -89,128 +88,134 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
             raise OSError(f"cannot move {status.getPath()} to {moved}")
 
 
-def has_rows(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    """True when ``path`` holds a table with at least one row."""
-    finish_replacements(spark, path)
-    if not data_files(spark, path, first_only=True):
-        return False
-    return not spark.read.schema(schema).parquet(path).isEmpty()
+def subfolders(spark: SparkSession, path: str) -> list[_Folder]:
+    """Folders directly under ``path``; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [_Folder(str(f.getPath().getName()), str(f.getPath())) for f in fs.listStatus(p) if f.isDirectory()]
 
 
-# Tables ---------------------------------------------------------------------
+# Versions -------------------------------------------------------------------
 
 
-def with_day_partition(df: DataFrame, ts_col: str) -> DataFrame:
-    return df.withColumn(DAY_PARTITION, utc_day(ts_col))
+@dataclass
+class Version:
+    """What a table consists of: partition folders, and runs of its index from keys to days."""
 
+    number: int = 0
+    partitions: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
 
-def write_table(df: DataFrame, path: str, day_from: str | None = None, mode: str = "overwrite") -> None:
-    """Write a table, partitioned by the UTC day of ``day_from`` when given.
+    def folders(self, names: Iterable[str] | None = None) -> list[str]:
+        """The folders of all partitions, or of the named ones that the table holds."""
+        wanted = None if names is None else set(names)
+        return [folder for folder in self.partitions if wanted is None or folder.rsplit("/", 1)[-1] in wanted]
 
-    Rows are rebalanced on the day: adaptive execution keeps a day's rows
-    together, splits a day larger than the advisory partition size across
-    several tasks and packs small days together, so files stay few and
-    bounded in size without a sampling pass.
-    """
-    if day_from is None:
-        df.write.mode(mode).parquet(path)
-        return
-    parted = with_day_partition(df, day_from)
-    (
-        parted.hint("rebalance", DAY_PARTITION)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(DAY_PARTITION)
-        .parquet(path)
-    )
 
+def current_version(spark: SparkSession, path: str) -> Version:
+    """The newest version of the table at ``path``; version 0, without partitions, if it has none."""
+    fs, folder = _fs_path(spark, f"{path}/{VERSIONS}")
+    if not fs.exists(folder):
+        return Version()
+    names = [str(f.getPath().getName()) for f in fs.listStatus(folder)]
+    newest = max((name for name in names if name.isdigit()), default=None)
+    if newest is None:
+        return Version()
+    stream = fs.open(_fs_path(spark, f"{path}/{VERSIONS}/{newest}")[1])
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return Version(int(newest), **json.loads(text))
 
-def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a written table with its declared columns (partition column dropped)."""
-    finish_replacements(spark, path)
-    return conform(spark.read.parquet(path), schema, path)
 
+def publish(spark: SparkSession, path: str, before: Version, partitions: list[str], keys: list[str]) -> None:
+    """Make the given folders the table, if it is still as it was ``before``."""
+    text = json.dumps({"partitions": sorted(partitions), "keys": keys}, indent=0)
+    fs, draft = _fs_path(spark, f"{path}/{VERSIONS}/.{uuid.uuid4().hex}")
+    target = _fs_path(spark, f"{path}/{VERSIONS}/{before.number + 1:012d}")[1]
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"{path} was written by another job; run this one again")
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A day-partitioned table with its partition column, typed."""
-    finish_replacements(spark, path)
-    full = T.StructType(schema.fields + [T.StructField(DAY_PARTITION, T.DateType(), True)])
-    return spark.read.schema(full).parquet(path)
 
+def superseded_runs(spark: SparkSession, path: str) -> list[str]:
+    """Folders of earlier versions that the table no longer uses; readers that began before may still."""
+    now = current_version(spark, path)
+    used = {folder.split("/", 1)[0] for folder in [*now.partitions, *now.keys]}
+    return [f.path for f in subfolders(spark, path) if f.name.startswith(("run=", "keys=")) and f.name not in used]
+
+
+# Tables ---------------------------------------------------------------------
 
-def read_days(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[date]) -> DataFrame:
-    """The given days of a day-partitioned table, opening only their folders."""
-    finish_replacements(spark, path)
-    held = [folder for folder in (partition_folder(path, day) for day in days) if path_exists(spark, folder)]
-    return spark.read.schema(schema).parquet(*held) if held else spark.createDataFrame([], schema)
 
+def with_day_partition(df: DataFrame, ts_col: str) -> DataFrame:
+    return df.withColumn(DAY_PARTITION, utc_day(ts_col))
 
-def day_filter(days: Iterable[date | None]) -> F.Column:
-    """Predicate on the partition column selecting the given days (None = NULL day)."""
-    days = list(days)
-    real = [d for d in days if d is not None]
-    cond = F.col(DAY_PARTITION).isin(real) if real else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(DAY_PARTITION).isNull()
-    return cond
 
+def day_name(day: date | None) -> str:
+    """Folder name of a day partition."""
+    return f"{DAY_PARTITION}={NULL_PARTITION if day is None else day.isoformat()}"
 
-def partition_folder(path: str, day: date | None) -> str:
-    return f"{path}/{DAY_PARTITION}={NULL_PARTITION if day is None else day.isoformat()}"
 
+def write_run(df: DataFrame, path: str, partition: str | None) -> list[str]:
+    """Write rows into new partition folders of ``path`` and return them; the table does not change yet.
 
-def replace_days(spark: SparkSession, content: DataFrame, path: str, days: Iterable[date | None]) -> None:
-    """Make the listed day partitions of ``path`` hold exactly ``content``.
+    Without a partition column there is one folder.
 
-    ``content`` carries the partition column and only rows of the listed days.
-    A listed day left with no rows is emptied; other days are not touched.
+    Rows are rebalanced on the partition: adaptive execution splits a large one
+    across several tasks and packs small ones together, so files stay few and
+    bounded in size without a sampling pass.
     """
-    replace_partitions(spark, content, path, DAY_PARTITION, [partition_folder(path, day) for day in days])
+    run = f"run={uuid.uuid4().hex}"
+    if partition is None:
+        df.write.parquet(f"{path}/{run}")
+        return [run]
+    df.hint("rebalance", partition).write.partitionBy(partition).parquet(f"{path}/{run}")
+    return [f"{run}/{f.name}" for f in subfolders(df.sparkSession, f"{path}/{run}") if "=" in f.name]
 
 
-def replace_partitions(spark: SparkSession, content: DataFrame, path: str, partition: str, folders: Iterable[str] = ()) -> None:
-    """Swap in the partitions that ``content`` holds, and empty the listed ``folders`` it does not."""
-    name = uuid.uuid4().hex
-    _own_entries.add(name)
-    entry = f"{path}/{JOURNAL}/{name}"
-    content.hint("rebalance", partition).write.partitionBy(partition).parquet(f"{entry}/rows")
-    names = [folder.rsplit("/", 1)[-1] for folder in folders]
-    filled = {f.name for f in subfolders(spark, f"{entry}/rows")}
-    # The note is written in one step, once the copy above is complete.
-    note = spark.createDataFrame([(partition, [n for n in names if n not in filled])], NOTE)
-    note.coalesce(1).write.json(f"{entry}/complete")
-    finish_replacements(spark, path)
+def write_table(df: DataFrame, path: str, day_from: str | None = None) -> None:
+    """Replace a whole table, partitioned by the UTC day of ``day_from`` when given."""
+    if day_from is None:
+        replace_table(df, path, None)
+    else:
+        replace_table(with_day_partition(df, day_from), path, DAY_PARTITION)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[_Folder]:
-    """Folders directly under ``path``; none if it does not exist."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [_Folder(str(f.getPath().getName()), str(f.getPath())) for f in fs.listStatus(p) if f.isDirectory()]
+def replace_table(df: DataFrame, path: str, partition: str | None) -> None:
+    """Replace a whole table, partitioned by the column ``partition`` when given."""
+    spark = df.sparkSession
+    before = current_version(spark, path)
+    publish(spark, path, before, write_run(df, path, partition), [])
 
 
-def finish_replacements(spark: SparkSession, path: str) -> None:
-    """Swap in every replacement that is noted as complete and not yet as done."""
-    for entry in subfolders(spark, f"{path}/{JOURNAL}"):
-        if not path_exists(spark, f"{entry.path}/complete/_SUCCESS") or path_exists(spark, f"{entry.path}/done"):
-            continue
-        partition, emptied = spark.read.schema(NOTE).json(f"{entry.path}/complete").first()
-        staged_path = f"{entry.path}/rows"
-        if subfolders(spark, staged_path):
-            staged = spark.read.parquet(staged_path)
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition)
-                .parquet(path)
-            )
-        for name in emptied:
-            folder = f"{path}/{name}"
-            if path_exists(spark, folder):
-                fields = [f for f in spark.read.parquet(folder).schema.fields if f.name != partition]
-                spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(folder)
-        fs, done = _fs_path(spark, f"{entry.path}/done")
-        fs.create(done).close()
-        if entry.path.rsplit("/", 1)[-1] in _own_entries:
-            remove_own_folder(spark, staged_path)
+def read_folders(spark: SparkSession, path: str, folders: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of some of a table's folders; columns of the schema that are not in the files come from their names."""
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{folder}" for folder in folders])
+    return rows.select(*schema.names)
+
+
+def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A written table with its declared columns."""
+    return conform(read_folders(spark, path, current_version(spark, path).folders(), schema), schema, path)
+
+
+def with_day(schema: T.StructType) -> T.StructType:
+    """The schema of a day-partitioned table with its partition column."""
+    return T.StructType([*schema.fields, T.StructField(DAY_PARTITION, T.DateType(), True)])
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[date | None]) -> DataFrame:
+    """The given days of a day-partitioned table, opening only their folders."""
+    return read_folders(spark, path, current_version(spark, path).folders(map(day_name, days)), schema)
+
+
+def has_rows(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """True when ``path`` holds a table with at least one row."""
+    return not read_back(spark, path, schema).isEmpty()

@@ -4,9 +4,10 @@ A refresh reads the source rows of the window ``[pivot - offset, pivot)``,
 reduces them to one row per key, and merges them into the stored fact:
 stored rows whose key is not in the window are kept as they are, matched
 keys take each non-NULL incoming value, new keys are inserted, nothing is
-deleted. Only the day partitions holding a matched or an incoming row are
-rewritten (through a staging folder); every other file stays untouched.
-Repeating a refresh with the same stamp changes nothing.
+deleted. Only the day partitions holding a matched or an incoming row are opened
+and written anew; every other file stays as it is. An index from keys to days,
+kept with each fact, tells where the keys lie. Repeating a refresh with the same
+stamp changes nothing.
 
 The user dimension is merged by widening: first times only move earlier and
 last times only later.
@@ -14,6 +15,7 @@ last times only later.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 
@@ -29,17 +31,20 @@ from exchange_analytics.plans import defaults
 from exchange_analytics.plans.facts import activity_fact, activity_rows, load_sources, transactions_fact, user_dimension
 from exchange_analytics.plans.storage import (
     DAY_PARTITION,
+    current_version,
     data_files,
-    day_filter,
+    day_name,
     has_rows,
     path_exists,
+    publish,
     read_back,
     read_days,
-    read_partitioned,
+    read_folders,
     remove_own_folder,
-    replace_days,
-    replace_partitions,
+    replace_table,
+    with_day,
     with_day_partition,
+    write_run,
     write_table,
 )
 from exchange_analytics.session import new_workspace
@@ -53,8 +58,7 @@ ACTIVITY_ORDER = ["event_tstamp", "event_status", "user_id"]
 FIRST_COLUMNS = ["first_login_tstamp", "first_deposit_tstamp", "first_withdrawal_tstamp"]
 LAST_COLUMNS = ["last_login_tstamp", "last_deposit_tstamp", "last_withdrawal_tstamp"]
 
-# The dimension is stored in hash buckets of user_id so that a refresh swaps
-# whole bucket folders through Spark's dynamic partition overwrite.
+# The dimension is stored in hash buckets of user_id.
 DIM_BUCKET = "user_bucket"
 DIM_BUCKETS = 16
 
@@ -72,6 +76,27 @@ def _window_days(start: datetime, pivot: datetime) -> list[date]:
     return days
 
 
+# Runs of a fact's index before they are merged into one.
+MOST_KEY_RUNS = 60
+KEY_DAYS = T.StructType([T.StructField("key", T.LongType()), T.StructField(DAY_PARTITION, T.DateType())])
+
+
+def _key_days(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias("key"), DAY_PARTITION)
+
+
+def _write_keys(entries: DataFrame, path: str) -> str:
+    """Add a run of ``(hash of the key, day)`` to a fact's index; each run is sorted, so that few keys open few row groups."""
+    run = f"keys={uuid.uuid4().hex}"
+    entries.sortWithinPartitions("key").write.parquet(f"{path}/{run}")
+    return run
+
+
+def _days(rows: DataFrame) -> list[date | None]:
+    """The distinct days of the rows: at most one per day of the calendar."""
+    return sorted((r[0] for r in rows.select(DAY_PARTITION).distinct().collect()), key=lambda d: (d is None, d))
+
+
 def refresh_fact(
     spark: SparkSession,
     source: DataFrame,
@@ -87,14 +112,14 @@ def refresh_fact(
     """Upsert the windowed ``source`` (fact-shaped, stamped) into the fact at ``target_path``.
 
     An empty or missing target is a first load of every source row. Incoming
-    keys are looked up across all stored days, since an event's time may move.
-    Where the target repeats a key, its latest row is merged and the others go.
-    Returns the day partitions rewritten.
+    keys are looked up across all stored days, since an event's time may move:
+    the fact's index names the days that may hold them, and only those are
+    opened. It is built from the fact when a refresh first needs it, and grows by
+    the keys that are new on their day. Where the target repeats a key, its
+    latest row is merged and the others go. Returns the day partitions rewritten.
     """
-    stored = None
-    if data_files(spark, target_path, first_only=True):
-        stored = read_partitioned(spark, target_path, schema)
-    if stored is None or stored.isEmpty():
+    before = current_version(spark, target_path)
+    if not has_rows(spark, target_path, schema):
         write_table(source, target_path, "event_tstamp")
         return []
     incoming_path = f"{work_dir}/incoming"
@@ -102,22 +127,36 @@ def refresh_fact(
     keyed = source.where(in_window("event_tstamp", start, pivot))
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
-    latest_per_key(keyed, keys, order).write.mode("overwrite").parquet(incoming_path)
+    with_day_partition(latest_per_key(keyed, keys, order), "event_tstamp").write.mode("overwrite").parquet(incoming_path)
     incoming = spark.read.parquet(incoming_path)
     incoming_keys = incoming.select(*keys)
 
-    held = stored.select(*keys, DAY_PARTITION).join(incoming_keys, keys, "left_semi").select(DAY_PARTITION)
-    days = incoming.select(utc_day("event_tstamp").alias(DAY_PARTITION)).unionByName(held)
-    touched = sorted({r[0] for r in days.distinct().collect()}, key=lambda d: (d is None, d))
+    def stored(days: list[date | None] | None = None) -> DataFrame:
+        names = None if days is None else map(day_name, days)
+        return read_folders(spark, target_path, before.folders(names), with_day(schema))
+
+    index_runs = before.keys or [_write_keys(_key_days(stored(), keys), target_path)]
+    index = spark.read.schema(KEY_DAYS).parquet(*[f"{target_path}/{run}" for run in index_runs])
+    arriving = _key_days(incoming, keys)
+    candidates = _days(index.join(arriving.select("key"), "key", "left_semi"))
+    held = stored(candidates).join(incoming_keys, keys, "left_semi")
+    touched = _days(incoming.select(DAY_PARTITION).unionByName(held.select(DAY_PARTITION)))
     if not touched:
         return []
 
-    affected = stored.where(day_filter(touched))
-    matched = latest_per_key(affected.join(incoming_keys, keys, "left_semi"), keys, order)
-    merged = with_day_partition(upsert_coalesce(matched, incoming, keys, "created_at", F.lit(stamp)), "event_tstamp")
+    affected = stored(touched)
+    matched = latest_per_key(affected.join(incoming_keys, keys, "left_semi"), keys, order).drop(DAY_PARTITION)
+    merged = upsert_coalesce(matched, incoming.drop(DAY_PARTITION), keys, "created_at", F.lit(stamp))
     kept = affected.join(incoming_keys, keys, "left_anti")
-    content = kept.unionByName(merged.select(*kept.columns))
-    replace_days(spark, content, target_path, touched)
+    content = kept.unionByName(with_day_partition(merged, "event_tstamp").select(*kept.columns))
+    written = write_run(content, target_path, DAY_PARTITION)
+    new_keys = arriving.join(index, ["key", DAY_PARTITION], "left_anti")
+    if len(index_runs) >= MOST_KEY_RUNS:
+        index_runs = [_write_keys(index.unionByName(new_keys).distinct(), target_path)]
+    elif not new_keys.isEmpty():
+        index_runs = [*index_runs, _write_keys(new_keys, target_path)]
+    replaced = set(before.folders(map(day_name, touched)))
+    publish(spark, target_path, before, [f for f in before.partitions if f not in replaced] + written, index_runs)
     return touched
 
 
@@ -126,19 +165,8 @@ def in_buckets(df: DataFrame) -> DataFrame:
 
 
 def write_dimension(df: DataFrame, path: str) -> None:
-    """Write ``dim_users`` into hash buckets of ``user_id``, replacing the whole table.
-
-    Rebalancing on the bucket lets adaptive execution split a large bucket
-    over several tasks and files.
-    """
-    (
-        in_buckets(df)
-        .hint("rebalance", DIM_BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(DIM_BUCKET)
-        .parquet(path)
-    )
+    """Write ``dim_users`` into hash buckets of ``user_id``, replacing the whole table."""
+    replace_table(in_buckets(df), path, DIM_BUCKET)
 
 
 def refresh_dimension(
@@ -154,7 +182,7 @@ def refresh_dimension(
         return
     stored = read_back(spark, target_path, schemas.DIM_USERS)
     merged = upsert_extrema(stored, window_summary, ["user_id"], FIRST_COLUMNS, LAST_COLUMNS, "created_at", F.lit(stamp))
-    replace_partitions(spark, in_buckets(merged), target_path, DIM_BUCKET)
+    write_dimension(merged, target_path)
 
 
 # Importing existing warehouse state --------------------------------------------

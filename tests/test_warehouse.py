@@ -7,12 +7,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from table_checks import tables_dir
 from exchange_analytics import schemas
 from exchange_analytics.plans import storage, warehouse
-from exchange_analytics.plans.storage import data_files, read_back
+from exchange_analytics.plans.storage import current_version, day_name, read_back, read_folders
 from exchange_analytics.session import new_workspace
 
 PIVOT, OFFSET = "2024-07-01", 30
@@ -61,15 +60,20 @@ def _run(spark, root, sources, stamp):
     }
 
 
+def _day_folders(spark, path, *days):
+    """Folders that hold the given days in the table's newest version."""
+    return current_version(spark, path).folders(map(day_name, days))
+
+
 @pytest.fixture(scope="module")
 def two_loads(spark):
     root = new_workspace(spark, "test-warehouse")
     first = _sources(spark, FIRST_DEPOSITS, WITHDRAWALS, FIRST_EVENTS, ["u1", "u3"])
     t1 = {k: sorted(map(tuple, v.collect())) for k, v in _run(spark, root, first, "2024-07-01 03:00:00").items()}
-    old_day = sorted(data_files(spark, f"{root}/fct_active_users/event_date=2024-05-10"))
+    old_day = _day_folders(spark, f"{root}/fct_active_users", date(2024, 5, 10))
     second = _sources(spark, SECOND_DEPOSITS, WITHDRAWALS, SECOND_EVENTS, ["u1", "u3"])
     t2 = {k: sorted(map(tuple, v.collect())) for k, v in _run(spark, root, second, "2024-07-02 03:00:00").items()}
-    files_after = sorted(data_files(spark, f"{root}/fct_active_users/event_date=2024-05-10"))
+    files_after = _day_folders(spark, f"{root}/fct_active_users", date(2024, 5, 10))
     t3 = {k: sorted(map(tuple, v.collect())) for k, v in _run(spark, root, second, "2024-07-02 03:00:00").items()}
     return t1, t2, t3, old_day, files_after
 
@@ -194,7 +198,8 @@ def test_moved_time_empties_its_old_day_and_edge_rows(spark):
         [], [], ["u1"],
     )
     _run(spark, root, first, "2024-06-01 00:00:00")
-    assert data_files(spark, f"{root}/fct_active_users/event_date=2024-05-20")
+    fact = f"{root}/fct_active_users"
+    assert _day_folders(spark, fact, date(2024, 5, 20))
     second = _sources(
         spark,
         [(7, "u1", d(2024, 6, 10, 10), "complete", "mxn", Decimal("1")),  # its time moved into the window
@@ -208,9 +213,12 @@ def test_moved_time_empties_its_old_day_and_edge_rows(spark):
     assert set(by_id) == {7, 8}
     assert by_id[7][3] == d(2024, 6, 10, 10) and by_id[7][5] == "COMPLETE"
     assert by_id[8][3] is None  # kept, whatever its time
-    emptied = spark.read.parquet(f"{root}/fct_active_users").where("event_date = DATE'2024-05-20'")
-    assert emptied.count() == 0  # the old day lost its only row
-    assert spark.read.parquet(f"{root}/fct_active_users").where("tx_id = 7").count() == 1
+    assert not _day_folders(spark, fact, date(2024, 5, 20))  # the old day lost its only row
+
+
+def _days_read(df):
+    """Days of the partition folders whose files a query opens."""
+    return {part.removeprefix("event_date=") for name in df.inputFiles() for part in name.split("/") if part.startswith("event_date=")}
 
 
 def test_dimension_window_reads_only_window_days(spark):
@@ -221,11 +229,44 @@ def test_dimension_window_reads_only_window_days(spark):
     captured = {}
     run._dimension = lambda full, window: captured.setdefault("window", window)
     run.dimension_from_fact()
-    plan = captured["window"]._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [event_date" in plan and "INSET 2024-07-02" in plan
+    days = _days_read(captured["window"])
+    assert days and min(days) >= "2024-07-02" and max(days) < "2024-08-01"
     run.finish()
 
 
+def test_refresh_opens_only_days_that_hold_incoming_keys(spark, monkeypatch):
+    """Made up for the test: one deposit a day, of which a refresh brings two again, one of them moved."""
+    root = new_workspace(spark, "test-key-days")
+    days = [d(2024, 6, n, 12) for n in range(1, 29)]
+    rows = [(n, "u1", t, "pending", "mxn", Decimal("1")) for n, t in enumerate(days)] + [(99, "u1", None, "pending", "mxn", None)]
+    opened = []
+
+    def noted(spark_, path, folders, schema):
+        found = read_folders(spark_, path, folders, schema)
+        opened.append(_days_read(found))
+        return found
+
+    def refresh(deposits, stamp):
+        run = warehouse.Refresh(spark, _sources(spark, deposits, [], [], ["u1"]), root, PIVOT, OFFSET, stamp)
+        run.transactions()
+        run.finish()
+
+    refresh(rows, "2024-07-01 01:00:00")
+    refresh(rows[:1], "2024-07-01 02:00:00")  # builds the index
+    monkeypatch.setattr(warehouse, "read_folders", noted)
+    monkeypatch.setattr(warehouse, "MOST_KEY_RUNS", 2)
+    refresh([(3, "u1", days[3], "complete", "mxn", None), (7, "u1", days[20], "complete", "mxn", None)], "2024-07-01 03:00:00")
+    assert set().union(*opened) == {"2024-06-04", "2024-06-08", "2024-06-21"}
+    found = {r.tx_id: r for r in read_back(spark, f"{root}/fct_active_users", schemas.FCT_ACTIVE_USERS).collect()}
+    assert len(found) == 29 and found[7].event_tstamp == days[20] and found[7].amount == Decimal("1")
+    assert {n for n, r in found.items() if r.event_status == "COMPLETE"} == {3, 7}
+    # The moved row is found on its new day.
+    refresh([(7, "u1", days[21], "failed", "mxn", None)], "2024-07-01 04:00:00")
+    found = read_back(spark, f"{root}/fct_active_users", schemas.FCT_ACTIVE_USERS).where("tx_id = 7").collect()
+    assert [(r.event_tstamp, r.event_status) for r in found] == [(days[21], "FAILED")]
+    assert len(current_version(spark, f"{root}/fct_active_users").keys) == 1
+
+
 def test_repeated_keys_of_a_first_load_become_one_row(spark):
     """Made up for the test: three equal source rows."""
     root = new_workspace(spark, "test-repeated-keys")
@@ -237,19 +278,45 @@ def test_repeated_keys_of_a_first_load_become_one_row(spark):
     assert read_back(spark, f"{root}/fct_active_users", schemas.FCT_ACTIVE_USERS).count() == 1
 
 
-def test_interrupted_replacement_is_finished_by_the_next_read(spark, monkeypatch):
-    path = f"{new_workspace(spark, 'test-interrupted')}/table"
-    schema = "id long, event_date date"
-    old = spark.createDataFrame([(1, date(2024, 7, 1)), (2, date(2024, 7, 2))], schema)
-    old.write.partitionBy("event_date").parquet(path)
-    new = spark.createDataFrame([(3, date(2024, 7, 1))], schema)
-    days = [date(2024, 7, 1), date(2024, 7, 2)]
+def test_readers_see_a_whole_version_and_a_stopped_refresh_none(spark, monkeypatch):
+    root = new_workspace(spark, "test-versions")
+    fact = f"{root}/fct_active_users"
+
+    def read():
+        return read_back(spark, fact, schemas.FCT_ACTIVE_USERS)
+
+    def refresh(deposits, stamp):
+        run = warehouse.Refresh(spark, _sources(spark, deposits, WITHDRAWALS, [], ["u1"]), root, PIVOT, OFFSET, stamp)
+        run.transactions()
+        run.finish()
+
+    refresh(FIRST_DEPOSITS, "2024-07-01 03:00:00")
+    began_before = read()
+    old = sorted(map(tuple, read().collect()))
+    publish = storage.publish
+
+    def read_first(*version):
+        assert sorted(map(tuple, read().collect())) == old
+        publish(*version)
+
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "publish", stop)
+        with pytest.raises(OSError, match="stopped"):
+            refresh(SECOND_DEPOSITS, "2024-07-02 03:00:00")
+    assert sorted(map(tuple, read().collect())) == old
     with monkeypatch.context() as patched:
-        patched.setattr(storage, "finish_replacements", lambda *_: None)
-        storage.replace_days(spark, new, path, days)
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
-    typed = storage.read_partitioned(spark, path, T.StructType([T.StructField("id", T.LongType())]))
-    assert [tuple(r) for r in typed.collect()] == [(3, date(2024, 7, 1))]
+        patched.setattr(warehouse, "publish", read_first)
+        refresh(SECOND_DEPOSITS, "2024-07-02 03:00:00")
+    new = sorted(map(tuple, read().collect()))
+    assert new != old and sorted(map(tuple, began_before.collect())) == old
+    assert storage.superseded_runs(spark, fact)
+    used = {part for name in read().inputFiles() for part in name.split("/") if part.startswith("run=")}
+    assert not used & {folder.rsplit("/", 1)[-1] for folder in storage.superseded_runs(spark, fact)}
+    with pytest.raises(RuntimeError, match="another job"):
+        publish(spark, fact, storage.Version(), [], [])
 
 
 def test_empty_backfill_range_changes_nothing(spark):
