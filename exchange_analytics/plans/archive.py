@@ -30,15 +30,14 @@ def _move_days(spark: SparkSession, source: str, target: str, cutoff: date) -> N
                 move_files(spark, day.path, f"{target}/{book.name}/{day.name}")
 
 
-def archive_partitions(spark: SparkSession, lake_dir: str, archive_dir: str, cutoff: str | date) -> None:
+def archive_partitions(spark: SparkSession, lake_dir: str, archive_dir: str, cutoff: str | date, fmt: str = "csv") -> None:
     """Move the lake's partitions from before ``cutoff`` to the archive, on the same file system.
 
-    What the lake loader remembers of those days moves along, so that it adds
-    only rows that arrive later.
+    The lake loader forgets those days first, so that it adds only rows that
+    arrive later.
     """
-    state = LakeLoader(spark, lake_dir)
-    for source in (state.latest, state.written, state.root):
-        _move_days(spark, source, archive_dir.rstrip("/") + source.removeprefix(state.root), to_date(cutoff))
+    LakeLoader(spark, lake_dir, fmt).forget_before(to_date(cutoff))
+    _move_days(spark, lake_dir.rstrip("/"), archive_dir.rstrip("/"), to_date(cutoff))
 
 
 def archive_lake_partitions(
@@ -54,7 +53,7 @@ def archive_lake_partitions(
     archive = archive_dir or f"{new_workspace(spark, 'archive')}/spreads"
     if not data_files(spark, root, first_only=True) and not data_files(spark, archive, first_only=True):
         seed_lake(spark, tables_dir, root, fmt)
-    archive_partitions(spark, root, archive, cutoff)
+    archive_partitions(spark, root, archive, cutoff, fmt)
 
     def report(place: str, archived: bool) -> DataFrame:
         counts = read_lake_or_empty(spark, place, fmt).groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("row_count"))

@@ -1,14 +1,15 @@
 """The spread lake: ``<root>/book=<book>/date=<yyyy-MM-dd>/`` in CSV or Parquet.
 
-Loading staged observations keeps, next to the lake, the latest write of
-every staged file (``_loader/latest``) and a copy of each partition as it
-was before the loader first touched it (``_loader/base``). A touched
-partition is then rebuilt from that state alone (base rows plus latest
-staged rows, never a read of the lake partition being replaced) and swapped
-in with dynamic partition overwrite, which commits whole partitions, so:
+Others may write to the lake too. The loader therefore keeps, next to it, a
+table of every row in the partitions it has touched: the latest write of each
+staged file, and the rows of each file that others left, with that file's name.
+A load publishes the table's next version and then writes the touched partitions
+from it, in files that carry the version's number. So:
 
 * a staged file counts once, and a rewrite replaces its earlier content;
 * rerunning a load (or replaying a stream batch) adds nothing;
+* a load that was stopped anywhere is completed by the next one, and equal rows
+  of others stay;
 * partitions without staged rows keep their files untouched;
 * each touched partition ends with a single data file;
 * every load appends the partitions it touched to ``_loader/loads``.
@@ -19,11 +20,16 @@ of the lake never see the loader's state.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from exchange_analytics import schemas
 from exchange_analytics.functions import utc_day, utc_hour_of_day
+from exchange_analytics.functions.times import to_date
 from exchange_analytics.operators import latest_per_key
 from exchange_analytics.plans.spreads import (
     OBSERVATION_COLUMNS,
@@ -32,17 +38,31 @@ from exchange_analytics.plans.spreads import (
     only_monitored,
     stage_observations,
 )
-from exchange_analytics.plans.storage import data_files, remove_own_folder
+from exchange_analytics.plans.storage import (
+    DAY_PARTITION,
+    Version,
+    current_version,
+    data_files,
+    day_name,
+    publish,
+    read_back,
+    read_days,
+    remove_own_folder,
+    write_run,
+)
 from exchange_analytics.session import new_workspace
 from exchange_analytics.sources import TIMESTAMP_TEXT, check_format, read_lake, read_staged_json, read_table
+from exchange_analytics.sources.lake import read_lake_files
 
 PARTITIONS = ["book", "date"]
 LAKE_COLUMNS = [f.name for f in schemas.LAKE_SPREADS.fields]
 STATE_ORDER = ["staged_at", "bid", "ask", "spread"]
 
 
-def write_lake(df: DataFrame, root: str, fmt: str = "csv", mode: str = "append", dynamic: bool = False) -> None:
-    """Write lake rows partitioned by book and day, one file per partition.
+def write_lake(
+    df: DataFrame, root: str, fmt: str = "csv", mode: str = "append", dynamic: bool = False, prefix: str = "part"
+) -> None:
+    """Write lake rows partitioned by book and day, one file per partition, named with ``prefix``.
 
     ``repartition(book, date)`` sends each partition's rows to one task; a
     lake partition holds at most one observation per second of one day, so
@@ -50,6 +70,7 @@ def write_lake(df: DataFrame, root: str, fmt: str = "csv", mode: str = "append",
     """
     check_format(fmt)
     writer = df.select(*LAKE_COLUMNS).repartition(*PARTITIONS).write.mode(mode).partitionBy(*PARTITIONS)
+    writer = writer.option("mapreduce.output.basename", prefix)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if fmt == "csv":
@@ -98,6 +119,11 @@ def compact_lake(spark: SparkSession, root: str, fmt: str = "csv", parts: list[t
     rows = read_lake(spark, root, fmt)
     if parts is not None:
         rows = rows.where(partition_predicate(parts))
+    # The loader knows which rows of its partitions are whose, and writes them itself.
+    loader = LakeLoader(spark, root, fmt)
+    loaded = [p for p in loader.partitions() if parts is None or p in {(b, to_date(d)) for b, d in parts}]
+    loader.write_again(loaded)
+    rows = rows.where(~partition_predicate(loaded))
     work = new_workspace(spark, "compact")
     replace_lake_partitions(spark, rows, root, fmt, f"{work}/rows")
     remove_own_folder(spark, work)
@@ -128,60 +154,135 @@ def latest_with_date(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     return latest_per_second(only_monitored(staged, catalog)).withColumn("date", utc_day("orderbook_timestamp"))
 
 
+STATE = T.StructType(
+    [*schemas.LAKE_SPREADS.fields, T.StructField("staged_at", T.TimestampType()), T.StructField("file", T.StringType())]
+)
+
+
+def _folder(part: tuple[str, date]) -> str:
+    return f"book={part[0]}/date={part[1].isoformat()}"
+
+
+def _part(folder: str) -> tuple[str, date]:
+    book, day = folder.rsplit("/date=", 1)
+    return book.removeprefix("book="), to_date(day)
+
+
 class LakeLoader:
-    """Loads staged observation files into a lake, once per file and restart-safe."""
+    """Loads staged observation files into a lake, once per file and restart-safe.
+
+    Its table has the lake's columns, with ``staged_at`` for a staged file's
+    latest write and ``file`` for a row that others wrote. A row with a file and
+    no time stands for a file whose rows were replaced. One load may run at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "csv"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = check_format(fmt)
-        self.latest = f"{self.root}/_loader/latest"
-        # The loader's own rows as they stand in the lake.
-        self.written = f"{self.root}/_loader/written"
+        self.state = f"{self.root}/_loader/state"
         # Append-only log of the partitions each load touched.
         self.loads = f"{self.root}/_loader/loads"
 
-    def _own_rows(self, where: Column) -> DataFrame:
-        """Rows this loader may have left in the touched partitions.
-
-        A load that stopped halfway leaves either its old or its new rows there.
-        """
-        rows = self.spark.createDataFrame([], schemas.LAKE_SPREADS)
-        for path in (self.latest, self.written):
-            if data_files(self.spark, path, first_only=True):
-                rows = rows.unionByName(self.spark.read.parquet(path).where(where).select(*LAKE_COLUMNS))
-        return rows.distinct()
-
     def load(self, staged: DataFrame, catalog: DataFrame) -> DataFrame:
         """Load a batch of ``staged_spreads`` rows; returns the ``(book, date)`` partitions touched."""
+        work = new_workspace(self.spark, "lake-load")
+        latest_with_date(staged, catalog).write.parquet(f"{work}/incoming")
+        incoming = self.spark.read.parquet(f"{work}/incoming").select(*LAKE_COLUMNS, "staged_at", F.lit(None).cast("string").alias("file"))
+        touched = self._write(incoming, _partitions(incoming))
+        remove_own_folder(self.spark, work)
+        return touched
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the partitions that ``rows`` fall in hold these rows alone; returns the partitions."""
+        work = new_workspace(self.spark, "lake-replace")
+        rows.select(*LAKE_COLUMNS).write.parquet(f"{work}/rows")
+        kept = self.spark.read.parquet(f"{work}/rows").withColumn("staged_at", F.lit(None).cast("timestamp"))
+        kept = kept.withColumn("file", F.lit(work.rsplit("/", 1)[-1]))
+        touched = self._write(kept, _partitions(kept), alone=True)
+        remove_own_folder(self.spark, work)
+        return touched
+
+    def write_again(self, parts: list[tuple[str, date]]) -> None:
+        """Bring loaded partitions to a single file each, with the rows that others added since."""
+        self._write(self.spark.createDataFrame([], STATE), set(parts))
+
+    def partitions(self) -> list[tuple[str, date]]:
+        """Partitions that this loader has written."""
+        return sorted(_partitions(read_back(self.spark, self.state, STATE)))
+
+    def forget_before(self, cutoff: date) -> None:
+        """Take partitions of earlier days for those of others from now on."""
+        before = current_version(self.spark, self.state)
+        if before.number:
+            kept = [f for f in before.partitions if f.rsplit("=", 1)[-1] >= cutoff.isoformat()]
+            unfinished = [f for f in self._unfinished(before) if _part(f)[1] >= cutoff]
+            self._follow(kept, unfinished, before)
+
+    def _unfinished(self, version: Version) -> list[str]:
+        """Partitions that a load published and did not come to write."""
+        prefix = _prefix(version.number)
+        return [f for f in version.followers if not any(_name(p).startswith(prefix) for p in data_files(self.spark, f"{self.root}/{f}"))]
+
+    def _write(self, rows: DataFrame, parts: set[tuple[str, date]], alone: bool = False) -> DataFrame:
+        """Add rows to the partitions, or replace them ``alone``, and finish what an earlier load left."""
         spark = self.spark
-        work = new_workspace(spark, "lake-load")
-        incoming = latest_with_date(staged, catalog)
-        incoming.write.mode("overwrite").parquet(f"{work}/incoming")
-        incoming = spark.read.parquet(f"{work}/incoming")
-        parts = sorted({(r[0], r[1]) for r in incoming.select(*PARTITIONS).distinct().collect()})
-        if not parts:
-            remove_own_folder(spark, work)
+        before = current_version(spark, self.state)
+        left = {_part(f) for f in self._unfinished(before)}
+        if not parts | left:
             return spark.createDataFrame([], "book string, date date")
-        where = partition_predicate(parts)
-
-        # 1. What others wrote to these partitions, before or between loads.
-        lake = read_lake_or_empty(spark, self.root, self.fmt).where(where).select(*LAKE_COLUMNS)
-        lake.exceptAll(self._own_rows(where)).write.parquet(f"{work}/others")
-
-        # 2. Latest write per staged file, merged into the loader state.
-        merge_latest(spark, incoming, self.latest, parts, f"{work}/latest")
-
-        # 3. Rebuild the touched partitions from both.
-        latest = spark.read.parquet(self.latest).where(where).select(*LAKE_COLUMNS)
-        others = spark.read.schema(schemas.LAKE_SPREADS).parquet(f"{work}/others")
-        write_lake(others.unionByName(latest), self.root, self.fmt, mode="overwrite", dynamic=True)
-        write_lake(latest, self.written, "parquet", mode="overwrite", dynamic=True)
-        remove_own_folder(spark, work)
-        touched = spark.createDataFrame(parts, "book string, date date")
+        days = {day for _, day in parts | left}
+        known = read_days(spark, self.state, STATE, days)
+        loaded = _partitions(known)
+        # Files of others; in partitions new to the loader, every file is.
+        others = []
+        for part in parts | left:
+            for path in data_files(spark, f"{self.root}/{_folder(part)}"):
+                if part not in loaded or not _name(path).startswith(OWN):
+                    others.append(path)
+        new = read_lake_files(spark, self.root, self.fmt, others).withColumn("staged_at", F.lit(None).cast("timestamp"))
+        new = new.join(known.select(*PARTITIONS, "file").distinct(), [*PARTITIONS, "file"], "left_anti").select(*STATE.names)
+        if alone:
+            here = partition_predicate(sorted(parts))
+            gone = new.unionByName(known).where(here & F.col("file").isNotNull()).select(*PARTITIONS, "file").distinct()
+            gone = gone.select(*[F.col(c) if c in gone.columns else F.lit(None).cast(STATE[c].dataType).alias(c) for c in STATE.names])
+            new, known = new.where(~here).unionByName(gone).unionByName(rows), known.where(~here)
+            rows = rows.limit(0)
+        own = latest_per_key(known.where("file IS NULL").unionByName(rows), ["book", "orderbook_timestamp"], STATE_ORDER)
+        content = own.unionByName(known.where("file IS NOT NULL")).unionByName(new).withColumn(DAY_PARTITION, F.col("date"))
+        written = write_run(content, self.state, DAY_PARTITION)
+        replaced = set(before.folders(map(day_name, days)))
+        self._follow([f for f in before.partitions if f not in replaced] + written, map(_folder, parts | left), before)
+        touched = spark.createDataFrame(sorted(parts | left), "book string, date date")
         touched.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(self.loads)
         return touched
 
+    def _follow(self, partitions: list[str], followers: Iterable[str], before: Version) -> None:
+        """Publish the table's next version and write the lake's partitions from it."""
+        followers = list(followers)
+        publish(self.spark, self.state, before, partitions, followers=followers)
+        if followers:
+            parts = sorted(map(_part, followers))
+            rows = read_days(self.spark, self.state, STATE, {day for _, day in parts}).where(partition_predicate(parts))
+            rows = rows.where("orderbook_timestamp IS NOT NULL")
+            write_lake(rows, self.root, self.fmt, mode="overwrite", dynamic=True, prefix=_prefix(before.number + 1))
+
+
+OWN = "loaded-"
+
+
+def _prefix(version: int) -> str:
+    return f"{OWN}{version:012d}"
+
+
+def _name(path: str) -> str:
+    return path.rsplit("/", 1)[-1]
+
+
+def _partitions(rows: DataFrame) -> set[tuple[str, date]]:
+    """The ``(book, date)`` pairs of the rows: at most one per book and day."""
+    return {(r[0], r[1]) for r in rows.select(*PARTITIONS).distinct().collect()}
+
 
 # Lake statistics -----------------------------------------------------------------
 

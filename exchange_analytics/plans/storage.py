@@ -101,11 +101,15 @@ def subfolders(spark: SparkSession, path: str) -> list[_Folder]:
 
 @dataclass
 class Version:
-    """What a table consists of: partition folders, and runs of its index from keys to days."""
+    """What a table consists of: partition folders, and runs of its index from keys to days.
+
+    ``followers`` names what outside the table is written from this version.
+    """
 
     number: int = 0
     partitions: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    followers: list[str] = field(default_factory=list)
 
     def folders(self, names: Iterable[str] | None = None) -> list[str]:
         """The folders of all partitions, or of the named ones that the table holds."""
@@ -130,9 +134,11 @@ def current_version(spark: SparkSession, path: str) -> Version:
     return Version(int(newest), **json.loads(text))
 
 
-def publish(spark: SparkSession, path: str, before: Version, partitions: list[str], keys: list[str]) -> None:
+def publish(
+    spark: SparkSession, path: str, before: Version, partitions: list[str], keys: Iterable[str] = (), followers: Iterable[str] = ()
+) -> None:
     """Make the given folders the table, if it is still as it was ``before``."""
-    text = json.dumps({"partitions": sorted(partitions), "keys": keys}, indent=0)
+    text = json.dumps({"partitions": sorted(partitions), "keys": list(keys), "followers": sorted(followers)}, indent=0)
     fs, draft = _fs_path(spark, f"{path}/{VERSIONS}/.{uuid.uuid4().hex}")
     target = _fs_path(spark, f"{path}/{VERSIONS}/{before.number + 1:012d}")[1]
     stream = fs.create(draft)
@@ -190,7 +196,7 @@ def replace_table(df: DataFrame, path: str, partition: str | None) -> None:
     """Replace a whole table, partitioned by the column ``partition`` when given."""
     spark = df.sparkSession
     before = current_version(spark, path)
-    publish(spark, path, before, write_run(df, path, partition), [])
+    publish(spark, path, before, write_run(df, path, partition))
 
 
 def read_folders(spark: SparkSession, path: str, folders: list[str], schema: T.StructType) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, tables_dir
+from exchange_analytics import schemas
 from exchange_analytics.plans import lake
 from exchange_analytics.plans.storage import data_files
 from exchange_analytics.session import new_workspace
@@ -97,10 +99,6 @@ def test_csv_lake_binds_columns_by_name(spark):
 
 
 def test_load_appends_to_existing_partition_once_per_file(spark):
-    from datetime import datetime
-
-    from exchange_analytics import schemas
-
     root = f"{new_workspace(spark, 'test-lake-append')}/spreads"
     t = datetime(2024, 7, 1, 12, 0, 0)
     lake_rows = [(t, "b1", 99.0, 100.0, 1.0, t.date()), (t, "b1", 99.0, 100.0, 1.0, t.date())]
@@ -138,3 +136,58 @@ def test_load_reports_touched_partitions(spark):
                                                           read_table(spark, folder, "book_catalog"))
               .select("book", "date").distinct().collect()}
     assert logged == staged and logged
+
+
+STEPS = ["before publishing", "after publishing", "while writing", "before logging"]
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_stopped_load_is_completed_and_equal_rows_of_others_stay(spark, monkeypatch, step):
+    """Rows made up for the test; others hold a row equal to a staged one, and add another during the stop."""
+    root = f"{new_workspace(spark, 'test-lake-stop')}/spreads"
+    t = datetime(2024, 7, 1, 12)
+
+    def own(second, bid):
+        return ("f", t.replace(second=second), "b1", bid, 100.0, 1.0, t)
+
+    def other(second, bid, book="b1"):
+        return (t.replace(second=second), book, bid, 100.0, 1.0, t.date())
+
+    def append(*rows):
+        lake.write_lake(spark.createDataFrame(rows, schemas.LAKE_SPREADS), root)
+
+    def read():
+        return sorted(map(tuple, read_lake(spark, root).collect()))
+
+    catalog = spark.createDataFrame([("b1", "b", "q", True, 2), ("b2", "b", "q", True, 2)], schemas.BOOK_CATALOG)
+    staged = spark.createDataFrame([own(0, 99.0), own(1, 98.0), ("g", t, "b2", 9.0, 10.0, 1.0, t)], schemas.STAGED_SPREADS)
+    append(other(0, 99.0), other(0, 99.0))
+    lake.LakeLoader(spark, root).load(spark.createDataFrame([own(0, 99.0)], schemas.STAGED_SPREADS), catalog)
+    append(other(1, 98.0))
+
+    def stop(*args, **kwargs):
+        raise OSError("stopped for the test")
+
+    def write_part(df, *args, **kwargs):
+        write_lake(df.where("book = 'b2'"), *args, **kwargs)
+        stop()
+
+    write_lake = lake.write_lake
+    with monkeypatch.context() as patched:
+        if step == "before publishing":
+            patched.setattr(lake, "publish", stop)
+        elif step == "before logging":
+            patched.setattr(F, "current_timestamp", stop)
+        else:
+            patched.setattr(lake, "write_lake", stop if step == "after publishing" else write_part)
+        with pytest.raises(OSError, match="stopped"):
+            lake.LakeLoader(spark, root).load(staged, catalog)
+    append(other(2, 97.0), other(0, 99.0))
+    expected = sorted([other(0, 99.0)] * 4 + [other(1, 98.0)] * 2 + [other(2, 97.0), (t, "b2", 9.0, 10.0, 1.0, t.date())])
+    for _ in range(2):
+        lake.LakeLoader(spark, root).load(staged, catalog)
+        assert read() == expected
+    lake.compact_lake(spark, root)
+    assert read() == expected and all(len(v) == 1 for v in _files_by_partition(spark, root).values())
+    lake.LakeLoader(spark, root).load(staged, catalog)
+    assert read() == expected
