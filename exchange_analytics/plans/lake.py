@@ -21,7 +21,7 @@ of the lake never see the loader's state.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from exchange_analytics import schemas
 from exchange_analytics.functions import utc_day, utc_hour_of_day
-from exchange_analytics.functions.times import to_date
+from exchange_analytics.functions.times import to_date, ts_literal
 from exchange_analytics.operators import latest_per_key
 from exchange_analytics.plans.spreads import (
     OBSERVATION_COLUMNS,
@@ -335,6 +335,14 @@ def load_spread_lake(spark: SparkSession, tables_dir: str, lake_dir: str | None
     return read_lake(spark, root, fmt)
 
 
+def _latest_accepted(snapshots: DataFrame, catalog: DataFrame, work: str) -> DataFrame:
+    """One observation per monitored book and second: that of the latest accepted response."""
+    done = evaluate_into(snapshots, catalog, work)
+    return latest_per_key(
+        done.where("outcome = 'accepted'"), ["book", "orderbook_timestamp"], ["captured_at", "landed_at", "bid", "ask"]
+    )
+
+
 def order_books_to_lake(spark: SparkSession, tables_dir: str, lake_dir: str | None = None, fmt: str = "csv") -> DataFrame:
     """Take landed order-book responses into the lake in one run; read it back.
 
@@ -348,16 +356,44 @@ def order_books_to_lake(spark: SparkSession, tables_dir: str, lake_dir: str | No
         seed_lake(spark, tables_dir, root, fmt)
     work = new_workspace(spark, "order-books")
     catalog = read_table(spark, tables_dir, "book_catalog")
-    done = evaluate_into(read_table(spark, tables_dir, "orderbook_snapshots"), catalog, work)
-    latest = latest_per_key(
-        done.where("outcome = 'accepted'"), ["book", "orderbook_timestamp"], ["captured_at", "landed_at", "bid", "ask"]
-    )
+    latest = _latest_accepted(read_table(spark, tables_dir, "orderbook_snapshots"), catalog, work)
     # Stamped by the capture, so that a later run stages equal files.
     stage_observations(latest.select(*OBSERVATION_COLUMNS, F.col("captured_at").alias("staged_at")), f"{work}/staged")
     LakeLoader(spark, root, fmt).load(read_staged_json(spark, f"{work}/staged", schemas.STAGED_SPREADS), catalog)
     return read_lake(spark, root, fmt)
 
 
+def rebuild_lake_partitions(
+    spark: SparkSession,
+    tables_dir: str,
+    lake_dir: str | None = None,
+    first_day: str | date = "2024-07-01",
+    last_day: str | date = "2024-07-03",
+    books: Iterable[str] | None = None,
+    fmt: str = "csv",
+) -> DataFrame:
+    """Replace the lake's rows of some days by new observations from the landed responses; read the lake back.
+
+    Only books and days with an accepted response are replaced, so missing
+    responses never empty a partition. ``books`` defaults to the monitored ones.
+    """
+    check_format(fmt)
+    root = lake_dir or f"{new_workspace(spark, 'lake')}/spreads"
+    if not data_files(spark, root, first_only=True):
+        seed_lake(spark, tables_dir, root, fmt)
+    catalog = read_table(spark, tables_dir, "book_catalog")
+    if books is not None:
+        catalog = catalog.withColumn("monitored", F.col("book").isin(list(books)))
+    in_range = (F.col("captured_at") >= ts_literal(to_date(first_day))) & (
+        F.col("captured_at") < ts_literal(to_date(last_day) + timedelta(days=1))
+    )
+    snapshots = read_table(spark, tables_dir, "orderbook_snapshots").where(in_range)
+    work = new_workspace(spark, "order-books")
+    latest = _latest_accepted(snapshots, catalog, work).withColumn("date", utc_day("orderbook_timestamp"))
+    LakeLoader(spark, root, fmt).replace(latest)
+    return read_lake(spark, root, fmt)
+
+
 def compact_lake_partitions(spark: SparkSession, tables_dir: str, lake_dir: str | None = None, fmt: str = "csv") -> DataFrame:
     """Compact every partition of the lake holding ``lake_spreads`` to one file; read it back."""
     root = lake_dir or f"{new_workspace(spark, 'lake')}/spreads"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,3 +191,31 @@ def test_stopped_load_is_completed_and_equal_rows_of_others_stay(spark, monkeypa
     assert read() == expected and all(len(v) == 1 for v in _files_by_partition(spark, root).values())
     lake.LakeLoader(spark, root).load(staged, catalog)
     assert read() == expected
+
+
+def test_rebuilt_partitions_hold_only_new_observations(spark):
+    """Responses and lake rows made up for the test; a staged file was loaded before."""
+    import json
+
+    folder, root = new_workspace(spark, "test-tables"), f"{new_workspace(spark, 'test-rebuild')}/spreads"
+    t = datetime(2024, 7, 1, 12)
+
+    def response(moment, bid):
+        side = {"bids": [{"price": str(bid), "amount": "1"}], "asks": [{"price": "100", "amount": "1"}]}
+        return ("btc_mxn", moment, moment, json.dumps({"success": True, "payload": side}))
+
+    bodies = [response(t, 90), response(t + timedelta(days=1), 80), response(t + timedelta(days=9), 70), ("btc_mxn", t + timedelta(days=2), t, None)]
+    spark.createDataFrame(bodies, schemas.ORDERBOOK_SNAPSHOTS).write.parquet(f"{folder}/orderbook_snapshots.parquet")
+    catalog = spark.createDataFrame([("btc_mxn", "btc", "mxn", True, 2), ("usd_mxn", "usd", "mxn", True, 2)], schemas.BOOK_CATALOG)
+    catalog.write.parquet(f"{folder}/book_catalog.parquet")
+    old = [(t + timedelta(days=n), book, 1.0, 2.0, 50.0, (t + timedelta(days=n)).date()) for n in range(3) for book in ("btc_mxn", "usd_mxn")] * 2
+    spark.createDataFrame(old, schemas.LAKE_SPREADS).write.parquet(f"{folder}/lake_spreads.parquet")
+    lake.seed_lake(spark, folder, root)
+    staged = spark.createDataFrame([("f", t + timedelta(seconds=5), "btc_mxn", 3.0, 4.0, 25.0, t)], schemas.STAGED_SPREADS)
+    lake.LakeLoader(spark, root).load(staged, catalog)
+    new = [(t, "btc_mxn", 90.0, 100.0, 10.0, t.date()), (t + timedelta(days=1), "btc_mxn", 80.0, 100.0, 20.0, t.date() + timedelta(days=1))]
+    expected = sorted([row for row in old if (row[1], row[5]) not in {(n[1], n[5]) for n in new}] + new)
+    for _ in range(2):
+        assert sorted(map(tuple, lake.rebuild_lake_partitions(spark, folder, root).collect())) == expected
+    lake.compact_lake(spark, root)
+    assert sorted(map(tuple, read_lake(spark, root).collect())) == expected
