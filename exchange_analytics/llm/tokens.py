@@ -27,7 +27,7 @@ def default_tokenizer() -> str:
 
 
 class BatchEncoder:
-    """Encodes batches of texts; the strings of special tokens count as ordinary text."""
+    """Encodes batches of texts as the tokenizer encodes each; a special token's string gives that token."""
 
     _by_path: dict[str, BatchEncoder] = {}
 
@@ -43,7 +43,8 @@ class BatchEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = "|".join(special) or "$^"
         vocabulary = self._tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -84,8 +85,11 @@ class BatchEncoder:
         texts = pc.fill_null(texts.cast(pa.string()), "")
         pieces = pc.split_pattern(texts, " ")
         flat = pieces.flatten().dictionary_encode()
-        if pc.any(pc.match_substring_regex(flat.dictionary, f"^(?:[{_WHITE}]|$)")).as_py():
-            pieces = pa.array([_SAFE_CUT.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        if pc.any(pc.match_substring_regex(flat.dictionary, f"^(?:[{_WHITE}]|$)|{self._special}")).as_py():
+            # White space before a special token belongs to what precedes it, so such a text stays whole.
+            whole = pc.match_substring_regex(texts, self._special).to_pylist()
+            cut = [[t] if w else _SAFE_CUT.split(t) for t, w in zip(texts.to_pylist(), whole)]
+            pieces = pa.array(cut, pa.list_(pa.string()))
             flat = pieces.flatten().dictionary_encode()
         offsets = pieces.offsets.to_numpy().astype(np.int64)
         offsets -= offsets[0]

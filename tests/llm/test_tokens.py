@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from exchange_analytics.llm.packing import WINDOW, Corpus, pack_documents, pack_shard
 from exchange_analytics.llm.sequence_files import SEQUENCE_LENGTH, SequenceReader, read_documents, write_sequences
@@ -17,7 +18,7 @@ from exchange_analytics.llm.tokens import TOKENIZER_FILE, BatchEncoder
 from exchange_analytics.session import new_workspace
 
 ODD = ["", None, " ", "a  b", " a", " a ", "foo \nbar", "x\n  y", "\n b", "it's  the 'll \t z", "tab\t x  ", "a\x1c b \x1cc",
-       "  \n\n  q <|endoftext|> r", "  x  y", "naïve  　 日本 語", "one", "one"]
+       "  \n\n  q <|endoftext|> r", "two  <|endoftext|>  b", "a<|endoftext|>", "  x  y", "naïve  　 日本 語", "one", "one"]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encode(tokenizer):
-    plain = BatchEncoder(tokenizer)._tokenizer
+    plain = Tokenizer.from_file(tokenizer)
     return lambda text: plain.encode(text or "", add_special_tokens=False).ids
 
 
