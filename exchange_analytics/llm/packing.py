@@ -2,9 +2,9 @@
 
 Terms are weighed by BM25 with the statistics of the whole corpus. Documents are
 ordered by their most telling terms, so that related ones lie together however
-large the corpus is, and this order is cut into shards of bounded size. In a
-shard, a window starts with a seed document, which retrieves unused neighbours
-by all of its terms until the window is full. The last neighbour is cut where
+large the corpus is, and this order is cut into shards of bounded size. Each
+shard has an inverted index. A window starts with a seed document, which retrieves
+unused neighbours by all of its terms until the window is full. The last neighbour is cut where
 the window ends and seeds the next window.
 """
 
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,37 +59,50 @@ class Corpus:
 
 
 class Neighbours:
-    """BM25 scores among the remainders of one shard's documents."""
+    """Inverted index of the remainders of one shard's documents, scored by BM25.
+
+    A rare term's postings are a list of items and weights. A term that at least
+    an eighth of the items hold has a weight for every item, so that the common
+    terms of a seed are added up in one pass; these rows take at most eight times
+    the room of the lists.
+    """
 
     def __init__(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, corpus: Corpus):
         item, term, frequency = term_counts(ids, starts, lengths)
-        self._term, self._weight = term.astype(np.int32), corpus.weights(item, term, frequency, lengths).astype(np.float32)
-        self._bounds = np.searchsorted(item, np.arange(len(starts) + 1))
-        self._asked = np.zeros(len(corpus.holders), np.float32)
-        # Terms and weights of the items still in the running, end to end.
-        self._items = np.arange(len(starts))
-        self._live = self._term, self._weight, self._bounds[:-1]
-
-    def _keep(self, unused: np.ndarray) -> None:
-        self._items = self._items[unused[self._items]]
-        sizes = np.diff(self._bounds)
-        kept = np.repeat(unused, sizes)
-        sizes = sizes[self._items]
-        self._live = self._term[kept], self._weight[kept], np.cumsum(sizes) - sizes
-
-    def ranked(self, item: int, unused: np.ndarray) -> np.ndarray:
-        """Unused items that share any of the item's terms, best first."""
-        if 4 * np.count_nonzero(unused) < 3 * len(self._items):
-            self._keep(unused)
-        if not len(self._items):
-            return self._items
-        own = self._term[self._bounds[item] : self._bounds[item + 1]]
-        term, weight, starts = self._live
-        self._asked[own] = 1
-        scores = np.add.reduceat(self._asked[term] * weight, starts)
-        self._asked[own] = 0
-        found = np.flatnonzero((scores > 0) & unused[self._items])
-        return self._items[found[np.argsort(-scores[found], kind="stable")]]
+        weight = corpus.weights(item, term, frequency, lengths).astype(np.float32)
+        self._items = len(starts)
+        self._terms, self._of_item = term, np.searchsorted(item, np.arange(self._items + 1))
+        order = np.argsort(term, kind="stable")
+        self._holder, self._weight = item[order], weight[order]
+        self._of_term = np.searchsorted(term[order], np.arange(len(corpus.holders) + 1))
+        held = np.diff(self._of_term)
+        common = np.flatnonzero(held * 8 >= max(self._items, 1))
+        self._row = np.full(len(held), -1)
+        self._row[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), self._items), np.float32)
+        at = self._row[term]
+        self._rows[at[at >= 0], item[at >= 0]] = weight[at >= 0]
+
+    def scores(self, item: int) -> np.ndarray:
+        """The weight that each item's share of this item's terms has."""
+        own = self._terms[self._of_item[item] : self._of_item[item + 1]]
+        row = self._row[own]
+        starts = self._of_term[own[row < 0]]
+        sizes = self._of_term[own[row < 0] + 1] - starts
+        listed = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        rare = np.bincount(self._holder[listed], self._weight[listed], self._items)
+        return self._rows[row[row >= 0]].sum(axis=0) + rare
+
+    def ranked(self, item: int, unused: np.ndarray, at_once: int = 64) -> Iterator[int]:
+        """Unused items that share any of the item's terms, best first; they are sorted as far as they are asked for."""
+        scores = self.scores(item)
+        found = np.flatnonzero(unused & (scores > 0))
+        while len(found):
+            near = scores[found]
+            least = np.partition(near, -at_once)[-at_once] if len(found) > at_once else 0
+            best = found[near >= least]
+            yield from best[np.argsort(-scores[best], kind="stable")].tolist()
+            found = found[near < least]
 
 
 def pack_shard(
@@ -131,7 +145,7 @@ def pack_shard(
             seed = next_seed
             place(seed)
         ranked, seed = index.ranked(seed, unused), None
-        for item in ranked.tolist():
+        for item in ranked:
             if place(item):
                 seed = item if filled else None
                 break
@@ -150,11 +164,17 @@ def _read_ids(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(raw, f"<u{len(raw) // int(offsets[-1])}"), offsets
 
 
-def _remainders(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token ids, and start and length of what full windows leave of each row."""
-    ids, offsets = _read_ids(batch)
-    left = np.diff(offsets) % WINDOW
-    return ids, offsets[1:] - left, left
+# What is counted of each document once: the distinct terms of what full windows leave of it.
+TOKENS = "id long, ids binary, n_tokens long, terms binary, frequencies binary"
+
+
+def _read_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(item, term, frequency)`` of the terms counted for each row."""
+    frequency = np.frombuffer(b"".join(batch.column("frequencies").to_pylist()), "<u2")
+    raw = b"".join(batch.column("terms").to_pylist())
+    term = np.frombuffer(raw, f"<u{len(raw) // len(frequency)}") if len(frequency) else np.zeros(0, np.uint16)
+    sizes = pc.binary_length(batch.column("frequencies")).to_numpy() // 2
+    return np.repeat(np.arange(batch.num_rows), sizes), term.astype(np.int64), frequency.astype(np.int64)
 
 
 def _corpus(tokens: DataFrame) -> Corpus:
@@ -162,8 +182,8 @@ def _corpus(tokens: DataFrame) -> Corpus:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(0, np.int64)
-        for batch in text_slices(batches, "ids"):
-            found = np.bincount(term_counts(*_remainders(batch))[1], minlength=len(holders))
+        for batch in batches:
+            found = np.bincount(_read_terms(batch)[1], minlength=len(holders))
             found[: len(holders)] += holders
             holders = found
         term = np.flatnonzero(holders)
@@ -171,13 +191,22 @@ def _corpus(tokens: DataFrame) -> Corpus:
 
     left = F.col("n_tokens") % WINDOW
     n, length = tokens.where(left > 0).agg(F.count("*"), F.avg(left)).first()
-    rows = tokens.select("ids", "n_tokens").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
+    counted = tokens.select("terms", "frequencies").mapInArrow(count, "term long, n long")
+    rows = counted.groupBy("term").agg(F.sum("n")).collect()
     holders = np.zeros(max((term for term, _ in rows), default=0) + 1, np.int64)
     for term, held in rows:
         holders[term] = held
     return Corpus(n, length or 0.0, holders)
 
 
+def _heaviest_first(item: np.ndarray, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Items and their terms by item, descending weight and term, sorted as one number each."""
+    light = (1 << 24) - 1 - np.minimum(weight * (1 << 17), (1 << 24) - 1).astype(np.int64)
+    packed = (item << 44) | (light << 20) | term
+    packed.sort()
+    return packed >> 44, packed & ((1 << 20) - 1)
+
+
 def _by_telling_terms(tokens: DataFrame, corpus: Corpus, shards: int) -> tuple[DataFrame, list[str]]:
     """Add the columns to order documents by, so that related ones come together.
 
@@ -186,31 +215,31 @@ def _by_telling_terms(tokens: DataFrame, corpus: Corpus, shards: int) -> tuple[D
     documents of the common term that most of it holds.
     """
     common = corpus.documents / shards
+    counted = ["terms", "frequencies"]
 
     def heaviest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "ids"):
-            ids, starts, lengths = _remainders(batch)
-            item, term, frequency = term_counts(ids, starts, lengths)
-            weight = corpus.weights(item, term, frequency, lengths)
+        for batch in batches:
+            item, term, frequency = _read_terms(batch)
+            weight = corpus.weights(item, term, frequency, batch.column("n_tokens").to_numpy() % WINDOW)
             shared = corpus.holders[term] > 1
-            item, term, weight = item[shared], term[shared], weight[shared]
-            order = np.lexsort((term, -weight, item))
-            item, term = item[order], term[order]
+            item, term = _heaviest_first(item[shared], term[shared], weight[shared])
             bounds = np.searchsorted(item, np.arange(batch.num_rows + 1))
             terms = [term[a : min(a + KEY_TERMS, b)] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             often = np.flatnonzero(corpus.holders[term] >= common)
             holder, first = np.unique(item[often], return_index=True)
             beside = np.full(batch.num_rows, -1)
             beside[holder] = term[often[first]]
-            columns = [*batch.columns, pa.array(terms, pa.list_(pa.int64())), pa.array(beside, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "terms", "beside"])
+            kept = [name for name in batch.schema.names if name not in counted]
+            columns = [*map(batch.column, kept), pa.array(terms, pa.list_(pa.int64())), pa.array(beside, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "terms", "beside"])
 
     def keyed(columns: list[str]) -> DataFrame:
         schema = tokens.select(*columns, F.array(F.lit(0).cast("long")).alias("terms"), F.lit(0).cast("long").alias("beside")).schema
-        return tokens.select(*columns).mapInArrow(heaviest, schema).withColumn("first", F.coalesce(F.get("terms", F.lit(0)), F.lit(-1)))
+        found = tokens.select(*columns, *counted).mapInArrow(heaviest, schema)
+        return found.withColumn("first", F.coalesce(F.get("terms", F.lit(0)), F.lit(-1)))
 
-    groups = keyed(["ids", "n_tokens"]).groupBy("first").agg(F.mode("beside", True).alias("place"))
-    placed = keyed(tokens.columns).join(F.broadcast(groups), "first")
+    groups = keyed(["n_tokens"]).groupBy("first").agg(F.mode("beside", True).alias("place"))
+    placed = keyed(["id", "ids", "n_tokens"]).join(F.broadcast(groups), "first")
     return placed, ["place", "first", "terms"]
 
 
@@ -236,12 +265,13 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_tokens: int = SHARD_TOKENS,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pieces of documents, placed in sequences of at most ``WINDOW`` tokens.
 
     A null or empty text is its end token alone. Rows without an id, or that
     share one, are packed like any others. ``token_ids`` holds the piece's ids
-    as little-endian unsigned 32-bit integers. Only the last sequence of each
+    as little-endian unsigned 32-bit integers, unless ``with_ids`` is false. Only the last sequence of each
     shard can be short. An empty table gives no pieces.
     """
 
@@ -250,12 +280,18 @@ def pack_documents(
         for batch in text_slices(batches, "text"):
             ids, offsets = with_end_token(*encoder.encode(batch.column("text")), end_id)
             raw = [ids[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            left = np.diff(offsets) % WINDOW
+            item, term, frequency = term_counts(ids, offsets[1:] - left, left)
+            bounds = np.searchsorted(item, np.arange(len(left) + 1)).tolist()
             columns = [batch.column("id"), pa.array(raw, pa.binary()), pa.array(np.diff(offsets), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "n_tokens"])
+            for values in (term.astype(ids.dtype), frequency.astype("<u2")):
+                columns.append(pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in TOKENS.split(", ")])
 
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    tokens = materialize(docs.mapInArrow(encode, "id long, ids binary, n_tokens long"), "packing-tokens")
+    tokens = materialize(docs.mapInArrow(encode, TOKENS), "packing-tokens")
     corpus = _corpus(tokens)
+    pieces = PIECES if with_ids else PIECES.removesuffix(", token_ids binary")
     shards = -(-(tokens.agg(F.sum("n_tokens")).first()[0] or 0) // shard_tokens) or 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,9 +310,10 @@ def pack_documents(
                 np.diff(offsets)[document],
                 next_sequence + sequence,
                 offset,
-                pa.array(raw, pa.binary()),
             ]
-            names = [field.split()[0] for field in PIECES.split(", ")]
+            if with_ids:
+                columns.append(pa.array(raw, pa.binary()))
+            names = [field.split()[0] for field in pieces.split(", ")]
             yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns], names=names)
             next_sequence += int(sequence.max()) + 1
 
@@ -284,10 +321,10 @@ def pack_documents(
     # Equal keys are told apart by the ids, so that no group is too large for a range.
     order = [*order, F.xxhash64("id", "ids"), "id"]
     dealt = placed.repartitionByRange(min(shards, MOST_PARTITIONS), *order).sortWithinPartitions(*order)
-    return dealt.select("id", "ids", "n_tokens").mapInArrow(pack, PIECES)
+    return dealt.select("id", "ids", "n_tokens").mapInArrow(pack, pieces)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The ``documents`` table packed into windows, one row per piece."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack_documents(documents, tokenizer or default_tokenizer()).drop("token_ids")
+    return pack_documents(documents, tokenizer or default_tokenizer(), with_ids=False)

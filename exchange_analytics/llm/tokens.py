@@ -43,8 +43,7 @@ class BatchEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = "|".join(special) or "$^"
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -85,10 +84,12 @@ class BatchEncoder:
         texts = pc.fill_null(texts.cast(pa.string()), "")
         pieces = pc.split_pattern(texts, " ")
         flat = pieces.flatten().dictionary_encode()
-        if pc.any(pc.match_substring_regex(flat.dictionary, f"^(?:[{_WHITE}]|$)|{self._special}")).as_py():
+        special = np.zeros(len(texts), bool)
+        for token in self._special:
+            special |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if special.any() or pc.any(pc.match_substring_regex(flat.dictionary, f"^(?:[{_WHITE}]|$)")).as_py():
             # White space before a special token belongs to what precedes it, so such a text stays whole.
-            whole = pc.match_substring_regex(texts, self._special).to_pylist()
-            cut = [[t] if w else _SAFE_CUT.split(t) for t, w in zip(texts.to_pylist(), whole)]
+            cut = [[t] if whole else _SAFE_CUT.split(t) for t, whole in zip(texts.to_pylist(), special.tolist())]
             pieces = pa.array(cut, pa.list_(pa.string()))
             flat = pieces.flatten().dictionary_encode()
         offsets = pieces.offsets.to_numpy().astype(np.int64)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from exchange_analytics.llm.packing import WINDOW, Corpus, pack_documents, pack_shard
+from exchange_analytics.llm.packing import WINDOW, Corpus, Neighbours, pack_documents, pack_shard
 from exchange_analytics.llm.sequence_files import SEQUENCE_LENGTH, SequenceReader, read_documents, write_sequences
 from exchange_analytics.llm.token_counts import count_tokens, recount_tokens
 from exchange_analytics.llm.tokens import TOKENIZER_FILE, BatchEncoder
@@ -77,6 +77,32 @@ def test_packing_holds_every_id_once(spark, tokenizer, encode):
     assert pack_documents(documents(spark, []), tokenizer).count() == 0
 
 
+def test_neighbours_are_ranked_by_plain_bm25():
+    rng = np.random.default_rng(2)
+    documents_ = [np.minimum(rng.zipf(1.3, rng.integers(1, 60)), 50) for _ in range(200)]
+    lengths = np.array(list(map(len, documents_)))
+    holders = np.zeros(51)
+    for document in documents_:
+        holders[np.unique(document)] += 1
+    index = Neighbours(np.concatenate(documents_), np.cumsum(lengths) - lengths, lengths, Corpus(200, lengths.mean(), holders))
+    unused = rng.random(200) < 0.8
+
+    def bm25(seed, other):
+        total = 0.0
+        for term in set(documents_[seed].tolist()):
+            n = int((documents_[other] == term).sum())
+            idf = np.log(1 + (200 - holders[term] + 0.5) / (holders[term] + 0.5))
+            total += idf * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * lengths[other] / lengths.mean()))
+        return total
+
+    for seed in (0, 7, 100):
+        expected = np.array([bm25(seed, other) for other in range(200)])
+        assert np.allclose(index.scores(seed), expected, rtol=1e-5)
+        found = list(index.ranked(seed, unused, at_once=16))
+        assert sorted(found) == np.flatnonzero(unused & (expected > 0)).tolist()
+        assert (np.diff(expected[found]) < 1e-5).all()
+
+
 def test_packing_puts_related_documents_together(spark, tokenizer):
     rows = [(i, " ".join([("north wind storm", "bread oven flour")[i % 2]] * 40)) for i in range(40)]
     pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer).collect()
