@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,31 @@ def test_main_text_outside_article_elements():
     assert text == f"{PROSE * 9}\n1\n22\n3"
 
 
+def test_names_links_and_layouts_lose_no_article():
+    """Pages made up for the test: names of the layout, a linked headline and references, an advert longer than the text."""
+    side = f"<div class=sidebar><p>{PROSE}</div>"
+    assert main_text(f'<div class="layout has-sidebar"><article><p>{PROSE}</article>{side}</div>') == PROSE
+    widgets = f'<div class="elementor-widget text"><p>{PROSE}</div>' * 3
+    assert main_text(f"<article>{widgets}<div class=comments>{PROSE}</div></article>") == "\n".join([PROSE] * 3)
+    linked = f"<article><h1><a href=x>Head</a></h1><p>{PROSE}<ul><li><a href=y>One</a><li><a href=z>Two</a></ul></article>"
+    assert main_text(linked) == f"Head\n{PROSE}\nOne\nTwo"
+    assert main_text(f"<div class=ad>{PROSE}</div>{side}<article><h1>Hi</h1><p>Short.</article>") == "Hi\nShort."
+
+
+def test_path_scores_choose_the_content():
+    """Made up for the test: without articles or names, only text and punctuation tell prose from a list of teasers."""
+    teasers = "".join(f"<section><b>Item {i} of the long list of things on offer today</b></section>" for i in range(4))
+    prose = "".join(f"<p>{PROSE}" for _ in range(4))
+    assert main_text(f"<div>{teasers}</div><div>{prose}</div>") == "\n".join([PROSE] * 4)
+
+
+@pytest.mark.parametrize("broken", ['<p "', "<!", '<script "', "<a b='>", "<b", "</"])
+def test_broken_pages_end_soon(broken):
+    begun = time.monotonic()
+    main_text(f"<p>{PROSE}</p>" + broken * (1_000_000 // len(broken)))
+    assert time.monotonic() - begun < 20
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- open", "<nav>only</nav>", "<script>x"])
 def test_pages_without_text(page):
     assert len(main_text(page)) <= 2
