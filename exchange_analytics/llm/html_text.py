@@ -217,14 +217,15 @@ def main_text(page: str | None) -> str:
     length = sum(len(block.text) for block in blocks)
     least = THRESHOLD * sum(score * len(block.text) for score, block in zip(scores, blocks)) / length
     mass = [score * len(block.text) if score >= least else 0.0 for score, block in zip(scores, blocks)]
-    total = sum(mass)
     # A name that most of the content bears belongs to the layout and tells nothing. Articles are content, where there are any.
     articles = [any(e.tag in ("article", "main") for e in block.element.above()) for block in blocks]
+    with_articles = any(articles)
+    content = [own if article or not with_articles else 0.0 for own, article in zip(mass, articles)]
     named = defaultdict(float)
-    for block, own, article in zip(blocks, mass, articles):
+    for block, own in zip(blocks, content):
         for word in block.element.hints:
-            named[word] += own * (article or not any(articles))
-    telling = {word for word, own in named.items() if own <= total / 2}
+            named[word] += own
+    telling = {word for word, own in named.items() if own <= sum(content) / 2}
     marked = [bool(block.element.hints & telling) for block in blocks]
 
     total = sum(own for own, away in zip(mass, marked) if not away)
