@@ -75,7 +75,7 @@ class Element:
 
     tag: str
     parent: Element | None = None
-    # Whether its tag or role, or that of one above it, surrounds content; and hints in the names up to here.
+    # Whether its tag, role or name, or that of one above it, surrounds content; and names up to here that may.
     around: bool = False
     hints: frozenset[str] = frozenset()
     link: bool = False
@@ -110,7 +110,10 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
             if name.lower() == "role":
                 around = around or value.lower() in ROLES
             elif tag not in ("html", "body", "main", "article"):
-                hints |= {word.lower() for word in HINTS.findall(value)}
+                for word in value.lower().split():
+                    found = set(HINTS.findall(word))
+                    around = around or not found <= LAYOUT
+                    hints |= {word} if found else set()
     return Element(tag, parent, around, hints, parent.link or tag == "a")
 
 
@@ -210,7 +213,7 @@ def path_scores(blocks: list[Block]) -> list[float]:
 
 def main_text(page: str | None) -> str:
     """The page's main text, one block per line; empty if there is none."""
-    blocks = [block for block in text_blocks(page or "") if not block.element.around and block.element.hints <= LAYOUT]
+    blocks = [block for block in text_blocks(page or "") if not block.element.around]
     if not blocks:
         return ""
     scores = path_scores(blocks)
