@@ -20,12 +20,13 @@ from exchange_analytics.plans import (
     lake,
     quality,
     questions,
+    snapshots,
     spreads,
     valuation,
     warehouse,
 )
 
-MODULES = (questions, activity, facts, spreads, lake, archive, quality, integrity, valuation, warehouse)
+MODULES = (questions, activity, snapshots, facts, spreads, lake, archive, quality, integrity, valuation, warehouse)
 
 
 def _pairs():
