@@ -14,20 +14,24 @@ from exchange_analytics.llm.line_quality import GOOD_SCORE, fit, score_documents
 from exchange_analytics.llm.mixing import apply_mix
 from exchange_analytics.llm.near_duplicates import near_duplicates
 from exchange_analytics.llm.packing import pack_documents
-from exchange_analytics.llm.staging import materialize
+from exchange_analytics.llm.staging import free_name, materialize
 from exchange_analytics.llm.tokens import default_tokenizer
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose lines read as junk."""
     model = fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_documents(docs, model).where(F.col("quality_score") >= GOOD_SCORE).select(*docs.columns)
+    score = free_name(docs, "quality_score")
+    return score_documents(docs, model, score_col=score).where(F.col(score) >= GOOD_SCORE).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near duplicates, the first in the table's order, whatever the ids."""
+    row = free_name(docs, "row_number")
+    # Written once, since the numbers must not change between reads.
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    dropped = near_duplicates(numbered, id_col=row).where(~F.col("kept")).select(F.col("doc_id").alias(row))
+    return numbered.join(dropped, row, "left_anti").drop(row)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

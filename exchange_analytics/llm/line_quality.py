@@ -165,16 +165,16 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS)
     return train(rows.column("text").combine_chunks(), quality)
 
 
-def score_documents(documents: DataFrame, model: LineField, text_col: str = "text") -> DataFrame:
-    """Add ``quality_score``, from 0 to 1, to every row. A null text counts as empty."""
-    plain = [c for c in documents.columns if c != "quality_score"]
+def score_documents(documents: DataFrame, model: LineField, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
+    """Add ``score_col``, from 0 to 1, to every row, in place of any column of that name. A null text counts as empty."""
+    plain = [c for c in documents.columns if c != score_col]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_col):
             columns = [*(batch.column(c) for c in plain), pa.array(model.scores(batch.column(text_col)), pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*plain, "quality_score"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*plain, score_col])
 
-    schema = documents.select(*plain, F.lit(0.0).alias("quality_score")).schema
+    schema = documents.select(*plain, F.lit(0.0).alias(score_col)).schema
     return documents.select(*plain).mapInArrow(score, schema)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exchange_analytics.llm.staging import materialize
+from exchange_analytics.llm.staging import free_name, materialize
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -175,13 +175,17 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def words_taken(mix: DataFrame) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)`` per document of a mix."""
+    """``(doc_id, size, source_size, target, taken, first_slot)`` per document of a mix.
+
+    ``first_slot`` tells where the mix first reads the document; it is null for one left out.
+    """
     rows = mix.groupBy("number", "place", "size", "doc_id", "source_size", "target")
     # Equal rows without words share a place; count how often each came in.
     copies = F.when(F.col("size") == 0, F.count("*") / MOST_REPEATS).otherwise(1).cast("int")
-    taken = rows.agg(F.sum("words").alias("taken"), copies.alias("copies"))
+    first = F.min(F.when(F.col("words") > 0, F.col("slot")))
+    taken = rows.agg(F.sum("words").alias("taken"), first.alias("first_slot"), copies.alias("copies"))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        "doc_id", "size", "source_size", "target", "taken"
+        "doc_id", "size", "source_size", "target", "taken", "first_slot"
     )
 
 
@@ -195,12 +199,12 @@ def apply_mix(documents: DataFrame) -> DataFrame:
 
     Documents without words have no part in the shares and pass unchanged.
     """
+    key, times = free_name(documents, "mixed_id"), free_name(documents, "times")
     taken = words_taken(mix_sources(documents)).select(
-        F.col("doc_id").alias("mixed_id"),
-        F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.greatest("size", F.lit(1)))).alias("times"),
+        F.col("doc_id").alias(key),
+        F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.greatest("size", F.lit(1)))).alias(times),
     )
     # Rows that share an id are taken as often as the most used of them.
-    taken = materialize(taken.groupBy("mixed_id").agg(F.max("times").cast("int").alias("times")).where("times > 0"), "mix-times")
-    joined = documents.join(taken, documents["doc_id"].eqNullSafe(taken["mixed_id"]))
-    repeated = joined.withColumn("mixed_id", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return repeated.select(*[documents[c] for c in documents.columns])
+    taken = materialize(taken.groupBy(key).agg(F.max(times).cast("int").alias(times)).where(F.col(times) > 0), "mix-times")
+    joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col(key)))
+    return joined.withColumn(key, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(key, times)
