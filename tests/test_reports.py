@@ -76,6 +76,24 @@ def test_export_parts_stay_under_budget_and_round_trip(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_a_wide_line_leaves_other_parts_full(spark):
+    """Made-up lines of 100 bytes, one of a tenth of a part and two of most of a part."""
+    budget = 100_000
+    root = new_workspace(spark, "test-export-wide")
+    rows = [(i, "x" * 90) for i in range(20_000)] + [(-1, "y" * 10_000), (-2, "z" * 90_000), (-3, "z" * 90_000)]
+    df = spark.createDataFrame(rows, "id long, text string").repartition(5)
+    parts = export.export_csv_parts(df, f"{root}/t", budget)
+    sizes = []
+    for p in data_files(spark, f"{root}/t"):
+        with gzip.open(p.replace("file:", ""), "rb") as fh:
+            sizes.append(len(fh.read()))
+    assert parts == len(sizes) and max(sizes) <= budget
+    assert sum(size < 0.79 * budget for size in sizes) <= 1
+    assert sorted(map(tuple, export.read_csv_table(spark, f"{root}/t", df.schema).collect())) == sorted(rows)
+    assert export.export_csv_parts(df.limit(0), f"{root}/none", budget) == 1
+    assert export.read_csv_table(spark, f"{root}/none", df.schema).count() == 0
+
+
 def test_export_report(spark):
     folder = tables_dir("sf0.001")
     report = {r[0]: (r[1], r[2]) for r in export.export_warehouse_archives(spark, folder).collect()}
