@@ -181,6 +181,7 @@ def _corpus(tokens: DataFrame) -> Corpus:
     """Statistics over the remainders of all documents; as large as the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        BatchEncoder.release()
         holders = np.zeros(0, np.int64)
         for batch in batches:
             found = np.bincount(_read_terms(batch)[1], minlength=len(holders))
@@ -218,6 +219,7 @@ def _by_telling_terms(tokens: DataFrame, corpus: Corpus, shards: int) -> tuple[D
     counted = ["terms", "frequencies"]
 
     def heaviest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        BatchEncoder.release()
         for batch in batches:
             item, term, frequency = _read_terms(batch)
             weight = corpus.weights(item, term, frequency, batch.column("n_tokens").to_numpy() % WINDOW)
@@ -295,6 +297,7 @@ def pack_documents(
     shards = -(-(tokens.agg(F.sum("n_tokens")).first()[0] or 0) // shard_tokens) or 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        BatchEncoder.release()
         next_sequence = TaskContext.get().partitionId() << 32
         # Ranges differ in size; one of up to twice the mean stays whole.
         for rows in _shards(batches, 2 * shard_tokens):

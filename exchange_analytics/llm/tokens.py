@@ -38,6 +38,11 @@ class BatchEncoder:
             cls._by_path[path] = cls(path)
         return cls._by_path[path]
 
+    @classmethod
+    def release(cls) -> None:
+        """Free what this worker process remembers of pieces, for the work that follows encoding."""
+        cls._by_path.clear()
+
     def __init__(self, path: str, remembered: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
