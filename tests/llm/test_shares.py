@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from exchange_analytics.llm.embedding_duplicates import similar_vectors
+from exchange_analytics.llm.embedding_duplicates import Cells, similar_vectors
 from exchange_analytics.llm.mixing import apply_mix, mix_sources, words_taken
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -97,3 +97,20 @@ def test_vectors_equal_brute_force(spark):
     assert all(found[i].component_id <= i and (found[i].component_id == i) == found[i].kept for i in range(n))
     assert all(tuple(found[n + i])[1:] == (0, n + i, True) for i in range(len(odd))) and found[None].n_links == 0
     assert similar_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_travel_to_few_cells_and_still_meet():
+    """Invented vectors with partners at a cosine of 0.9, placed as in tables of two sizes."""
+    random_numbers = np.random.default_rng(8)
+
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    sample, one, aside = (unit(random_numbers.normal(size=(2000, 64))) for _ in range(3))
+    other = 0.9 * one + np.sqrt(0.19) * unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    for rows in (50_000, 5_000_000):
+        cells = Cells(sample, rows, 0.9)
+        assert cells.reach <= 12
+        met = (cells.place(one)[:, :, None] == cells.place(other)[:, None, :]).any(axis=(1, 2))
+        assert met.mean() > 0.99
+        assert np.bincount(cells.place(one).ravel()).max() < 0.05 * len(one)
