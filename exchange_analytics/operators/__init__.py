@@ -1,7 +1,7 @@
 """Reusable DataFrame operators: dedupe, upserts, ordered sequences, counts."""
 
 from exchange_analytics.operators.dedupe import current_transactions, latest_per_key
-from exchange_analytics.operators.merge import prefer_new, upsert, upsert_coalesce, upsert_extrema
+from exchange_analytics.operators.merge import prefer_new, upsert, upsert_coalesce, upsert_extrema, upsert_latest
 from exchange_analytics.operators.sequences import (
     chain_segments,
     consecutive_runs,
@@ -20,4 +20,5 @@ __all__ = [
     "upsert",
     "upsert_coalesce",
     "upsert_extrema",
+    "upsert_latest",
 ]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _OLD = "_old_"
@@ -68,6 +68,37 @@ def upsert(
     return untouched.unionByName(merged)
 
 
+def upsert_latest(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stamp_col: str | None = "created_at",
+    stamp: Column | None = None,
+) -> DataFrame:
+    """:func:`upsert` onto a target that may repeat keys, moving each table only once.
+
+    Where the target repeats a key of ``source``, the row with the greatest
+    ``order`` tuple is merged and the others go; NULLs order lowest, and the
+    remaining columns break ties. Repeated keys that are not in ``source`` stay.
+    """
+    keys = list(keys)
+    rest = [c for c in target.columns if c not in keys and c not in order]
+    latest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in [*order, *rest]])
+    ranked = _stored(target.withColumn("_rank", F.row_number().over(latest_first)), keys)
+    joined = ranked.join(source.withColumn("_in_source", F.lit(True)), keys, "full")
+    joined = joined.where(F.col("_in_source").isNull() | F.coalesce(F.col(_OLD + "_rank") == 1, F.lit(True)))
+    cols = []
+    for c in target.columns:
+        if c in keys:
+            cols.append(F.col(c))
+        elif stamp_col is not None and c == stamp_col and stamp is not None:
+            cols.append(F.when(F.col("_in_source"), stamp).otherwise(F.col(_OLD + c)).alias(c))
+        else:
+            cols.append(prefer_new(F.col(c), F.col(_OLD + c)).alias(c))
+    return joined.select(*cols)
+
+
 def upsert_extrema(
     target: DataFrame,
     source: DataFrame,

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from exchange_analytics import schemas
 from exchange_analytics.functions import load_stamp, lookback_bounds, utc_day
 from exchange_analytics.functions.times import to_date
-from exchange_analytics.operators import latest_per_key, upsert_coalesce, upsert_extrema
+from exchange_analytics.operators import latest_per_key, upsert_extrema, upsert_latest
 from exchange_analytics.plans import defaults
 from exchange_analytics.plans.facts import activity_fact, activity_rows, load_sources, transactions_fact, user_dimension
 from exchange_analytics.plans.storage import (
@@ -58,10 +58,6 @@ ACTIVITY_ORDER = ["event_tstamp", "event_status", "user_id"]
 FIRST_COLUMNS = ["first_login_tstamp", "first_deposit_tstamp", "first_withdrawal_tstamp"]
 LAST_COLUMNS = ["last_login_tstamp", "last_deposit_tstamp", "last_withdrawal_tstamp"]
 
-# The dimension is stored in hash buckets of user_id.
-DIM_BUCKET = "user_bucket"
-DIM_BUCKETS = 16
-
 
 def in_window(ts: str, start: datetime, pivot: datetime):
     """``start <= ts < pivot``; a NULL time is outside."""
@@ -92,6 +88,19 @@ def _write_keys(entries: DataFrame, path: str) -> str:
     return run
 
 
+def _locate(arriving: DataFrame, index: DataFrame) -> DataFrame:
+    """For each arriving key and day, the days where the index has the key (``held``), and whether its own is one of them (``known``)."""
+    entries = index.select("key", F.struct(DAY_PARTITION).alias("at"))
+    return (
+        arriving.join(entries, "key", "left")
+        .groupBy("key", DAY_PARTITION)
+        .agg(
+            F.collect_set("at").alias("held"),
+            F.coalesce(F.max(F.col(f"at.{DAY_PARTITION}") == F.col(DAY_PARTITION)), F.lit(False)).alias("known"),
+        )
+    )
+
+
 def _days(rows: DataFrame) -> list[date | None]:
     """The distinct days of the rows: at most one per day of the calendar."""
     return sorted((r[0] for r in rows.select(DAY_PARTITION).distinct().collect()), key=lambda d: (d is None, d))
@@ -129,7 +138,7 @@ def refresh_fact(
         keyed = keyed.where(F.col(k).isNotNull())
     with_day_partition(latest_per_key(keyed, keys, order), "event_tstamp").write.mode("overwrite").parquet(incoming_path)
     incoming = spark.read.parquet(incoming_path)
-    incoming_keys = incoming.select(*keys)
+
 
     def stored(days: list[date | None] | None = None) -> DataFrame:
         names = None if days is None else map(day_name, days)
@@ -137,20 +146,22 @@ def refresh_fact(
 
     index_runs = before.keys or [_write_keys(_key_days(stored(), keys), target_path)]
     index = spark.read.schema(KEY_DAYS).parquet(*[f"{target_path}/{run}" for run in index_runs])
-    arriving = _key_days(incoming, keys)
-    candidates = _days(index.join(arriving.select("key"), "key", "left_semi"))
-    held = stored(candidates).join(incoming_keys, keys, "left_semi")
-    touched = _days(incoming.select(DAY_PARTITION).unionByName(held.select(DAY_PARTITION)))
+    _locate(_key_days(incoming, keys), index).write.parquet(f"{work_dir}/located")
+    located = spark.read.parquet(f"{work_dir}/located")
+    arriving = _days(incoming)
+    # Days that receive rows are rewritten anyway; only the others must be searched for the keys themselves.
+    elsewhere = [d for d in _days(located.select(F.explode("held").alias("at")).select("at.*")) if d not in arriving]
+    if elsewhere:
+        elsewhere = _days(stored(elsewhere).join(incoming.select(*keys), keys, "left_semi"))
+    touched = sorted([*arriving, *elsewhere], key=lambda d: (d is None, d))
     if not touched:
         return []
 
-    affected = stored(touched)
-    matched = latest_per_key(affected.join(incoming_keys, keys, "left_semi"), keys, order).drop(DAY_PARTITION)
-    merged = upsert_coalesce(matched, incoming.drop(DAY_PARTITION), keys, "created_at", F.lit(stamp))
-    kept = affected.join(incoming_keys, keys, "left_anti")
-    content = kept.unionByName(with_day_partition(merged, "event_tstamp").select(*kept.columns))
+    affected = stored(touched).drop(DAY_PARTITION)
+    merged = upsert_latest(affected, incoming.drop(DAY_PARTITION), keys, order, "created_at", F.lit(stamp))
+    content = with_day_partition(merged, "event_tstamp")
     written = write_run(content, target_path, DAY_PARTITION)
-    new_keys = arriving.join(index, ["key", DAY_PARTITION], "left_anti")
+    new_keys = located.where("not known").select("key", DAY_PARTITION)
     if len(index_runs) >= MOST_KEY_RUNS:
         index_runs = [_write_keys(index.unionByName(new_keys).distinct(), target_path)]
     elif not new_keys.isEmpty():
@@ -160,13 +171,9 @@ def refresh_fact(
     return touched
 
 
-def in_buckets(df: DataFrame) -> DataFrame:
-    return df.withColumn(DIM_BUCKET, F.pmod(F.xxhash64("user_id"), F.lit(DIM_BUCKETS)).cast("int"))
-
-
 def write_dimension(df: DataFrame, path: str) -> None:
-    """Write ``dim_users`` into hash buckets of ``user_id``, replacing the whole table."""
-    replace_table(in_buckets(df), path, DIM_BUCKET)
+    """Replace the whole ``dim_users``; its rows are written where they were computed, without another shuffle."""
+    replace_table(df, path, None)
 
 
 def refresh_dimension(

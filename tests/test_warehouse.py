@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from table_checks import tables_dir
 from exchange_analytics import schemas
+from exchange_analytics.operators import upsert_latest
 from exchange_analytics.plans import storage, warehouse
 from exchange_analytics.plans.storage import current_version, day_name, read_back, read_folders
 from exchange_analytics.session import new_workspace
@@ -322,3 +323,20 @@ def test_readers_see_a_whole_version_and_a_stopped_refresh_none(spark, monkeypat
 def test_empty_backfill_range_changes_nothing(spark):
     folder = tables_dir("sf0.001")
     assert warehouse.warehouse_backfill(spark, folder, first_pivot="2024-08-02", last_pivot="2024-08-01").count() == 0
+
+
+def test_upsert_moves_each_table_once_and_merges_the_latest_repeat(spark):
+    """Made up for the test: stored keys 1 and 2 repeat, of which only 1 arrives again."""
+    columns = "k long, at long, value string, created_at string"
+    stored = spark.createDataFrame(
+        [(1, 5, "old", "a"), (1, 7, "new", "a"), (1, None, "none", "a"), (2, 1, "x", "a"), (2, 1, "x", "a"), (None, 3, "y", "a")], columns
+    )
+    incoming = spark.createDataFrame([(1, 8, None, "b"), (3, 9, "z", "b")], columns)
+    merged = upsert_latest(stored, incoming, ["k"], ["at"], "created_at", F.lit("b"))
+    rows = sorted(map(tuple, merged.collect()), key=repr)
+    assert rows == sorted(
+        [(1, 8, "new", "b"), (2, 1, "x", "a"), (2, 1, "x", "a"), (3, 9, "z", "b"), (None, 3, "y", "a")], key=repr
+    )
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan") == 2
+    assert merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2
