@@ -106,6 +106,22 @@ def activity_rows(events: DataFrame, deposits: DataFrame, withdrawals: DataFrame
     return pick(logins(events), LOGIN).unionByName(pick(deposits, DEPOSIT)).unionByName(pick(withdrawals, WITHDRAWAL))
 
 
+def first_last_times() -> list[Column]:
+    """The first and last time of each type of activity, as aggregates over ``(event_type, event_tstamp)``."""
+
+    def when_type(t: str) -> Column:
+        return F.when(F.col("event_type") == F.lit(t), F.col("event_tstamp"))
+
+    return [
+        F.min(when_type(LOGIN)).alias("first_login_tstamp"),
+        F.max(when_type(LOGIN)).alias("last_login_tstamp"),
+        F.min(when_type(DEPOSIT)).alias("first_deposit_tstamp"),
+        F.max(when_type(DEPOSIT)).alias("last_deposit_tstamp"),
+        F.min(when_type(WITHDRAWAL)).alias("first_withdrawal_tstamp"),
+        F.max(when_type(WITHDRAWAL)).alias("last_withdrawal_tstamp"),
+    ]
+
+
 def user_dimension(activity: DataFrame, users: DataFrame | None, loaded_at=None) -> DataFrame:
     """``dim_users``: every user of ``activity`` or ``users``, once.
 
@@ -123,21 +139,7 @@ def user_dimension(activity: DataFrame, users: DataFrame | None, loaded_at=None)
             )
         )
 
-    def when_type(t: str) -> Column:
-        return F.when(F.col("event_type") == F.lit(t), F.col("event_tstamp"))
-
-    summary = (
-        rows.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.min(when_type(LOGIN)).alias("first_login_tstamp"),
-            F.max(when_type(LOGIN)).alias("last_login_tstamp"),
-            F.min(when_type(DEPOSIT)).alias("first_deposit_tstamp"),
-            F.max(when_type(DEPOSIT)).alias("last_deposit_tstamp"),
-            F.min(when_type(WITHDRAWAL)).alias("first_withdrawal_tstamp"),
-            F.max(when_type(WITHDRAWAL)).alias("last_withdrawal_tstamp"),
-        )
-    )
+    summary = rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*first_last_times())
     return summary.select(
         "user_id",
         surrogate_key("user_id").alias("rec_code"),

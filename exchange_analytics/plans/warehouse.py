@@ -19,16 +19,23 @@ import uuid
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exchange_analytics import schemas
-from exchange_analytics.functions import load_stamp, lookback_bounds, utc_day
-from exchange_analytics.functions.times import to_date
+from exchange_analytics.functions import load_stamp, lookback_bounds, surrogate_key, utc_day
+from exchange_analytics.functions.times import MICROS_PER_DAY, to_date
 from exchange_analytics.operators import latest_per_key, upsert_extrema, upsert_latest
 from exchange_analytics.plans import defaults
-from exchange_analytics.plans.facts import activity_fact, activity_rows, load_sources, transactions_fact, user_dimension
+from exchange_analytics.plans.facts import (
+    activity_fact,
+    activity_rows,
+    first_last_times,
+    load_sources,
+    transactions_fact,
+    user_dimension,
+)
 from exchange_analytics.plans.storage import (
     DAY_PARTITION,
     current_version,
@@ -115,7 +122,6 @@ def refresh_fact(
     order: list[str],
     start: datetime,
     pivot: datetime,
-    stamp: datetime,
     work_dir: str,
 ) -> list[date | None]:
     """Upsert the windowed ``source`` (fact-shaped, stamped) into the fact at ``target_path``.
@@ -127,19 +133,30 @@ def refresh_fact(
     the keys that are new on their day. Where the target repeats a key, its
     latest row is merged and the others go. Returns the day partitions rewritten.
     """
-    before = current_version(spark, target_path)
     if not has_rows(spark, target_path, schema):
         write_table(source, target_path, "event_tstamp")
         return []
     incoming_path = f"{work_dir}/incoming"
-    # A row without a key (NULL id) cannot be matched, so merges leave it out.
+    keyed = _mergeable(source, keys, start, pivot)
+    latest_per_key(keyed, keys, order).write.mode("overwrite").parquet(incoming_path)
+    return merge_fact(spark, spark.read.parquet(incoming_path), target_path, schema, keys, order, work_dir)
+
+
+def _mergeable(source: DataFrame, keys: list[str], start: datetime, pivot: datetime) -> DataFrame:
+    """The source rows of a window; a row without a key (NULL id) cannot be matched, so merges leave it out."""
     keyed = source.where(in_window("event_tstamp", start, pivot))
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
-    with_day_partition(latest_per_key(keyed, keys, order), "event_tstamp").write.mode("overwrite").parquet(incoming_path)
-    incoming = spark.read.parquet(incoming_path)
+    return keyed
 
 
+def merge_fact(
+    spark: SparkSession, rows: DataFrame, target_path: str, schema: T.StructType, keys: list[str], order: list[str], work_dir: str
+) -> list[date | None]:
+    """Merge stamped rows, one per key and read several times, into a fact that has rows; returns the days rewritten."""
+    before = current_version(spark, target_path)
+    incoming = with_day_partition(rows, "event_tstamp")
+
     def stored(days: list[date | None] | None = None) -> DataFrame:
         names = None if days is None else map(day_name, days)
         return read_folders(spark, target_path, before.folders(names), with_day(schema))
@@ -158,7 +175,7 @@ def refresh_fact(
         return []
 
     affected = stored(touched).drop(DAY_PARTITION)
-    merged = upsert_latest(affected, incoming.drop(DAY_PARTITION), keys, order, "created_at", F.lit(stamp))
+    merged = upsert_latest(affected, incoming.drop(DAY_PARTITION), keys, order)
     content = with_day_partition(merged, "event_tstamp")
     written = write_run(content, target_path, DAY_PARTITION)
     new_keys = located.where("not known").select("key", DAY_PARTITION)
@@ -247,14 +264,14 @@ class Refresh:
         src = transactions_fact(self.src["deposits"], self.src["withdrawals"], self.stamp)
         return refresh_fact(
             self.spark, src, self.path("fct_active_users"), schemas.FCT_ACTIVE_USERS, TX_KEYS, TX_ORDER,
-            self.start, self.pivot, self.stamp, f"{self.work}/fct_active_users",
+            self.start, self.pivot, f"{self.work}/fct_active_users",
         )
 
     def activity(self) -> list:
         src = activity_fact(self.src["user_events"], self.src["deposits"], self.src["withdrawals"], self.stamp)
         return refresh_fact(
             self.spark, src, self.path("fct_system_activity"), schemas.FCT_SYSTEM_ACTIVITY, ACTIVITY_KEYS,
-            ACTIVITY_ORDER, self.start, self.pivot, self.stamp, f"{self.work}/fct_system_activity",
+            ACTIVITY_ORDER, self.start, self.pivot, f"{self.work}/fct_system_activity",
         )
 
     def dimension_from_sources(self) -> None:
@@ -310,6 +327,123 @@ class Refresh:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+class RefreshRange:
+    """The daily refreshes of the activity fact and the dimension from ``first`` to ``last``, moving each row once.
+
+    Over the same sources, they differ only in the rows that enter and leave their
+    windows. So each row carries the first and the last refresh day on which it counts, and
+    the tables of every day follow from that. Both tables must hold rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, sources: dict[str, DataFrame], warehouse_dir: str, first: date, last: date, offset_days: int, stamp_time: str
+    ):
+        self.spark, self.src = spark, sources
+        self.fact, self.users = f"{warehouse_dir}/fct_system_activity", f"{warehouse_dir}/dim_users"
+        self.first, self.last, self.offset_days = first, last, offset_days
+        self.start, self.pivot = lookback_bounds(first, offset_days)[0], lookback_bounds(last, offset_days)[1]
+        self.stamp = load_stamp(f"{last.isoformat()} {stamp_time}")
+        self.work = new_workspace(spark, "refresh")
+
+    def _enters(self) -> Column:
+        """The first refresh day whose window holds the event; NULL if none does."""
+        entry = F.greatest(F.lit(self.first), F.date_add(utc_day("event_tstamp"), 1))
+        return F.when(in_window("event_tstamp", self.start, self.pivot) & (entry <= self._leaves()), entry)
+
+    def _leaves(self) -> Column:
+        """The last refresh day whose window holds the event."""
+        return F.least(F.lit(self.last), F.date_add(utc_day("event_tstamp"), self.offset_days))
+
+    def _stamp_of(self, day: Column) -> Column:
+        days_back = F.datediff(F.lit(self.last), day).cast("long")
+        return F.timestamp_micros(F.unix_micros(F.lit(self.stamp)) - days_back * F.lit(MICROS_PER_DAY))
+
+    def activity(self) -> list:
+        """Merge into the activity fact what the last of the refreshes leaves there.
+
+        A refresh takes a key's latest row in its window, until a later day brings
+        another, which keeps earlier values where its own are NULL.
+        """
+        schema, keys = schemas.FCT_SYSTEM_ACTIVITY, ACTIVITY_KEYS
+        self.before = current_version(self.spark, self.fact)
+        source = activity_fact(self.src["user_events"], self.src["deposits"], self.src["withdrawals"], self.stamp)
+        rows = _mergeable(source, keys, self.start, self.pivot).withColumn("enters", self._enters()).where("enters IS NOT NULL")
+        by_day = Window.partitionBy(*keys).orderBy("enters")
+        following = F.lead("enters").over(by_day)
+        values = [F.last(c, ignorenulls=True).over(by_day).alias(c) for c in schema.names if c not in keys]
+        latest_per_key(rows, [*keys, "enters"], ACTIVITY_ORDER).select(
+            *keys,
+            *values,
+            "enters",
+            F.least(self._leaves(), F.date_sub(following, 1)).alias("leaves"),
+            F.first("enters").over(by_day).alias("key_enters"),
+            following.isNull().alias("is_last"),
+        ).write.parquet(f"{self.work}/taken")
+        self.taken = self.spark.read.parquet(f"{self.work}/taken")
+        final = self.taken.where("is_last").withColumn("created_at", self._stamp_of(F.col("leaves"))).select(*schema.names)
+        self.touched = merge_fact(self.spark, final, self.fact, schema, keys, ACTIVITY_ORDER, f"{self.work}/fct_system_activity")
+        return self.touched
+
+    def _active(self) -> DataFrame:
+        """``(user_id, event_type, event_tstamp, enters, leaves)``: the fact's rows on the refresh days whose windows hold them.
+
+        A stored row counts until the sources bring its key, and lends its user to one without.
+        """
+        days = {*self.touched, *_window_days(self.start, self.pivot)}
+        folders = self.before.folders(map(day_name, days))
+        latest_first = Window.partitionBy(*ACTIVITY_KEYS).orderBy(*[F.col(c).desc_nulls_last() for c in ACTIVITY_ORDER])
+        stored = read_folders(self.spark, self.fact, folders, schemas.FCT_SYSTEM_ACTIVITY).select(
+            *ACTIVITY_KEYS,
+            F.struct("user_id", "event_type", "event_tstamp", self._enters().alias("enters"), self._leaves().alias("leaves")).alias("old"),
+            F.first("user_id").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("old_user"),
+        )
+        taken = F.struct(F.coalesce("user_id", "old_user").alias("user_id"), "event_type", "event_tstamp", "enters", "leaves")
+        until = F.least("old.leaves", F.date_sub("key_enters", 1))
+        kept = F.struct("old.user_id", "old.event_type", "old.event_tstamp", "old.enters", until.alias("leaves"))
+        both = stored.join(self.taken, ACTIVITY_KEYS, "full").select(F.inline(F.array(taken, kept)))
+        return both.where("enters <= leaves")
+
+    def dimensions(self) -> None:
+        """Gather each user's stored row and what the refresh days add to it, then write the dimension of the last day."""
+        listed = self.src["user_ids"].select(
+            "user_id",
+            F.lit(None).cast("string").alias("event_type"),
+            F.lit(None).cast("timestamp").alias("event_tstamp"),
+            F.lit(self.first).alias("enters"),
+            F.lit(self.last).alias("leaves"),
+        )
+        added = (
+            self._active().unionByName(listed)
+            .where(F.col("user_id").isNotNull())
+            .groupBy("user_id", "enters")
+            .agg(*first_last_times(), F.max("leaves").alias("leaves"))
+            .groupBy("user_id")
+            .agg(F.collect_list(F.struct("enters", "leaves", *FIRST_COLUMNS, *LAST_COLUMNS)).alias("added"))
+        )
+        stored = read_back(self.spark, self.users, schemas.DIM_USERS).withColumn("is_stored", F.lit(True))
+        stored.join(added, "user_id", "full").write.parquet(f"{self.work}/users")
+        write_dimension(self.dimension_on(self.last), self.users)
+
+    def dimension_on(self, day: date) -> DataFrame:
+        """The user dimension as the refresh of ``day`` leaves it."""
+        users = self.spark.read.parquet(f"{self.work}/users")
+        users = users.withColumn("added", F.filter("added", lambda a: a["enters"] <= F.lit(day)))
+
+        def of(column: str) -> Column:
+            return F.transform("added", lambda a: a[column])
+
+        users = users.withColumn("seen", F.array_max(of("leaves"))).where("is_stored OR seen IS NOT NULL")
+        values = {c: F.least(c, F.array_min(of(c))) for c in FIRST_COLUMNS} | {c: F.greatest(c, F.array_max(of(c))) for c in LAST_COLUMNS}
+        values["rec_code"] = F.when(F.col("seen").isNull(), F.col("rec_code")).otherwise(surrogate_key("user_id"))
+        values["created_at"] = F.when(F.col("seen").isNull(), F.col("created_at")).otherwise(
+            self._stamp_of(F.least("seen", F.lit(day)))
+        )
+        return users.select(*[values.get(c, F.col(c)).alias(c) for c in schemas.DIM_USERS.names])
+
+    def finish(self) -> None:
+        remove_own_folder(self.spark, self.work)
+
+
 def _prepared(spark: SparkSession, tables_dir: str, warehouse_dir: str | None, *tables: str) -> str:
     """The warehouse to refresh; a new one starts from the named stored tables, or all of them."""
     if warehouse_dir is not None and data_files(spark, warehouse_dir, first_only=True):
@@ -445,21 +579,34 @@ def dim_users_history(
 ) -> DataFrame:
     """The user dimension as each daily refresh left it, one row per refresh day and user.
 
-    Each day refreshes the activity fact and the dimension, then writes the
-    dimension to its own ``refresh_date`` partition; earlier days stay as they are.
+    Each day refreshes the activity fact and the dimension, whose state goes to
+    its own ``refresh_date`` partition; earlier days stay as they are. The days
+    share their sources, so they are refreshed as one range once both tables hold rows.
     """
     root = _prepared(spark, tables_dir, warehouse_dir, "fct_system_activity", "dim_users")
     history = history_dir or f"{new_workspace(spark, 'history')}/dim_users"
     sources = load_sources(spark, tables_dir)
     day, last = to_date(first_pivot), to_date(last_pivot)
-    while day <= last:
+
+    def keep(dimension: DataFrame, refreshed: date) -> None:
+        dimension.write.mode("overwrite").parquet(f"{history}/refresh_date={refreshed.isoformat()}")
+
+    stored = {"fct_system_activity": schemas.FCT_SYSTEM_ACTIVITY, "dim_users": schemas.DIM_USERS}
+    while day <= last and not all(has_rows(spark, f"{root}/{name}", schema) for name, schema in stored.items()):
         run = Refresh(spark, sources, root, day, offset_days, f"{day.isoformat()} {stamp_time}")
         run.activity()
         run.dimension_from_fact()
         run.finish()
-        written = read_back(spark, run.path("dim_users"), schemas.DIM_USERS)
-        written.write.mode("overwrite").parquet(f"{history}/refresh_date={day.isoformat()}")
+        keep(read_back(spark, run.path("dim_users"), schemas.DIM_USERS), day)
         day += timedelta(days=1)
+    if day <= last:
+        run = RefreshRange(spark, sources, root, day, last, offset_days, stamp_time)
+        run.activity()
+        run.dimensions()
+        while day <= last:
+            keep(run.dimension_on(day), day)
+            day += timedelta(days=1)
+        run.finish()
     schema = T.StructType([T.StructField("refresh_date", T.DateType()), *schemas.DIM_USERS.fields])
     if not data_files(spark, history, first_only=True):
         return spark.createDataFrame([], schema)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from table_checks import tables_dir
 from exchange_analytics import schemas
 from exchange_analytics.operators import upsert_latest
 from exchange_analytics.plans import storage, warehouse
+from exchange_analytics.plans.facts import activity_fact, load_sources, user_dimension
 from exchange_analytics.plans.storage import current_version, day_name, read_back, read_folders
 from exchange_analytics.session import new_workspace
 
@@ -150,9 +152,6 @@ def test_backfill_replays_days_in_order_without_removing_rows(spark):
 
 
 def test_consecutive_windows_equal_a_full_load_on_append_only_input(spark):
-    import random
-    from datetime import timedelta
-
     rng = random.Random(5)
     start = d(2024, 1, 1)
     deposits = [(i, f"u{rng.randrange(6)}", start + timedelta(seconds=rng.randrange(36 * 86400)),
@@ -340,3 +339,48 @@ def test_upsert_moves_each_table_once_and_merges_the_latest_repeat(spark):
     plan = merged._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Scan") == 2
     assert merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2
+
+
+def test_history_of_a_range_equals_its_daily_refreshes_and_writes_the_fact_once(spark):
+    """Made up for the test: ids that repeat over days, lose their user or moved since they were stored."""
+    rng = random.Random(7)
+    folder, offset, pivots = new_workspace(spark, "test-tables"), 3, [date(2024, 7, n) for n in range(10, 14)]
+
+    def rows(ids, last):
+        user = [None, *(f"u{n}" for n in range(12))]
+        when = [None, *(d(2024, 7, 4) + timedelta(hours=6 * n) for n in range(last))]
+        return [(rng.choice([None, *range(ids)]), rng.choice(user), rng.choice(when)) for _ in range(2 * ids)]
+
+    def transactions():
+        return [(*row, rng.choice(["complete", "failed", None]), "mxn", Decimal("1")) for row in rows(40, 52)]
+
+    events = [(*row, "login") for row in rows(60, 52)]
+    sources = _sources(spark, transactions(), transactions(), events, [f"u{n}" for n in range(0, 15, 4)])
+    old = _sources(spark, transactions(), transactions(), events[:50], [])
+    stored = activity_fact(old["user_events"], old["deposits"], old["withdrawals"], "2024-07-01").where("rec_code IS NOT NULL")
+    tables = sources | {
+        "stored_system_activity": stored,
+        "stored_dim_users": user_dimension(stored.where("event_tstamp < '2024-07-08'"), None, "2024-07-01").where("user_id < 'u5'"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    sources = load_sources(spark, folder)
+
+    daily, expected = new_workspace(spark, "test-daily"), []
+    warehouse.seed_warehouse(spark, folder, daily, ["fct_system_activity", "dim_users"])
+    for day in pivots:
+        run = warehouse.Refresh(spark, sources, daily, day, offset, f"{day} 03:00:00")
+        run.activity()
+        run.dimension_from_fact()
+        run.finish()
+        expected += [(day, *row) for row in read_back(spark, f"{daily}/dim_users", schemas.DIM_USERS).collect()]
+
+    root = new_workspace(spark, "test-range")
+    warehouse.seed_warehouse(spark, folder, root, ["fct_system_activity", "dim_users"])
+    seeded = current_version(spark, f"{root}/fct_system_activity").number
+    found = warehouse.dim_users_history(spark, folder, root, None, pivots[0], pivots[-1], offset).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    for table, schema in (("fct_system_activity", schemas.FCT_SYSTEM_ACTIVITY), ("dim_users", schemas.DIM_USERS)):
+        ranged, by_day = (sorted(map(tuple, read_back(spark, f"{at}/{table}", schema).collect()), key=repr) for at in (root, daily))
+        assert ranged == by_day, table
+    assert current_version(spark, f"{root}/fct_system_activity").number <= seeded + 1
